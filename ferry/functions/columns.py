@@ -22,6 +22,13 @@ def is_true(predicate: Column) -> Column:
     return F.coalesce(predicate, F.lit(False))
 
 
+def not_true(predicate: Column) -> Column:
+    """TRUE where the predicate is FALSE or NULL: the rows a SQL ``DELETE ...
+    WHERE predicate`` keeps.  Written as ``NOT p OR p IS NULL`` (not with
+    ``coalesce``) so that simple comparisons still reach the Parquet scan."""
+    return (~predicate) | predicate.isNull()
+
+
 def typed_null(dtype: T.DataType) -> Column:
     """A NULL of the given type, so a masked column keeps its type."""
     return F.lit(None).cast(dtype)

@@ -12,7 +12,6 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ferry.functions import is_true
 from ferry.spec import ColumnSpec
 
 
@@ -44,10 +43,12 @@ def extract_filter(df: DataFrame, time_filter: str | Column | None = None,
 
     Each filter is applied on its own, so an ``OR`` inside one never escapes
     the other.  With one filter only it applies; with none every row stays.
+    A filter keeps exactly the rows where it is TRUE, and plain comparisons
+    are pushed into the Parquet scan.
     """
     for f in (time_filter, other_filter):
         if f is not None:
-            df = df.filter(is_true(_as_column(f)))
+            df = df.filter(_as_column(f))
     return df
 
 
@@ -61,7 +62,7 @@ def extract_by_parent(child: DataFrame, parent: DataFrame, condition: str | Colu
     """
     p = parent.alias("p")
     if parent_filter is not None:
-        p = p.filter(is_true(_as_column(parent_filter)))
+        p = p.filter(_as_column(parent_filter))
     return child.alias("c").join(p, _as_column(condition), "left_semi").select(
         *[F.col(f"c.`{n}`").alias(n) for n in child.columns])
 

@@ -31,7 +31,7 @@ def load_coverage(requests: DataFrame, inventory: DataFrame, use_case: str | Non
     if tables:
         r = r.filter(F.col("table_name").isin(list(tables)))
     pairs = (r.select("system", "table_name").distinct()
-             .withColumn("landed_name", F.concat_ws("_", F.col("table_name"), F.col("system"))))
+             .withColumn("landed_name", F.concat(F.col("table_name"), F.lit("_"), F.col("system"))))
     landed = inventory.select("landed_name").distinct().withColumn("__landed", F.lit(True))
     return (pairs.join(landed, ["landed_name"], "left")
             .select("system", "table_name", "landed_name",

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ferry.functions import is_true
+from ferry.functions import is_true, not_true
 
 
 def _as_column(predicate: str | Column) -> Column:
@@ -28,7 +28,7 @@ def _as_column(predicate: str | Column) -> Column:
 def _parent_matches(parent: DataFrame, on: Sequence[str] | Column, predicate: str | Column | None) -> DataFrame:
     p = parent.alias("p")
     if predicate is not None:
-        p = p.filter(is_true(_as_column(predicate)))
+        p = p.filter(_as_column(predicate))
     if isinstance(on, Column):
         return p
     return p.select(*on).dropDuplicates(list(on))
@@ -51,7 +51,7 @@ def purge_by_parent(child: DataFrame, parent: DataFrame, on: Sequence[str] | Col
 def purge_by_time(df: DataFrame, predicate: str | Column) -> DataFrame:
     """Delete rows meeting the delete-time predicate (written on its own, not
     derived from the load filter)."""
-    return df.filter(~is_true(_as_column(predicate)))
+    return df.filter(not_true(_as_column(predicate)))
 
 
 @dataclass(frozen=True)

@@ -83,3 +83,44 @@ def change_counts_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     table = "change_counts_pr1"
     distinct_count_stream(_hist_stream(spark, source_dir), ["client", "dml_flag"], "change_seq", zone, table)
     return zone.table(table)
+
+
+_HEAD_COLS = ("client, doc_no, doc_type, sales_org, sold_to, created_by, created_on, changed_by, net_value, "
+              "currency, header_text, change_ts")
+
+DELTA_STREAM_HEAD_SQL = f"""
+WITH u AS (
+  SELECT {_HEAD_COLS}, CAST(NULL AS VARCHAR) AS dml_flag, 0 AS src, CAST(NULL AS BIGINT) AS change_seq
+  FROM doc_head
+  UNION ALL
+  SELECT {_HEAD_COLS}, dml_flag, 1 AS src, change_seq FROM doc_head_hist)
+SELECT {_HEAD_COLS}, dml_flag FROM u
+QUALIFY row_number() OVER (PARTITION BY client, doc_no
+                           ORDER BY change_ts DESC, src DESC, change_seq DESC NULLS LAST) = 1
+"""
+
+REDACTED_CHANGES_STREAM_SQL = """
+SELECT change_seq, client, doc_no, doc_type, sales_org, CAST(NULL AS VARCHAR) AS sold_to,
+       CAST(NULL AS VARCHAR) AS created_by, created_on, CAST(NULL AS VARCHAR) AS changed_by, net_value, currency,
+       CAST(NULL AS VARCHAR) AS header_text, change_ts, dml_flag
+FROM doc_head_hist
+"""
+
+ANONYMIZED_CHANGES_STREAM_SQL = """
+WITH bots AS (SELECT DISTINCT bot_id FROM bot_list),
+users AS (SELECT DISTINCT ON (client, user_name) client, user_name, user_type, tzone FROM sys_users),
+ctz AS (SELECT DISTINCT ON (client) client, tzone FROM client_tz)
+SELECT h.change_seq, h.client, h.doc_no, h.change_ts, h.dml_flag,
+       CASE WHEN b.bot_id IS NOT NULL THEN h.changed_by
+            WHEN u.user_name IS NOT NULL AND u.user_type IS NOT NULL AND u.user_type NOT IN ('A', ' ')
+            THEN h.changed_by END AS changed_by,
+       CASE WHEN b.bot_id IS NOT NULL THEN 'R' ELSE u.user_type END AS user_type_changed_by,
+       coalesce(u.tzone, z.tzone) AS timezone_changed_by
+FROM doc_head_hist h LEFT JOIN bots b ON b.bot_id = h.changed_by
+LEFT JOIN users u ON u.client = h.client AND u.user_name = h.changed_by
+LEFT JOIN ctz z ON z.client = h.client
+"""
+
+CHANGE_COUNTS_STREAM_SQL = """
+SELECT client, dml_flag, count(DISTINCT change_seq) AS changes FROM doc_head_hist GROUP BY client, dml_flag
+"""
