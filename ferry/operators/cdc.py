@@ -8,8 +8,10 @@ replayed batch changes nothing.
 Scale notes: the newest-per-key step is a ``row_number`` top-1, which Spark
 plans with a partial ``WindowGroupLimit`` before the shuffle, so a key holding
 a large share of the log is cut down to one row per map partition before it
-moves.  The upsert is one full outer join of the target with one row per
-changed key; both sides are unique per key, so no key is hot in the join.
+moves.  The upsert broadcasts the newest changes when their count is proven
+small, so a delta run never shuffles the landed table; a large batch (an
+initial load) becomes one full outer join in which both sides are unique per
+key, so no key is hot.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ferry.functions import is_true
+from ferry.operators.lookups import BROADCAST_MAX_ROWS, row_count_at_most
 
 DEFAULT_LOOKBACK = dt.timedelta(minutes=10)
 
@@ -66,13 +69,22 @@ def latest_per_key(changes: DataFrame, keys: Sequence[str],
             .filter(F.col("__rn") == 1).drop("__rn"))
 
 
-def _joined(target: DataFrame, winners: DataFrame, keys: Sequence[str]) -> DataFrame:
-    t = target.select(*[F.col(f"`{c}`").alias(f"t__{c}") for c in target.columns],
-                      F.lit(True).alias("t__present"))
-    c = winners.select(*[F.col(f"`{x}`").alias(f"c__{x}") for x in winners.columns],
-                       F.lit(True).alias("c__present"))
-    cond = reduce(lambda a, b: a & b, [t[f"t__{k}"].eqNullSafe(c[f"c__{k}"]) for k in keys])
-    return t.join(c, cond, "full_outer")
+def _prefixed(df: DataFrame, prefix: str, marker: str) -> DataFrame:
+    return df.select(*[F.col(f"`{c}`").alias(f"{prefix}{c}") for c in df.columns], F.lit(True).alias(marker))
+
+
+def _key_match(t: DataFrame, c: DataFrame, keys: Sequence[str]) -> Column:
+    # Plain equality: a NULL key matches nothing, so such rows are kept (target)
+    # or added (change) as they are.  Equality keys also let the join reuse the
+    # hash partitioning of the newest-per-key step.
+    return reduce(lambda a, b: a & b, [t[f"t__{k}"] == c[f"c__{k}"] for k in keys])
+
+
+def _joined(target: DataFrame, winners: DataFrame, keys: Sequence[str], how: str = "full_outer",
+            broadcast_changes: bool = False) -> DataFrame:
+    t = _prefixed(target, "t__", "t__present")
+    c = _prefixed(winners, "c__", "c__present")
+    return t.join(F.broadcast(c) if broadcast_changes else c, _key_match(t, c, keys), how)
 
 
 def _change_wins(target_cols: Sequence[str], change_cols: Sequence[str], ts: str, seq: str | None) -> Column:
@@ -89,10 +101,23 @@ def _change_wins(target_cols: Sequence[str], change_cols: Sequence[str], ts: str
     return has_c & (no_t | t_ts.isNull() | is_true(c_ts > t_ts) | is_true((c_ts == t_ts) & tie_ok))
 
 
+def _chosen_columns(target: DataFrame, ccols: Sequence[str], stamp: dict[str, Column] | None) -> list[Column]:
+    out = []
+    for col in target.columns:
+        t_col = F.col(f"t__{col}")
+        if stamp and col in stamp:
+            out.append(F.when(F.col("__take"), stamp[col]).otherwise(t_col).alias(col))
+        elif col in ccols:
+            out.append(F.when(F.col("__take"), F.col(f"c__{col}")).otherwise(t_col).alias(col))
+        else:
+            out.append(t_col.alias(col))
+    return out
+
+
 def delta_upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str], ts: str = "change_ts",
                  seq: str | None = "change_seq", delete_flags: Sequence[str] = (),
                  flag_col: str = "dml_flag", stamp: dict[str, Column] | None = None,
-                 changes_are_latest: bool = False) -> DataFrame:
+                 changes_are_latest: bool = False, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Merge changes into the target by key.
 
     Per key the newest change (by ``ts``, then ``seq``) replaces the stored row
@@ -100,24 +125,47 @@ def delta_upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str], ts:
     rows stay.  ``dml_flag`` is stored, not acted on, unless ``delete_flags``
     names flags whose applied change removes the key.  ``stamp`` sets columns
     (such as ``load_ts``) on applied rows.  The output has the target's columns.
+
+    When the changes are proven to hold at most ``max_broadcast_rows`` rows (a
+    delta run's window usually does), the newest changes are broadcast: the
+    target is streamed once without a shuffle, and a second, key-only scan of
+    it finds the keys that are new.  Otherwise both sides are shuffled by key
+    into one full outer join; each side has one row per key, so no key is hot.
     """
-    winners = changes if changes_are_latest else latest_per_key(changes, keys, [ts] + ([seq] if seq else []))
+    order = [ts] + ([seq] if seq else [])
+    winners = changes if changes_are_latest else latest_per_key(changes, keys, order)
     tcols, ccols = list(target.columns), list(winners.columns)
-    j = _joined(target, winners, keys)
-    take = _change_wins(tcols, ccols, ts, seq)
-    j = j.withColumn("__take", take)
-    out = []
+    small = row_count_at_most(changes, max_broadcast_rows)
+    deleted = None
+    if delete_flags and flag_col in ccols:
+        deleted = is_true(F.col(f"c__{flag_col}").isin(list(delete_flags)))
+    if not small:
+        j = _joined(target, winners, keys).withColumn("__take", _change_wins(tcols, ccols, ts, seq))
+        if deleted is not None:
+            j = j.filter(~(F.col("__take") & deleted))
+        return j.select(*_chosen_columns(target, ccols, stamp))
+    # Rows of the target, each replaced by its change where the change applies.
+    kept = (_joined(target, winners, keys, "left", broadcast_changes=True)
+            .withColumn("__take", _change_wins(tcols, ccols, ts, seq)))
+    if deleted is not None:
+        kept = kept.filter(~(F.col("__take") & deleted))
+    kept = kept.select(*_chosen_columns(target, ccols, stamp))
+    # Changes of keys the target lacks (at most one row per changed key).
+    present = target.select(*keys).join(F.broadcast(winners.select(*keys)), list(keys), "left_semi")
+    new = winners.join(F.broadcast(present), list(keys), "left_anti")
+    c = _prefixed(new, "c__", "c__present")
+    if deleted is not None:
+        c = c.filter(~deleted)
+    types = dict((f.name, f.dataType) for f in target.schema.fields)
+    added = []
     for col in tcols:
-        t_col = F.col(f"t__{col}")
         if stamp and col in stamp:
-            out.append(F.when(F.col("__take"), stamp[col]).otherwise(t_col).alias(col))
+            added.append(stamp[col].cast(types[col]).alias(col))
         elif col in ccols:
-            out.append(F.when(F.col("__take"), F.col(f"c__{col}")).otherwise(t_col).alias(col))
+            added.append(F.col(f"c__{col}").cast(types[col]).alias(col))
         else:
-            out.append(t_col.alias(col))
-    if delete_flags and flag_col in ccols:
-        j = j.filter(~(F.col("__take") & is_true(F.col(f"c__{flag_col}").isin(list(delete_flags)))))
-    return j.select(*out)
+            added.append(F.lit(None).cast(types[col]).alias(col))
+    return kept.unionByName(c.select(*added))
 
 
 def delta_outcomes(target: DataFrame, changes: DataFrame, keys: Sequence[str], ts: str = "change_ts",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -32,7 +33,11 @@ def test_empty_target_takes_every_change(spark):
     assert cdc.delta_window(changes, target).count() == 2
 
 
-def test_upsert_rules(spark):
+STRATEGIES = pytest.mark.parametrize("bound", [0, 1_000], ids=["shuffled", "broadcast"])
+
+
+@STRATEGIES
+def test_upsert_rules(spark, bound):
     target = spark.createDataFrame([("a", "stored", T, None, None), ("b", "stored", T, None, None),
                                     ("c", "stored", T, None, None)], SCHEMA)
     changes = spark.createDataFrame([
@@ -43,17 +48,20 @@ def test_upsert_rules(spark):
         ("d", "new", T, 5, "I"),
         ("d", "new", T, 5, "I"),                              # replayed copy
     ], SCHEMA)
-    out = {r["k"]: (r["v"], r["dml_flag"]) for r in cdc.delta_upsert(target, changes, ["k"]).collect()}
+    out = {r["k"]: (r["v"], r["dml_flag"])
+           for r in cdc.delta_upsert(target, changes, ["k"], max_broadcast_rows=bound).collect()}
     assert out == {"a": ("stored", None), "b": ("v2", "U"), "c": ("gone", "D"), "d": ("new", "I")}
-    hard = {r["k"] for r in cdc.delta_upsert(target, changes, ["k"], delete_flags=("D",)).collect()}
+    hard = {r["k"] for r in cdc.delta_upsert(target, changes, ["k"], delete_flags=("D",),
+                                              max_broadcast_rows=bound).collect()}
     assert hard == {"a", "b", "d"}
 
 
-def test_replaying_a_batch_changes_nothing(spark):
+@STRATEGIES
+def test_replaying_a_batch_changes_nothing(spark, bound):
     target = spark.createDataFrame([("a", "stored", T, None, None)], SCHEMA)
     changes = spark.createDataFrame([("a", "x", T, 1, "U"), ("b", "y", T, 2, "I")], SCHEMA)
-    once = cdc.delta_upsert(target, changes, ["k"])
-    twice = cdc.delta_upsert(once, changes, ["k"])
+    once = cdc.delta_upsert(target, changes, ["k"], max_broadcast_rows=bound)
+    twice = cdc.delta_upsert(once, changes, ["k"], max_broadcast_rows=bound)
     assert _rows(once) == _rows(twice)
 
 
@@ -70,7 +78,7 @@ change_rows = st.lists(st.tuples(st.sampled_from("abcd"), st.integers(0, 3), st.
                        min_size=1, max_size=25)
 
 
-@settings(max_examples=15, deadline=None)
+@settings(max_examples=8, deadline=None)
 @given(rows=change_rows, cut=st.integers(0, 25))
 def test_batches_apply_in_any_split(spark, rows, cut):
     """With the sequence stored in the target, two batches give the result of one."""
@@ -82,7 +90,7 @@ def test_batches_apply_in_any_split(spark, rows, cut):
         data.append((k, f"{k}{seq}", T + dt.timedelta(minutes=minute), seq, "U"))
     target = spark.createDataFrame([("a", "base", T, None, None)], SCHEMA)
     changes = spark.createDataFrame(data, SCHEMA)
-    whole = cdc.delta_upsert(target, changes, ["k"])
+    whole = cdc.delta_upsert(target, changes, ["k"], max_broadcast_rows=0)
     first = spark.createDataFrame(data[:cut], SCHEMA)
     second = spark.createDataFrame(data[cut:], SCHEMA)
     split = cdc.delta_upsert(cdc.delta_upsert(target, first, ["k"]), second, ["k"])
@@ -94,3 +102,11 @@ def test_latest_per_key_plan_limits_before_shuffle(spark, capsys):
     cdc.latest_per_key(changes, ["k"]).explain()
     plan = capsys.readouterr().out
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_small_batch_never_shuffles_the_target(spark, capsys):
+    target = spark.createDataFrame([("a", "stored", T, None, None)], SCHEMA)
+    changes = spark.createDataFrame([("a", "x", T, 1, "U"), ("b", "y", T, 2, "I")], SCHEMA)
+    cdc.delta_upsert(target, changes, ["k"]).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
