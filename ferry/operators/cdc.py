@@ -114,32 +114,14 @@ def _chosen_columns(target: DataFrame, ccols: Sequence[str], stamp: dict[str, Co
     return out
 
 
-def delta_upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str], ts: str = "change_ts",
-                 seq: str | None = "change_seq", delete_flags: Sequence[str] = (),
-                 flag_col: str = "dml_flag", stamp: dict[str, Column] | None = None,
-                 changes_are_latest: bool = False, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Merge changes into the target by key.
-
-    Per key the newest change (by ``ts``, then ``seq``) replaces the stored row
-    when it is at least as new, and is inserted when the key is absent; other
-    rows stay.  ``dml_flag`` is stored, not acted on, unless ``delete_flags``
-    names flags whose applied change removes the key.  ``stamp`` sets columns
-    (such as ``load_ts``) on applied rows.  The output has the target's columns.
-
-    When the changes are proven to hold at most ``max_broadcast_rows`` rows (a
-    delta run's window usually does), the newest changes are broadcast: the
-    target is streamed once without a shuffle, and a second, key-only scan of
-    it finds the keys that are new.  Otherwise both sides are shuffled by key
-    into one full outer join; each side has one row per key, so no key is hot.
-    """
-    order = [ts] + ([seq] if seq else [])
-    winners = changes if changes_are_latest else latest_per_key(changes, keys, order)
+def _upsert(target: DataFrame, winners: DataFrame, keys: Sequence[str], ts: str, seq: str | None,
+            delete_flags: Sequence[str], flag_col: str, stamp: dict[str, Column] | None,
+            broadcast_changes: bool) -> DataFrame:
     tcols, ccols = list(target.columns), list(winners.columns)
-    small = row_count_at_most(changes, max_broadcast_rows)
     deleted = None
     if delete_flags and flag_col in ccols:
         deleted = is_true(F.col(f"c__{flag_col}").isin(list(delete_flags)))
-    if not small:
+    if not broadcast_changes:
         j = _joined(target, winners, keys).withColumn("__take", _change_wins(tcols, ccols, ts, seq))
         if deleted is not None:
             j = j.filter(~(F.col("__take") & deleted))
@@ -168,6 +150,75 @@ def delta_upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str], ts:
     return kept.unionByName(c.select(*added))
 
 
+def delta_upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str], ts: str = "change_ts",
+                 seq: str | None = "change_seq", delete_flags: Sequence[str] = (),
+                 flag_col: str = "dml_flag", stamp: dict[str, Column] | None = None,
+                 changes_are_latest: bool = False, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Merge changes into the target by key.
+
+    Per key the newest change (by ``ts``, then ``seq``) replaces the stored row
+    when it is at least as new, and is inserted when the key is absent; other
+    rows stay.  ``dml_flag`` is stored, not acted on, unless ``delete_flags``
+    names flags whose applied change removes the key.  ``stamp`` sets columns
+    (such as ``load_ts``) on applied rows.  The output has the target's columns.
+
+    When the changes are proven to hold at most ``max_broadcast_rows`` rows (a
+    delta run's window usually does), the newest changes are broadcast: the
+    target is streamed once without a shuffle, and a second, key-only scan of
+    it finds the keys that are new.  Otherwise both sides are shuffled by key
+    into one full outer join; each side has one row per key, so no key is hot.
+    """
+    order = [ts] + ([seq] if seq else [])
+    winners = changes if changes_are_latest else latest_per_key(changes, keys, order)
+    small = row_count_at_most(changes, max_broadcast_rows)
+    return _upsert(target, winners, keys, ts, seq, delete_flags, flag_col, stamp, small)
+
+
+def touched_partitions(target: DataFrame, winners: DataFrame, keys: Sequence[str],
+                       partition_cols: Sequence[str]) -> list[tuple]:
+    """Partition values a merge rewrites: those of the changed rows, and those
+    where the changed keys are stored now (a row may move partition).
+
+    ``winners`` is bounded, so its keys are broadcast and the target is read
+    key and partition columns only.  The result has one tuple per partition,
+    bounded by the table's partition count, and is collected to the driver.
+    """
+    cols = list(partition_cols)
+    stored = (target.select(*keys, *cols).join(F.broadcast(winners.select(*keys)), list(keys), "left_semi")
+              .select(*cols))
+    return [tuple(r) for r in winners.select(*cols).union(stored).distinct().collect()]
+
+
+def partition_filter(partition_cols: Sequence[str], values: Sequence[tuple]) -> Column:
+    """A predicate selecting the given partition value tuples (partition pruning)."""
+    def one(value):
+        parts = [F.col(c).isNull() if v is None else (F.col(c) == F.lit(v)) for c, v in zip(partition_cols, value)]
+        return reduce(lambda a, b: a & b, parts)
+    return reduce(lambda a, b: a | b, [one(v) for v in values])
+
+
+def delta_upsert_partitions(target: DataFrame, changes: DataFrame, keys: Sequence[str],
+                            partition_cols: Sequence[str], ts: str = "change_ts", seq: str | None = "change_seq",
+                            delete_flags: Sequence[str] = (), flag_col: str = "dml_flag",
+                            stamp: dict[str, Column] | None = None,
+                            max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame | None:
+    """The merged rows of only the partitions a bounded change batch touches.
+
+    ``target`` is partitioned by ``partition_cols`` and ``changes`` carries
+    them too.  Returns ``None`` when the batch is not proven to be bounded; the
+    caller then merges the whole table.  The returned rows replace exactly the
+    partitions they belong to (``LandingZone.replace_partitions``).
+    """
+    if not row_count_at_most(changes, max_broadcast_rows):
+        return None
+    winners = latest_per_key(changes, keys, [ts] + ([seq] if seq else []))
+    values = touched_partitions(target, winners, keys, partition_cols)
+    if not values:
+        return target.limit(0)
+    scoped = target.filter(partition_filter(partition_cols, values))
+    return _upsert(scoped, winners, keys, ts, seq, delete_flags, flag_col, stamp, True)
+
+
 def delta_outcomes(target: DataFrame, changes: DataFrame, keys: Sequence[str], ts: str = "change_ts",
                    seq: str = "change_seq") -> DataFrame:
     """Per key of the target or of the changes: ``insert``, ``update``, ``stale``

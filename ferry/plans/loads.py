@@ -17,6 +17,26 @@ from ferry.sinks import BACKUP_SUFFIX, STAGING_SUFFIX, LandingZone
 from ferry.spec import TableSpec
 
 
+def with_partitions(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Append the partition columns of the landed table, derived from the row."""
+    for name, expr in spec.partition_by:
+        df = df.withColumn(name, F.expr(expr))
+    return df
+
+
+def without_partitions(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """A landed table as its readers see it: the partition columns are layout."""
+    return df.drop(*spec.partition_names)
+
+
+def land(zone: LandingZone, df: DataFrame, spec: TableSpec, table: str | None = None,
+         keep_backup: bool = True) -> str:
+    """Swap ``df`` in as the landed table of ``spec``, partitioned as the spec says."""
+    name = table or spec.landed_name
+    zone.swap_in(with_partitions(df, spec), name, keep_backup, spec.partition_names or None)
+    return name
+
+
 def full_load_frame(source: DataFrame, spec: TableSpec, load_ts: Column, parent: DataFrame | None = None,
                     limit: int = 0) -> DataFrame:
     """The rows a full load lands: both filters, the parent semi-join, the
@@ -34,8 +54,7 @@ def full_load_frame(source: DataFrame, spec: TableSpec, load_ts: Column, parent:
 def full_load(zone: LandingZone, source: DataFrame, spec: TableSpec, load_ts: Column,
               parent: DataFrame | None = None, limit: int = 0) -> str:
     """Replace the landed table with a fresh full load; returns its name."""
-    zone.swap_in(full_load_frame(source, spec, load_ts, parent, limit), spec.landed_name)
-    return spec.landed_name
+    return land(zone, full_load_frame(source, spec, load_ts, parent, limit), spec)
 
 
 def add_change_flag(zone: LandingZone, table: str, flag_col: str = "dml_flag") -> bool:
@@ -56,6 +75,8 @@ def delta_load(zone: LandingZone, changes: DataFrame, spec: TableSpec,
                delete_flags: Sequence[str] = ()) -> str:
     """Merge the changes inside the look-back window into the landed table.
 
+    On a partitioned landed table a bounded window rewrites only the
+    partitions it touches; otherwise the whole table goes through a swap.
     Delta loads apply no load filter and no parent rule, so out-of-scope rows
     may come back; the purge removes them.
     """
@@ -63,9 +84,17 @@ def delta_load(zone: LandingZone, changes: DataFrame, spec: TableSpec,
     target = zone.table(name)
     window = cdc.delta_window(changes, target, lookback, spec.change_ts)
     stamp = {"load_ts": load_ts} if load_ts is not None and "load_ts" in target.columns else None
+    parts = zone.partition_columns(name)
+    if parts:
+        window = with_partitions(window, spec)
+        merged = cdc.delta_upsert_partitions(target, window, spec.keys, parts, spec.change_ts, "change_seq",
+                                             delete_flags=delete_flags, stamp=stamp)
+        if merged is not None:
+            zone.replace_partitions(merged, name)
+            return name
     merged = cdc.delta_upsert(target, window, spec.keys, spec.change_ts, "change_seq",
                               delete_flags=delete_flags, stamp=stamp)
-    zone.swap_in(merged, name)
+    zone.swap_in(merged, name, partition_by=parts or None)
     return name
 
 
@@ -76,7 +105,7 @@ def purge_tables(zone: LandingZone, survivors: dict[str, DataFrame]) -> list[str
     for table, df in survivors.items():
         zone.recover(table)
     for table, df in survivors.items():
-        zone.write(df, table + STAGING_SUFFIX)
+        zone.write(df, table + STAGING_SUFFIX, zone.partition_columns(table) or None)
     for table in survivors:
         zone.drop(table + BACKUP_SUFFIX)
         zone.drop(table)

@@ -135,12 +135,12 @@ WHERE h.change_ts < {BOUND_SQL} AND h.change_ts > t.change_ts
 
 def delta_load_head(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land the headers with a NULL flag, then merge the changes of the
-    ten-minute look-back window through staging and swap."""
+    ten-minute look-back window, rewriting only the creation months they touch."""
     src = _src(spark, source_dir)
     zone = specs.landing(spark)
-    zone.swap_in(_target(src), specs.HEAD.landed_name)
+    loads.land(zone, _target(src), specs.HEAD)
     name = loads.delta_load(zone, src.doc_head_hist, specs.HEAD)
-    return zone.table(name)
+    return loads.without_partitions(zone.table(name), specs.HEAD)
 
 
 DELTA_LOAD_HEAD_SQL = upsert_sql(f"change_ts >= {BOUND_SQL}")

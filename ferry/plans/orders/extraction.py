@@ -99,7 +99,7 @@ def full_load_head(spark: SparkSession, source_dir: str) -> DataFrame:
     text dropped, stamped with the load time; replaces ``doc_head_pr1``."""
     zone = specs.landing(spark)
     name = loads.full_load(zone, extract_scan_head(spark, source_dir), specs.HEAD, specs.load_ts())
-    return zone.table(name)
+    return loads.without_partitions(zone.table(name), specs.HEAD)
 
 
 LOAD_TS_SQL = "TIMESTAMPTZ '2026-10-01 02:00:00+00'"
@@ -161,7 +161,7 @@ def reload_extension_head(spark: SparkSession, source_dir: str) -> DataFrame:
     """Header reload through staging and swap, then the change-flag column."""
     zone = specs.landing(spark)
     name = loads.reload_extension(zone, extract_scan_head(spark, source_dir), specs.HEAD, specs.load_ts())
-    return zone.table(name)
+    return loads.without_partitions(zone.table(name), specs.HEAD)
 
 
 RELOAD_EXTENSION_HEAD_SQL = f"""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferry.operators import reports, timezones
-from ferry.plans import publish
+from ferry.plans import loads, publish
 from ferry.plans.orders import governance, specs
 from ferry.plans.orders.timezone import DIM_TABLE
 from ferry.sinks import LandingZone
@@ -31,7 +31,7 @@ def land_and_govern(spark: SparkSession, source_dir: str, zone: LandingZone) ->
     """Land the requested tables and store their governed views and the
     timezone dimension next to them."""
     src = specs.source(spark, source_dir)
-    zone.swap_in(specs.with_load_columns(src.doc_head), "doc_head_pr1")
+    loads.land(zone, specs.with_load_columns(src.doc_head), specs.HEAD)
     zone.swap_in(specs.with_load_columns(src.doc_item), "doc_item_pr1")
     zone.swap_in(src.sys_users.withColumn("load_ts", specs.load_ts()), "sys_users_pr1")
     zone.swap_in(src.user_org.withColumn("load_ts", specs.load_ts()), "user_org_pr1")

@@ -110,7 +110,7 @@ def retention_purge(spark: SparkSession, source_dir: str) -> DataFrame:
     src = specs.source(spark, source_dir)
     zone = specs.landing(spark)
     head_name, item_name = specs.HEAD.landed_name, specs.ITEM.landed_name
-    zone.swap_in(specs.with_load_columns(src.doc_head), head_name)
+    loads.land(zone, specs.with_load_columns(src.doc_head), specs.HEAD)
     zone.swap_in(specs.with_load_columns(src.doc_item), item_name)
     head = zone.table(head_name)
     item = zone.table(item_name)

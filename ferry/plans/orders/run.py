@@ -37,7 +37,7 @@ def run_headers(spark: SparkSession, source_dir: str, run_id: str) -> DataFrame:
         (STEP_DELTA_LOAD, lambda: loads.delta_load(zone, src.doc_head_hist, spec, load_ts=specs.load_ts())),
         (STEP_PURGE, purge),
     ])
-    return zone.table(name)
+    return loads.without_partitions(zone.table(name), spec)
 
 
 def replication_run_head(spark: SparkSession, source_dir: str) -> DataFrame:

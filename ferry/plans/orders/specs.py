@@ -59,6 +59,9 @@ HEAD = TableSpec(
     other_filter=HEAD_LOAD_OTHER_FILTER,
     purge=PurgeRules(time_predicate=f"created_on < DATE '{PURGE_BEFORE.isoformat()}'",
                      general_predicates=("doc_type = 'ZQT'",)),
+    # Landed headers are partitioned by creation month: changes concentrate on
+    # recent documents, so a delta run rewrites a few partitions, not the table.
+    partition_by=(("created_month", "trunc(created_on, 'MM')"),),
 )
 
 # The views of landed headers show every column of the snapshot, header text

@@ -44,8 +44,9 @@ def delta_stream_head(spark: SparkSession, source_dir: str) -> DataFrame:
     src = specs.source(spark, source_dir)
     table = specs.HEAD.landed_name
     upsert_stream(_hist_stream(spark, source_dir), zone, table, specs.HEADER_KEYS,
-                  initial=lambda: src.doc_head.withColumn("dml_flag", F.lit(None).cast("string")))
-    return zone.table(table).drop("change_seq")
+                  initial=lambda: src.doc_head.withColumn("dml_flag", F.lit(None).cast("string")),
+                  partition_by=specs.HEAD.partition_by)
+    return zone.table(table).drop("change_seq", *specs.HEAD.partition_names)
 
 
 def redacted_changes_stream(spark: SparkSession, source_dir: str) -> DataFrame:

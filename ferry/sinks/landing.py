@@ -13,6 +13,13 @@ Each step leaves a state the next run completes, so a live table always
 results and no rows are lost.  The renames are not atomic: for a moment
 between them the live name is missing.  A writer that fails (an executor
 lost beyond its task retries) leaves the live table untouched.
+
+A partitioned table can instead take a change of some partitions only
+(``replace_partitions``): the new content of those partitions is written to
+staging and marked ready, then copied over them with a dynamic partition
+overwrite, and staging is dropped.  A run stopped after the mark is completed
+by the next one (the copy is idempotent); one stopped before it left the live
+table untouched.  The cost is that of the touched partitions, not the table.
 """
 
 from __future__ import annotations
@@ -25,6 +32,9 @@ from ferry.session import checkpoint_root
 
 STAGING_SUFFIX = "_reload"
 BACKUP_SUFFIX = "_dpl_old"
+# Table property set on a partition staging table once it is completely written.
+READY_PROPERTY = "ferry.staging.ready"
+_TRACK_PARTITIONS = "spark.sql.hive.manageFilesourcePartitions"
 
 
 class LandingZone:
@@ -75,10 +85,35 @@ class LandingZone:
 
     # Writes ---------------------------------------------------------------------------------
 
-    def write(self, df: DataFrame, table: str) -> None:
+    def write(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> None:
         """Replace ``table`` with ``df`` in one job (commit protocol: a failed job
-        leaves no partial table behind a successful one)."""
-        df.write.format("parquet").mode("overwrite").saveAsTable(self.qualified(table))
+        leaves no partial table behind a successful one).  A partitioned write
+        is rebalanced first, so a hot partition value is split over several
+        tasks instead of landing in one."""
+        if partition_by:
+            df = df.hint("rebalance", *partition_by)
+        writer = df.write.format("parquet").mode("overwrite")
+        if not partition_by:
+            writer.saveAsTable(self.qualified(table))
+            return
+        # Stored with the table: an INSERT OVERWRITE into it replaces only the
+        # partitions it writes, whatever the session setting.
+        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+        # The partitions live in the folder layout rather than as catalogue
+        # entries, so renaming the table (a swap) carries them along.  The
+        # catalogue setting is switched for this one statement only.
+        before = self.spark.conf.get(_TRACK_PARTITIONS, None)
+        self.spark.conf.set(_TRACK_PARTITIONS, "false")
+        try:
+            writer.saveAsTable(self.qualified(table))
+        finally:
+            if before is None:
+                self.spark.conf.unset(_TRACK_PARTITIONS)
+            else:
+                self.spark.conf.set(_TRACK_PARTITIONS, before)
+
+    def partition_columns(self, table: str) -> list[str]:
+        return [c.name for c in self.spark.catalog.listColumns(f"{self.database}.{table}") if c.isPartition]
 
     def append(self, df: DataFrame, table: str) -> None:
         df.write.format("parquet").mode("append").saveAsTable(self.qualified(table))
@@ -90,17 +125,47 @@ class LandingZone:
         self.spark.sql(f"ALTER TABLE {self.qualified(src)} RENAME TO {self.qualified(dst)}")
 
     def recover(self, table: str) -> None:
-        """Finish a swap that stopped after the live table was renamed away."""
+        """Finish a swap that stopped after the live table was renamed away, or
+        a partition replacement that stopped after its staging was complete."""
         staging = table + STAGING_SUFFIX
-        if not self.exists(table) and self.exists(staging):
+        if not self.exists(staging):
+            return
+        if not self.exists(table):
             self.rename(staging, table)
+        elif self._ready(staging):
+            self._copy_partitions(table)
+
+    def _ready(self, table: str) -> bool:
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table)}").collect()
+        return any(r["key"] == READY_PROPERTY and r["value"] == "true" for r in rows)
+
+    def _copy_partitions(self, table: str) -> None:
+        staging = table + STAGING_SUFFIX
+        cols = self.table(table).columns
+        (self.table(staging).select(*cols).write.option("partitionOverwriteMode", "dynamic")
+         .insertInto(self.qualified(table), overwrite=True))
+        self.drop(staging)
+
+    def replace_partitions(self, df: DataFrame, table: str) -> None:
+        """Overwrite the partitions of ``table`` for which ``df`` has rows with
+        exactly those rows; every other partition stays.  ``df`` may read
+        ``table``: it is staged first, which also cuts its lineage."""
+        self.recover(table)
+        parts = self.partition_columns(table)
+        if not parts:
+            raise ValueError(f"{table} is not partitioned")
+        staging = table + STAGING_SUFFIX
+        self.write(df.select(*self.table(table).columns), staging, partition_by=parts)
+        self.spark.sql(f"ALTER TABLE {self.qualified(staging)} SET TBLPROPERTIES ('{READY_PROPERTY}' = 'true')")
+        self._copy_partitions(table)
 
-    def swap_in(self, df: DataFrame, table: str, keep_backup: bool = True) -> None:
+    def swap_in(self, df: DataFrame, table: str, keep_backup: bool = True,
+                partition_by: list[str] | None = None) -> None:
         """Load ``df`` into staging, keep the live table as the only backup, and
         promote staging to live.  ``df`` may read the live table."""
         self.recover(table)
         staging, backup = table + STAGING_SUFFIX, table + BACKUP_SUFFIX
-        self.write(df, staging)
+        self.write(df, staging, partition_by)
         self.drop(backup)
         if self.exists(table):
             if keep_backup:

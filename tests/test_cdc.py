@@ -110,3 +110,22 @@ def test_small_batch_never_shuffles_the_target(spark, capsys):
     cdc.delta_upsert(target, changes, ["k"]).explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+
+
+PSCHEMA = SCHEMA + ", part string"
+
+
+def test_partition_scoped_upsert_equals_whole_upsert(spark):
+    target = spark.createDataFrame([("a", "s", T, None, None, "p1"), ("b", "s", T, None, None, "p1"),
+                                    ("c", "s", T, None, None, "p2"), ("d", "s", T, None, None, "p3")], PSCHEMA)
+    changes = spark.createDataFrame([
+        ("a", "x", T + dt.timedelta(minutes=1), 1, "U", "p1"),
+        ("c", "moved", T + dt.timedelta(minutes=1), 2, "U", "p4"),   # the row moves to another partition
+        ("e", "new", T, 3, "I", "p4")], PSCHEMA)
+    scoped = cdc.delta_upsert_partitions(target, changes, ["k"], ["part"])
+    touched = {r["part"] for r in scoped.collect()} | {"p2", "p4"}
+    untouched = target.filter(~F.col("part").isin(sorted(touched)))
+    whole = cdc.delta_upsert(target, changes, ["k"])
+    assert _rows(scoped.unionByName(untouched)) == _rows(whole)
+    assert {r["k"]: r["part"] for r in scoped.collect()} == {"a": "p1", "b": "p1", "c": "p4", "e": "p4"}
+    assert cdc.delta_upsert_partitions(target, changes, ["k"], ["part"], max_broadcast_rows=1) is None

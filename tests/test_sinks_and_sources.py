@@ -74,3 +74,29 @@ def test_text_arrives_unchanged(spark, sf001):
     assert df.schema.fieldNames() == DOC_HEAD.fieldNames()
     longest = df.agg(F.max(F.length("header_text"))).first()[0]
     assert longest is not None and longest > 0
+
+
+def _by_part(df):
+    return sorted((r["p"], r["v"], r["n"]) for r in df.groupBy("p", "v").agg(F.count(F.lit(1)).alias("n")).collect())
+
+
+def test_replace_partitions_touches_only_its_partitions(spark, zone):
+    t = "t_parts"
+    df = spark.range(20).select("id", F.lit("a").alias("v"), (F.col("id") % 4).alias("p"))
+    zone.swap_in(df, t, partition_by=["p"])
+    zone.swap_in(df, t, partition_by=["p"])          # live table now came from a rename
+    zone.replace_partitions(zone.table(t).filter("p = 1").withColumn("v", F.lit("b")), t)
+    assert _by_part(zone.table(t)) == [(0, "a", 5), (1, "b", 5), (2, "a", 5), (3, "a", 5)]
+    assert not zone.exists(t + STAGING_SUFFIX)
+
+
+def test_partition_replacement_stopped_after_staging_is_completed(spark, zone):
+    t = "t_parts_stop"
+    df = spark.range(20).select("id", F.lit("a").alias("v"), (F.col("id") % 4).alias("p"))
+    zone.swap_in(df, t, partition_by=["p"])
+    # a run staged the new content of partition 2, marked it ready, then stopped
+    zone.write(zone.table(t).filter("p = 2").withColumn("v", F.lit("c")), t + STAGING_SUFFIX, ["p"])
+    spark.sql(f"ALTER TABLE {zone.qualified(t + STAGING_SUFFIX)} SET TBLPROPERTIES ('ferry.staging.ready' = 'true')")
+    zone.recover(t)
+    assert _by_part(zone.table(t)) == [(0, "a", 5), (1, "a", 5), (2, "c", 5), (3, "a", 5)]
+    assert not zone.exists(t + STAGING_SUFFIX)
