@@ -44,6 +44,7 @@ class LandingZone:
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
         self.spark = spark
         self.database = database
+        self._partitions: dict[str, list[str]] = {}
         if not spark.catalog.databaseExists(database):
             loc = f" LOCATION '{location}'" if location else ""
             spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{loc}")
@@ -93,6 +94,7 @@ class LandingZone:
         if partition_by:
             df = df.hint("rebalance", *partition_by)
         writer = df.write.format("parquet").mode("overwrite")
+        self._partitions[table] = list(partition_by or [])
         if not partition_by:
             writer.saveAsTable(self.qualified(table))
             return
@@ -113,16 +115,24 @@ class LandingZone:
                 self.spark.conf.set(_TRACK_PARTITIONS, before)
 
     def partition_columns(self, table: str) -> list[str]:
-        return [c.name for c in self.spark.catalog.listColumns(f"{self.database}.{table}") if c.isPartition]
+        """Partition columns of a table (remembered for tables this zone wrote)."""
+        if table not in self._partitions:
+            self._partitions[table] = [c.name for c in self.spark.catalog.listColumns(f"{self.database}.{table}")
+                                       if c.isPartition]
+        return list(self._partitions[table])
 
     def append(self, df: DataFrame, table: str) -> None:
         df.write.format("parquet").mode("append").saveAsTable(self.qualified(table))
 
     def drop(self, table: str) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
+        self._partitions.pop(table, None)
 
     def rename(self, src: str, dst: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.qualified(src)} RENAME TO {self.qualified(dst)}")
+        self._partitions.pop(dst, None)
+        if src in self._partitions:
+            self._partitions[dst] = self._partitions.pop(src)
 
     def recover(self, table: str) -> None:
         """Finish a swap that stopped after the live table was renamed away, or
