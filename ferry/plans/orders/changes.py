@@ -254,3 +254,41 @@ SELECT CAST(date_trunc('month', change_ts AT TIME ZONE 'UTC') AS DATE) AS month,
 FROM (SELECT DISTINCT ON (change_seq) * FROM doc_head_hist)
 GROUP BY 1, 2
 """
+
+
+def snapshot_log_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per client, how the header snapshot and the change log agree: keys in
+    each, keys only in one, and for keys in both whether the newest logged
+    change equals, is newer than, or is older than the snapshot's version;
+    with the newest change time on each side."""
+    src = _src(spark, source_dir)
+    logged = src.doc_head_hist.groupBy(*KEYS).agg(F.max("change_ts").alias("log_ts"))
+    snap = src.doc_head.select(*KEYS, F.col("change_ts").alias("snap_ts"))
+    j = snap.join(logged, KEYS, "full_outer")
+    in_snap, in_log = F.col("snap_ts").isNotNull(), F.col("log_ts").isNotNull()
+    both = in_snap & in_log
+    return (j.groupBy("client").agg(
+        F.count_if(in_snap).alias("snapshot_keys"), F.count_if(in_log).alias("logged_keys"),
+        F.count_if(in_snap & ~in_log).alias("snapshot_only"), F.count_if(in_log & ~in_snap).alias("log_only"),
+        F.count_if(both & (F.col("log_ts") == F.col("snap_ts"))).alias("in_sync"),
+        F.count_if(both & (F.col("log_ts") > F.col("snap_ts"))).alias("log_ahead"),
+        F.count_if(both & (F.col("log_ts") < F.col("snap_ts"))).alias("snapshot_ahead"),
+        F.max("snap_ts").alias("newest_snapshot_ts"), F.max("log_ts").alias("newest_log_ts")))
+
+
+SNAPSHOT_LOG_RECONCILIATION_SQL = """
+WITH l AS (SELECT client, doc_no, max(change_ts) AS log_ts FROM doc_head_hist GROUP BY 1, 2),
+s AS (SELECT client, doc_no, change_ts AS snap_ts FROM doc_head),
+j AS (SELECT coalesce(s.client, l.client) AS client, s.snap_ts, l.log_ts
+      FROM s FULL OUTER JOIN l ON s.client = l.client AND s.doc_no = l.doc_no)
+SELECT client,
+       count(*) FILTER (WHERE snap_ts IS NOT NULL) AS snapshot_keys,
+       count(*) FILTER (WHERE log_ts IS NOT NULL) AS logged_keys,
+       count(*) FILTER (WHERE snap_ts IS NOT NULL AND log_ts IS NULL) AS snapshot_only,
+       count(*) FILTER (WHERE log_ts IS NOT NULL AND snap_ts IS NULL) AS log_only,
+       count(*) FILTER (WHERE log_ts = snap_ts) AS in_sync,
+       count(*) FILTER (WHERE log_ts > snap_ts) AS log_ahead,
+       count(*) FILTER (WHERE log_ts < snap_ts) AS snapshot_ahead,
+       max(snap_ts) AS newest_snapshot_ts, max(log_ts) AS newest_log_ts
+FROM j GROUP BY client
+"""
