@@ -189,6 +189,12 @@ def touched_partitions(target: DataFrame, winners: DataFrame, keys: Sequence[str
     return [tuple(r) for r in winners.select(*cols).union(stored).distinct().collect()]
 
 
+def partition_count(table: DataFrame) -> int:
+    """Partition folders of a stored partitioned table, from the file listing
+    Spark already holds for it (no job); 0 for data not stored in files."""
+    return len({f.rsplit("/", 1)[0] for f in table.inputFiles()})
+
+
 def partition_filter(partition_cols: Sequence[str], values: Sequence[tuple]) -> Column:
     """A predicate selecting the given partition value tuples (partition pruning)."""
     def one(value):
@@ -201,12 +207,15 @@ def delta_upsert_partitions(target: DataFrame, changes: DataFrame, keys: Sequenc
                             partition_cols: Sequence[str], ts: str = "change_ts", seq: str | None = "change_seq",
                             delete_flags: Sequence[str] = (), flag_col: str = "dml_flag",
                             stamp: dict[str, Column] | None = None,
-                            max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame | None:
+                            max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+                            max_touched_fraction: float = 0.5) -> DataFrame | None:
     """The merged rows of only the partitions a bounded change batch touches.
 
     ``target`` is partitioned by ``partition_cols`` and ``changes`` carries
-    them too.  Returns ``None`` when the batch is not proven to be bounded; the
-    caller then merges the whole table.  The returned rows replace exactly the
+    them too.  Returns ``None`` when the batch is not proven to be bounded or
+    touches more than ``max_touched_fraction`` of the partitions (staging and
+    copying most of the table costs more than one rewrite of it); the caller
+    then merges the whole table.  The returned rows replace exactly the
     partitions they belong to (``LandingZone.replace_partitions``).
     """
     if not row_count_at_most(changes, max_broadcast_rows):
@@ -215,6 +224,9 @@ def delta_upsert_partitions(target: DataFrame, changes: DataFrame, keys: Sequenc
     values = touched_partitions(target, winners, keys, partition_cols)
     if not values:
         return target.limit(0)
+    total = partition_count(target)
+    if total and len(values) > max_touched_fraction * total:
+        return None
     scoped = target.filter(partition_filter(partition_cols, values))
     return _upsert(scoped, winners, keys, ts, seq, delete_flags, flag_col, stamp, True)
 

@@ -129,3 +129,16 @@ def test_partition_scoped_upsert_equals_whole_upsert(spark):
     assert _rows(scoped.unionByName(untouched)) == _rows(whole)
     assert {r["k"]: r["part"] for r in scoped.collect()} == {"a": "p1", "b": "p1", "c": "p4", "e": "p4"}
     assert cdc.delta_upsert_partitions(target, changes, ["k"], ["part"], max_broadcast_rows=1) is None
+
+
+def test_batch_touching_most_partitions_merges_the_whole_table(spark):
+    from ferry.sinks import LandingZone
+    zone = LandingZone.for_session(spark, "cdc_tests")
+    rows = [(k, "s", T, None, None, f"p{i % 4}") for i, k in enumerate("abcdefgh")]
+    zone.swap_in(spark.createDataFrame(rows, PSCHEMA), "parts", partition_by=["part"])
+    target = zone.table("parts")
+    one = spark.createDataFrame([("a", "x", T, 1, "U", "p0")], PSCHEMA)
+    many = spark.createDataFrame([(k, "x", T, i, "U", f"p{i % 4}") for i, k in enumerate("abc")], PSCHEMA)
+    assert cdc.partition_count(target) == 4
+    assert cdc.delta_upsert_partitions(target, one, ["k"], ["part"]) is not None
+    assert cdc.delta_upsert_partitions(target, many, ["k"], ["part"]) is None
