@@ -91,7 +91,7 @@ def purge_by_filter(df: DataFrame, predicates: Sequence[Rule]) -> DataFrame:
     return df
 
 
-def deleted_flag(df: DataFrame, rule: Rule) -> Column:
+def deleted_flag(rule: Rule) -> Column:
     """For a row-level rule: TRUE where the rule deletes the row."""
     if isinstance(rule, (Missing, Present)):
         raise TypeError("join rules have no row-level flag; use purge_count")
@@ -109,7 +109,7 @@ def purge_count(df: DataFrame, rules: dict[str, Rule]) -> DataFrame:
     row_rules = {k: v for k, v in rules.items() if not isinstance(v, (Missing, Present))}
     parts = []
     if row_rules:
-        agg = df.agg(*[F.count_if(deleted_flag(df, r)).alias(f"r{i}") for i, r in enumerate(row_rules.values())])
+        agg = df.agg(*[F.count_if(deleted_flag(r)).alias(f"r{i}") for i, r in enumerate(row_rules.values())])
         pairs = [F.struct(F.lit(name).alias("rule"), F.col(f"r{i}").cast("bigint").alias("deleted_rows"))
                  for i, name in enumerate(row_rules)]
         parts.append(agg.select(F.explode(F.array(*pairs)).alias("x")).select("x.*"))

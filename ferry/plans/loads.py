@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ferry.operators import cdc, extract, retention
+from ferry.operators import cdc, extract
 from ferry.sinks import BACKUP_SUFFIX, STAGING_SUFFIX, LandingZone
 from ferry.spec import TableSpec
 
@@ -123,7 +123,3 @@ def purge_audit(zone: LandingZone, counts: DataFrame, audit_table: str, run_id:
     zone.append(rows, audit_table)
     return (zone.table(audit_table).filter(F.col("run_id") == run_id)
             .select("table_name", "rule", "deleted_rows"))
-
-
-def survivors_with_rules(df: DataFrame, rules: Sequence[retention.Rule]) -> DataFrame:
-    return retention.purge_by_filter(df, rules)

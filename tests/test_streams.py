@@ -3,7 +3,6 @@ change the result."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -30,7 +29,7 @@ def _stream(spark, out):
 
 
 def test_upsert_stream_equals_batch_after_restart(spark, odd):
-    hist, out, pieces = _split_source(spark, odd, 4)
+    _, out, pieces = _split_source(spark, odd, 4)
     zone = LandingZone.for_session(spark, "stream_tests_upsert")
     head = SourceFolder(spark, odd).doc_head.withColumn("dml_flag", F.lit(None).cast("string"))
     for piece in pieces[:2]:
@@ -44,7 +43,7 @@ def test_upsert_stream_equals_batch_after_restart(spark, odd):
 
 
 def test_append_stream_lands_each_row_once(spark, odd):
-    hist, out, pieces = _split_source(spark, odd, 3)
+    _, out, pieces = _split_source(spark, odd, 3)
     zone = LandingZone.for_session(spark, "stream_tests_append")
     pieces[0].write.mode("append").parquet(out)
 
