@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ferry.functions import is_true
-from ferry.operators.lookups import BROADCAST_MAX_ROWS, row_count_at_most
+from ferry.operators.lookups import BROADCAST_MAX_ROWS, lookup_join, row_count_at_most
 
 DEFAULT_LOOKBACK = dt.timedelta(minutes=10)
 
@@ -256,6 +256,6 @@ def late_changes(target: DataFrame, changes: DataFrame, keys: Sequence[str], bou
     else:
         c = c.limit(0)
     stored = target.select(*keys, F.col(ts).alias("stored_change_ts"))
-    return (c.join(stored, list(keys), "inner")
+    return (lookup_join(c, stored, list(keys), "inner")
             .filter(F.col(ts) > F.col("stored_change_ts"))
             .dropDuplicates([seq]))

@@ -1,11 +1,14 @@
-"""Lookup (dimension) tables: de-duplication and size-checked broadcast.
+"""Lookup (dimension) tables: de-duplication, size-checked broadcast, and
+salted joins for lookups too large to broadcast.
 
 Identity tables grow with the source system, so no lookup is broadcast on
 faith.  ``bounded_broadcast`` counts at most ``max_rows + 1`` rows of the
 prepared (projected, de-duplicated) lookup; under the bound it is broadcast
-and the fact table is never shuffled, above it the plan is left to Spark,
-which shuffles both sides by the join key (adaptive execution then splits
-partitions of hot keys).
+and the fact table is never shuffled.  Above it ``salted_left_join`` shuffles
+both sides by key plus a salt: each fact row gets one of ``salts`` values from
+a hash of the whole row, each lookup row is repeated once per salt, so a key
+that holds a third of the facts (a technical user, a hot client) is spread
+over ``salts`` tasks instead of landing in one.
 """
 
 from __future__ import annotations
@@ -53,3 +56,32 @@ def distinct_lookup(df: DataFrame, keys: list[str]) -> DataFrame:
     """One row per key.  Rows equal in their key are copies, so any one stands
     for all; this also keeps a repeated lookup row from multiplying facts."""
     return df.dropDuplicates(keys)
+
+
+# Ways a hot join key is split when its lookup is shuffled instead of broadcast.
+JOIN_SALTS = 16
+
+
+def salted_left_join(fact: DataFrame, lookup: DataFrame, on: list[str], salts: int = JOIN_SALTS,
+                     how: str = "left") -> DataFrame:
+    """``fact <how> JOIN lookup USING (on)`` with every key split ``salts`` ways.
+
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.  The salt
+    is a hash of the fact row's own values, so a re-run task computes the same
+    salt for the same row.  The lookup must hold one row per key (each fact row
+    meets exactly one copy of it).
+    """
+    salted_fact = fact.withColumn("__salt", F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in fact.columns]),
+                                                   F.lit(salts)).cast("int"))
+    salted_lookup = lookup.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted_fact.join(salted_lookup, [*on, "__salt"], how).drop("__salt")
+
+
+def lookup_join(fact: DataFrame, lookup: DataFrame, on: list[str], how: str = "left",
+                max_rows: int = BROADCAST_MAX_ROWS, salts: int = JOIN_SALTS) -> DataFrame:
+    """Join a large table with a keyed lookup: broadcast when the lookup is
+    proven small, otherwise a salted shuffle join (see ``salted_left_join``).
+    The lookup must hold one row per key."""
+    if row_count_at_most(lookup, max_rows):
+        return fact.join(F.broadcast(lookup), on, how)
+    return salted_left_join(fact, lookup, on, salts, how)

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ferry.functions import sha1_text, typed_null
-from ferry.operators.lookups import BROADCAST_MAX_ROWS, distinct_lookup, tables_at_most
+from ferry.operators.lookups import BROADCAST_MAX_ROWS, distinct_lookup, salted_left_join, tables_at_most
 from ferry.spec import (
     KNOWN_POLICIES, MASKING_POLICIES, POLICY_BOT_ONLY, POLICY_HASH, POLICY_NULL, POLICY_USER,
     POLICY_USER_ORG, ColumnSpec,
@@ -41,9 +41,17 @@ class _Lookup:
     df: DataFrame
     small: bool
 
-    def renamed(self, *cols: Column) -> DataFrame:
-        out = self.df.select(*cols)
-        return F.broadcast(out) if self.small else out
+    def join(self, fact: DataFrame, on: list[str], *cols: Column) -> DataFrame:
+        """Left join of ``fact`` with the renamed lookup: broadcast when small,
+        else salted so a hot key is split over several tasks; fact columns keep
+        their order, the lookup's new columns follow."""
+        lookup = self.df.select(*cols)
+        added = [c for c in lookup.columns if c not in on]
+        if self.small:
+            joined = fact.join(F.broadcast(lookup), on, "left")
+        else:
+            joined = salted_left_join(fact, lookup, on)
+        return joined.select(*[F.col(f"`{c}`") for c in fact.columns], *added)
 
 
 class IdentityLookups:
@@ -116,42 +124,32 @@ class IdentityLookups:
         flag = f"__bot_{col}"
         if flag in df.columns:
             return df
-        b = self._prepare("bots").renamed(F.col("bot_id").alias(col), F.lit(True).alias(flag))
-        return _join(df, b, [col]).withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+        joined = self._prepare("bots").join(df, [col], F.col("bot_id").alias(col), F.lit(True).alias(flag))
+        return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
     def attach_user(self, df: DataFrame, col: str, client_col: str) -> DataFrame:
         """Adds ``__uexists_/__utype_/__utz_<col>`` from the user of (client, value)."""
         if f"__uexists_{col}" in df.columns:
             return df
-        u = self._prepare("users").renamed(
-            F.col("client").alias(client_col), F.col("user_name").alias(col),
+        return self._prepare("users").join(
+            df, [client_col, col], F.col("client").alias(client_col), F.col("user_name").alias(col),
             F.lit(True).alias(f"__uexists_{col}"), F.col("user_type").alias(f"__utype_{col}"),
             F.col("tzone").alias(f"__utz_{col}"))
-        return _join(df, u, [client_col, col])
 
     def attach_client_zone(self, df: DataFrame, client_col: str) -> DataFrame:
         """Adds ``__client_tz``, the client's default zone (joined once per table)."""
         if "__client_tz" in df.columns:
             return df
-        z = self._prepare("client_tz").renamed(F.col("client").alias(client_col),
-                                                F.col("tzone").alias("__client_tz"))
-        return _join(df, z, [client_col])
+        return self._prepare("client_tz").join(df, [client_col], F.col("client").alias(client_col),
+                                               F.col("tzone").alias("__client_tz"))
 
     def attach_org(self, df: DataFrame, col: str, client_col: str) -> DataFrame:
         """Adds ``__cc_/__dept_<col>``: cost centre and default-variant department."""
         if f"__cc_{col}" in df.columns:
             return df
-        o = self._prepare("org").renamed(
-            F.col("client").alias(client_col), F.col("user_name").alias(col),
+        return self._prepare("org").join(
+            df, [client_col, col], F.col("client").alias(client_col), F.col("user_name").alias(col),
             F.col("cost_center").alias(f"__cc_{col}"), F.col("department").alias(f"__dept_{col}"))
-        return _join(df, o, [client_col, col])
-
-
-def _join(df: DataFrame, lookup: DataFrame, on: list[str]) -> DataFrame:
-    """Left join that keeps the fact's column order (a join on names moves the
-    keys to the front), with the lookup's new columns after it."""
-    added = [c for c in lookup.columns if c not in on]
-    return df.join(lookup, on, "left").select(*[F.col(f"`{c}`") for c in df.columns], *added)
 
 
 def _hidden(df: DataFrame) -> list[str]:

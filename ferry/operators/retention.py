@@ -5,8 +5,9 @@ NULL survive, as with SQL ``DELETE``.  Operators return the surviving rows;
 ``ferry.plans.retention`` writes them back through staged swaps.
 
 Parent rules are anti joins (``left_anti``) against the parent rows that meet
-the predicate.  The parent side is filtered first, so only matching parent
-keys are shuffled (or broadcast by the planner when they are few).
+the predicate.  The parent side is filtered and reduced to distinct keys
+first; it is broadcast under a proven bound, otherwise joined with salted keys
+so the many children of one hot parent are spread over several tasks.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ferry.functions import is_true, not_true
+from ferry.operators.lookups import lookup_join
 
 
 def _as_column(predicate: str | Column) -> Column:
@@ -45,7 +47,7 @@ def purge_by_parent(child: DataFrame, parent: DataFrame, on: Sequence[str] | Col
     if isinstance(on, Column):
         return child.alias("c").join(matches, on, "left_anti").select(
             *[F.col(f"c.`{n}`").alias(n) for n in child.columns])
-    return child.join(matches, list(on), "left_anti")
+    return lookup_join(child, matches, list(on), "left_anti")
 
 
 def purge_by_time(df: DataFrame, predicate: str | Column) -> DataFrame:
@@ -83,7 +85,7 @@ def purge_by_filter(df: DataFrame, predicates: Sequence[Rule]) -> DataFrame:
     for p in predicates:
         if isinstance(p, Missing):
             keys = list(p.on)
-            df = df.join(p.other.select(*keys).dropDuplicates(keys), keys, "left_semi")
+            df = lookup_join(df, p.other.select(*keys).dropDuplicates(keys), keys, "left_semi")
         elif isinstance(p, Present):
             df = purge_by_parent(df, p.other, list(p.on), p.predicate)
         else:
@@ -115,10 +117,10 @@ def purge_count(df: DataFrame, rules: dict[str, Rule]) -> DataFrame:
         parts.append(agg.select(F.explode(F.array(*pairs)).alias("x")).select("x.*"))
     for name, r in rules.items():
         if isinstance(r, Present):
-            matched = df.join(_parent_matches(r.other, list(r.on), r.predicate), list(r.on), "left_semi")
+            matched = lookup_join(df, _parent_matches(r.other, list(r.on), r.predicate), list(r.on), "left_semi")
         elif isinstance(r, Missing):
             keys = list(r.on)
-            matched = df.join(r.other.select(*keys).dropDuplicates(keys), keys, "left_anti")
+            matched = lookup_join(df, r.other.select(*keys).dropDuplicates(keys), keys, "left_anti")
         else:
             continue
         parts.append(matched.agg(F.count(F.lit(1)).cast("bigint").alias("deleted_rows"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ferry.functions import is_true, utc_literal
 from ferry.operators import retention
+from ferry.operators.lookups import lookup_join
 from ferry.plans import loads
 from ferry.plans.orders import specs
 
@@ -175,7 +176,7 @@ def purge_impact_by_client(spark: SparkSession, source_dir: str) -> DataFrame:
     expired_keys = head.filter(is_true(F.expr(EXPIRED))).select(*KEYS).dropDuplicates(KEYS) \
         .withColumn("__expired", F.lit(True))
     h = head.select("client", head_deleted.alias("__del"))
-    i = item.select(*KEYS).join(expired_keys, KEYS, "left").select(
+    i = lookup_join(item.select(*KEYS), expired_keys, KEYS, "left").select(
         "client", F.coalesce(F.col("__expired"), F.lit(False)).alias("__del"))
 
     def summarize(df, name):
@@ -204,8 +205,9 @@ FROM i GROUP BY client
 def orphan_items(spark: SparkSession, source_dir: str) -> DataFrame:
     """Items whose header is not in the header table."""
     src = specs.source(spark, source_dir)
-    return (src.doc_item.join(src.doc_head.select(*KEYS), KEYS, "left_anti")
-            .select("client", "doc_no", "item_no", "net_value", "change_ts"))
+    heads = src.doc_head.select(*KEYS).dropDuplicates(KEYS)
+    return (lookup_join(src.doc_item.select("client", "doc_no", "item_no", "net_value", "change_ts"), heads, KEYS,
+                        "left_anti"))
 
 
 ORPHAN_ITEMS_SQL = """

@@ -23,13 +23,13 @@ EXPECTED_BOT_ONLY = {1: (None, "A"), 2: (None, "A"), 3: ("ROBOT", "R"), 4: ("GHO
                      6: (None, "A"), 7: (None, "A")}
 
 
-@pytest.fixture(scope="module")
-def lookups(spark):
+@pytest.fixture(scope="module", params=[1_000, 0], ids=["broadcast", "salted"])
+def lookups(spark, request):
     users = spark.createDataFrame(USERS, "source string, client string, user_name string, user_type string, "
                                          "tzone string")
     bots = spark.createDataFrame(BOTS, "bot_id string")
     ctz = spark.createDataFrame(CLIENT_TZ, "source string, client string, tzone string")
-    return masking.IdentityLookups(users=users, bots=bots, client_tz=ctz)
+    return masking.IdentityLookups(users=users, bots=bots, client_tz=ctz, max_broadcast_rows=request.param)
 
 
 @pytest.fixture(scope="module")
@@ -97,3 +97,19 @@ def test_unknown_policy_strict(spark):
     with pytest.raises(ValueError):
         masking.redacted_view(df, [ColumnSpec("a", 1, policy=9)], is_delta=False, strict=True)
     assert masking.redacted_view(df, [ColumnSpec("a", 1, policy=9)], is_delta=False).collect()[0]["a"] == "x"
+
+
+def test_anonymized_view_with_shuffled_salted_lookups(spark, odd, capsys):
+    """Lookups over their broadcast bound are joined with salted keys; the
+    result is the same rows."""
+    from ferry.plans.orders import governance, specs
+    from tests.oracle import assert_same, duckdb_over
+
+    src = specs.source(spark, odd)
+    lk = masking.IdentityLookups(users=src.sys_users, bots=src.bot_list, client_tz=src.client_tz,
+                                 user_org=src.user_org, person_dept=src.person_dept, max_broadcast_rows=0)
+    view = masking.anonymized_view(specs.with_load_columns(src.doc_head), specs.HEAD_VIEW_COLUMNS, "client", lk,
+                                   is_delta=True)
+    view.explain()
+    assert "__salt" in capsys.readouterr().out
+    assert_same(view, duckdb_over(odd), governance.ANONYMIZED_VIEW_HEAD_SQL)
