@@ -186,9 +186,9 @@ FROM l JOIN v ON l.client = v.client AND l.doc_no = v.doc_no WHERE l.dml_flag =
 def duplicate_change_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Change-log rows stored more than once (replayed batches)."""
     hist = _src(spark, source_dir).doc_head_hist
-    return (hist.groupBy("change_seq")
-            .agg(F.first("client").alias("client"), F.first("doc_no").alias("doc_no"),
-                 F.count(F.lit(1)).alias("copies"))
+    # Copies are identical, so grouping by their key columns too changes no
+    # group and keeps the aggregate hash-based.
+    return (hist.groupBy("change_seq", "client", "doc_no").agg(F.count(F.lit(1)).alias("copies"))
             .filter(F.col("copies") > 1))
 
 
@@ -236,8 +236,13 @@ GROUP BY versions
 
 
 def distinct_changes(hist: DataFrame) -> DataFrame:
-    """One row per change_seq (replayed copies collapse map-side before the shuffle)."""
-    return hist.dropDuplicates(["change_seq"])
+    """One row per change_seq.  Rows sharing a change_seq are exact copies, so a
+    plain ``distinct`` over the projected columns (which include change_seq) is
+    the same thing and runs as a hash aggregate; copies collapse map-side
+    before the shuffle."""
+    if "change_seq" not in hist.columns:
+        raise ValueError("distinct_changes needs change_seq among the columns")
+    return hist.distinct()
 
 
 def change_volume_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
