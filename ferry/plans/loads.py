@@ -31,9 +31,14 @@ def without_partitions(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 def land(zone: LandingZone, df: DataFrame, spec: TableSpec, table: str | None = None,
          keep_backup: bool = True) -> str:
-    """Swap ``df`` in as the landed table of ``spec``, partitioned as the spec says."""
+    """Swap ``df`` in as the landed table of ``spec``, partitioned as the spec
+    says, and record its newest change time (one aggregation over the change
+    time column of the written table), so delta runs need not compute it."""
     name = table or spec.landed_name
     zone.swap_in(with_partitions(df, spec), name, keep_backup, spec.partition_names or None)
+    if spec.change_ts in df.columns:
+        zone.record_high_water_mark(name, spec.change_ts,
+                                    cdc.read_bound_micros(zone.table(name), spec.change_ts, dt.timedelta(0)))
     return name
 
 
@@ -75,26 +80,42 @@ def delta_load(zone: LandingZone, changes: DataFrame, spec: TableSpec,
                delete_flags: Sequence[str] = ()) -> str:
     """Merge the changes inside the look-back window into the landed table.
 
-    On a partitioned landed table a bounded window rewrites only the
-    partitions it touches; otherwise the whole table goes through a swap.
-    Delta loads apply no load filter and no parent rule, so out-of-scope rows
-    may come back; the purge removes them.
+    The window starts ``lookback`` before the newest stored change, taken from
+    the table's recorded high-water mark (or, when none is recorded, from one
+    aggregation over the table).  On a partitioned landed table a bounded
+    window rewrites only the partitions it touches; otherwise the whole table
+    goes through a swap.  The mark then advances to the newest change of the
+    window (with delete flags it may stay above a removed row: an upper bound
+    of what was read).  Delta loads apply no load filter and no parent rule,
+    so out-of-scope rows may come back; the purge removes them.
     """
     name = spec.landed_name
+    ts = spec.change_ts
     target = zone.table(name)
-    window = cdc.delta_window(changes, target, lookback, spec.change_ts)
+    known, newest = zone.high_water_mark(name, ts)
+    if not known:
+        newest = cdc.read_bound_micros(target, ts, dt.timedelta(0))
+    window = changes
+    if newest is not None:
+        window = changes.filter(F.col(ts) >= cdc.micros_literal(newest - lookback // dt.timedelta(microseconds=1)))
     stamp = {"load_ts": load_ts} if load_ts is not None and "load_ts" in target.columns else None
+    # The table's newest change after the merge: an applied change is at least
+    # as new as the row it replaces, and a stale one is older than the mark.
+    window_newest = window.agg(F.unix_micros(F.max(ts)).alias("m")).first()["m"]
     parts = zone.partition_columns(name)
+    merged = None
     if parts:
         window = with_partitions(window, spec)
-        merged = cdc.delta_upsert_partitions(target, window, spec.keys, parts, spec.change_ts, "change_seq",
+        merged = cdc.delta_upsert_partitions(target, window, spec.keys, parts, ts, "change_seq",
                                              delete_flags=delete_flags, stamp=stamp)
         if merged is not None:
             zone.replace_partitions(merged, name)
-            return name
-    merged = cdc.delta_upsert(target, window, spec.keys, spec.change_ts, "change_seq",
-                              delete_flags=delete_flags, stamp=stamp)
-    zone.swap_in(merged, name, partition_by=parts or None)
+    if merged is None:
+        merged = cdc.delta_upsert(target, window, spec.keys, ts, "change_seq", delete_flags=delete_flags,
+                                  stamp=stamp)
+        zone.swap_in(merged, name, partition_by=parts or None)
+    marks = [m for m in (newest, window_newest) if m is not None]
+    zone.record_high_water_mark(name, ts, max(marks) if marks else None)
     return name
 
 
@@ -103,6 +124,7 @@ def purge_tables(zone: LandingZone, survivors: dict[str, DataFrame]) -> list[str
     rule saw its parent as it was before the run; then swap all and drop the
     backups, which would still hold purged rows."""
     for table, df in survivors.items():
+        zone.forget_high_water_mark(table)
         zone.recover(table)
     for table, df in survivors.items():
         zone.write(df, table + STAGING_SUFFIX, zone.partition_columns(table) or None)

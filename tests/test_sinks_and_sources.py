@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -100,3 +101,34 @@ def test_partition_replacement_stopped_after_staging_is_completed(spark, zone):
     zone.recover(t)
     assert _by_part(zone.table(t)) == [(0, "a", 5), (1, "a", 5), (2, "c", 5), (3, "a", 5)]
     assert not zone.exists(t + STAGING_SUFFIX)
+
+
+def test_high_water_mark_is_cleared_by_other_writes(spark, zone):
+    t = "t_mark"
+    zone.swap_in(spark.range(3), t)
+    assert zone.high_water_mark(t, "change_ts") == (False, None)
+    zone.record_high_water_mark(t, "change_ts", 123)
+    assert zone.high_water_mark(t, "change_ts") == (True, 123)
+    assert zone.high_water_mark(t, "other_ts") == (False, None)
+    zone.swap_in(spark.range(4), t)
+    assert zone.high_water_mark(t, "change_ts") == (False, None)
+
+
+def test_delta_run_keeps_mark_and_is_repeatable(spark, sf001):
+    from ferry.operators import cdc
+    from ferry.plans import loads
+    from ferry.plans.orders import changes, specs
+
+    src = specs.source(spark, sf001)
+    zone = LandingZone.for_session(spark, "mark_tests")
+    name = loads.land(zone, changes._target(src), specs.HEAD)
+    known, newest = zone.high_water_mark(name, "change_ts")
+    assert known and newest == cdc.read_bound_micros(src.doc_head, "change_ts", dt.timedelta(0))
+    loads.delta_load(zone, src.doc_head_hist, specs.HEAD)
+    first = sorted(tuple(r) for r in zone.table(name).collect())
+    mark = zone.high_water_mark(name, "change_ts")
+    assert mark[0] and mark[1] >= newest
+    assert mark[1] == cdc.read_bound_micros(zone.table(name), "change_ts", dt.timedelta(0))
+    loads.delta_load(zone, src.doc_head_hist, specs.HEAD)
+    assert sorted(tuple(r) for r in zone.table(name).collect()) == first
+    assert zone.high_water_mark(name, "change_ts") == mark
