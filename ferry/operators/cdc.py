@@ -175,18 +175,23 @@ def delta_upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str], ts:
 
 
 def touched_partitions(target: DataFrame, winners: DataFrame, keys: Sequence[str],
-                       partition_cols: Sequence[str]) -> list[tuple]:
+                       partition_cols: Sequence[str], stable: bool = False) -> list[tuple]:
     """Partition values a merge rewrites: those of the changed rows, and those
     where the changed keys are stored now (a row may move partition).
 
     ``winners`` is bounded, so its keys are broadcast and the target is read
-    key and partition columns only.  The result has one tuple per partition,
-    bounded by the table's partition count, and is collected to the driver.
+    key and partition columns only (the partition values come from folder
+    names).  With ``stable`` (a key's partition never changes) the target is
+    not read at all.  The result has one tuple per partition, bounded by the
+    table's partition count, and is collected to the driver.
     """
     cols = list(partition_cols)
-    stored = (target.select(*keys, *cols).join(F.broadcast(winners.select(*keys)), list(keys), "left_semi")
-              .select(*cols))
-    return [tuple(r) for r in winners.select(*cols).union(stored).distinct().collect()]
+    touched = winners.select(*cols)
+    if not stable:
+        stored = (target.select(*keys, *cols).join(F.broadcast(winners.select(*keys)), list(keys), "left_semi")
+                  .select(*cols))
+        touched = touched.union(stored)
+    return [tuple(r) for r in touched.distinct().collect()]
 
 
 def partition_count(table: DataFrame) -> int:
@@ -208,7 +213,7 @@ def delta_upsert_partitions(target: DataFrame, changes: DataFrame, keys: Sequenc
                             delete_flags: Sequence[str] = (), flag_col: str = "dml_flag",
                             stamp: dict[str, Column] | None = None,
                             max_broadcast_rows: int = BROADCAST_MAX_ROWS,
-                            max_touched_fraction: float = 0.5) -> DataFrame | None:
+                            max_touched_fraction: float = 0.5, stable: bool = False) -> DataFrame | None:
     """The merged rows of only the partitions a bounded change batch touches.
 
     ``target`` is partitioned by ``partition_cols`` and ``changes`` carries
@@ -221,7 +226,7 @@ def delta_upsert_partitions(target: DataFrame, changes: DataFrame, keys: Sequenc
     if not row_count_at_most(changes, max_broadcast_rows):
         return None
     winners = latest_per_key(changes, keys, [ts] + ([seq] if seq else []))
-    values = touched_partitions(target, winners, keys, partition_cols)
+    values = touched_partitions(target, winners, keys, partition_cols, stable)
     if not values:
         return target.limit(0)
     total = partition_count(target)

@@ -107,7 +107,7 @@ def delta_load(zone: LandingZone, changes: DataFrame, spec: TableSpec,
     if parts:
         window = with_partitions(window, spec)
         merged = cdc.delta_upsert_partitions(target, window, spec.keys, parts, ts, "change_seq",
-                                             delete_flags=delete_flags, stamp=stamp)
+                                             delete_flags=delete_flags, stamp=stamp, stable=spec.partition_stable)
         if merged is not None:
             zone.replace_partitions(merged, name)
     if merged is None:

@@ -77,6 +77,9 @@ class TableSpec:
     identity: bool = False
     # Partition columns of the landed table and the SQL expressions deriving them.
     partition_by: tuple[tuple[str, str], ...] = ()
+    # True only when the source guarantees a key's partition values never change;
+    # a delta run then skips looking up where changed keys are stored now.
+    partition_stable: bool = False
     extra: dict = field(default_factory=dict)
 
     @property

@@ -142,3 +142,12 @@ def test_batch_touching_most_partitions_merges_the_whole_table(spark):
     assert cdc.partition_count(target) == 4
     assert cdc.delta_upsert_partitions(target, one, ["k"], ["part"]) is not None
     assert cdc.delta_upsert_partitions(target, many, ["k"], ["part"]) is None
+
+
+def test_stable_partitions_need_no_lookup_of_stored_rows(spark):
+    target = spark.createDataFrame([("a", "s", T, None, None, "p1"), ("b", "s", T, None, None, "p2")], PSCHEMA)
+    changes = spark.createDataFrame([("a", "x", T + dt.timedelta(minutes=1), 1, "U", "p1")], PSCHEMA)
+    winners = cdc.latest_per_key(changes, ["k"])
+    assert cdc.touched_partitions(target, winners, ["k"], ["part"], stable=True) == [("p1",)]
+    merged = cdc.delta_upsert_partitions(target, changes, ["k"], ["part"], stable=True)
+    assert sorted((r["k"], r["v"]) for r in merged.collect()) == [("a", "x")]
