@@ -124,7 +124,6 @@ def purge_tables(zone: LandingZone, survivors: dict[str, DataFrame]) -> list[str
     rule saw its parent as it was before the run; then swap all and drop the
     backups, which would still hold purged rows."""
     for table, df in survivors.items():
-        zone.forget_high_water_mark(table)
         zone.recover(table)
     for table, df in survivors.items():
         zone.write(df, table + STAGING_SUFFIX, zone.partition_columns(table) or None)

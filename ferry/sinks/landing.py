@@ -35,9 +35,8 @@ BACKUP_SUFFIX = "_dpl_old"
 # Table property set on a partition staging table once it is completely written.
 READY_PROPERTY = "ferry.staging.ready"
 _TRACK_PARTITIONS = "spark.sql.hive.manageFilesourcePartitions"
-# Small table of each landed table's newest change time (one row per table).
-WATERMARKS = "load_watermarks"
-WATERMARK_SCHEMA = "table_name string, column_name string, micros bigint"
+# Table property holding a landed table's newest change time, per column.
+WATERMARK_PREFIX = "ferry.high_water_mark."
 
 
 class LandingZone:
@@ -177,7 +176,6 @@ class LandingZone:
                 partition_by: list[str] | None = None) -> None:
         """Load ``df`` into staging, keep the live table as the only backup, and
         promote staging to live.  ``df`` may read the live table."""
-        self.forget_high_water_mark(table)
         self.recover(table)
         staging, backup = table + STAGING_SUFFIX, table + BACKUP_SUFFIX
         self.write(df, staging, partition_by)
@@ -199,40 +197,43 @@ class LandingZone:
 
     # High-water marks ---------------------------------------------------------------------
 
-    def _marks(self) -> dict[str, tuple[str, int | None]]:
-        if not self.exists(WATERMARKS):
-            return {}
-        return {r["table_name"]: (r["column_name"], r["micros"]) for r in self.table(WATERMARKS).collect()}
-
-    def _save_marks(self, marks: dict[str, tuple[str, int | None]]) -> None:
-        rows = [(t, c, m) for t, (c, m) in sorted(marks.items())]
-        self.spark.createDataFrame(rows, WATERMARK_SCHEMA).coalesce(1).write.format("parquet") \
-            .mode("overwrite").saveAsTable(self.qualified(WATERMARKS))
+    def _property(self, table: str, key: str) -> str | None:
+        for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table)}").collect():
+            if r["key"] == key:
+                return r["value"]
+        return None
 
     def high_water_mark(self, table: str, column: str) -> tuple[bool, int | None]:
         """``(known, micros)``: the newest ``column`` value (epoch microseconds)
-        recorded for ``table``; ``micros`` is None for an empty table.  A table
-        changed by any write that did not record a mark reads as unknown.
+        recorded for ``table``; ``micros`` is None for an empty table.
 
-        The mark is read from a table with one row per landed table (bounded by
-        the number of tables), so a delta run need not scan the landed table.
+        The mark is a property of the table itself, so a swap (whose new table
+        carries no mark) or a partition replacement (which clears it first)
+        leaves it unknown until the writer records the new one.  A delta run
+        reads it instead of scanning the landed table.
         """
-        mark = self._marks().get(table)
-        if mark is None or mark[0] != column:
+        if not self.exists(table):
             return False, None
-        return True, mark[1]
+        value = self._property(table, f"{WATERMARK_PREFIX}{column}")
+        if value is None:
+            return False, None
+        return True, (None if value == "" else int(value))
 
     def record_high_water_mark(self, table: str, column: str, micros: int | None) -> None:
         """Record the newest ``column`` value of ``table`` after it was written.
         Marks are only raised after the data is in place, so a stop in between
-        leaves an older mark: the next run reads more changes, never fewer."""
-        marks = self._marks()
-        marks[table] = (column, micros)
-        self._save_marks(marks)
+        leaves no mark or an older one: the next run reads more changes, never
+        fewer."""
+        value = "" if micros is None else str(int(micros))
+        self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET TBLPROPERTIES "
+                       f"('{WATERMARK_PREFIX}{column}' = '{value}')")
 
     def forget_high_water_mark(self, table: str) -> None:
-        """Clear the mark of a table about to change (before the change)."""
-        marks = self._marks()
-        if table in marks:
-            del marks[table]
-            self._save_marks(marks)
+        """Clear every mark of a table about to change (before the change)."""
+        if not self.exists(table):
+            return
+        keys = [r["key"] for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table)}").collect()
+                if r["key"].startswith(WATERMARK_PREFIX)]
+        if keys:
+            quoted = ", ".join(f"'{k}'" for k in keys)
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} UNSET TBLPROPERTIES IF EXISTS ({quoted})")
