@@ -267,21 +267,27 @@ def _landed_items(src) -> DataFrame:
     return specs.with_load_columns(src.doc_item)
 
 
-def redacted_view_head_frame(src) -> DataFrame:
-    return masking.redacted_view(_landed_heads(src), specs.HEAD_VIEW_COLUMNS, is_delta=True)
+def redacted_view_head_frame(src, heads: DataFrame | None = None) -> DataFrame:
+    """Redacted headers; ``heads`` are the landed headers (default: the snapshot as landed)."""
+    heads = _landed_heads(src) if heads is None else heads
+    return masking.redacted_view(heads, specs.HEAD_VIEW_COLUMNS, is_delta=True)
 
 
-def anonymized_view_head_frame(src) -> DataFrame:
-    return masking.anonymized_view(_landed_heads(src), specs.HEAD_VIEW_COLUMNS, "client",
-                                   specs.identity_lookups(src), is_delta=True)
+def anonymized_view_head_frame(src, heads: DataFrame | None = None) -> DataFrame:
+    """Anonymised headers; lookups come from the identity tables of ``src``."""
+    heads = _landed_heads(src) if heads is None else heads
+    return masking.anonymized_view(heads, specs.HEAD_VIEW_COLUMNS, "client", specs.identity_lookups(src),
+                                   is_delta=True)
 
 
-def redacted_view_item_frame(src) -> DataFrame:
-    return masking.redacted_view(_landed_items(src), specs.ITEM_VIEW_COLUMNS, is_delta=True)
+def redacted_view_item_frame(src, items: DataFrame | None = None) -> DataFrame:
+    items = _landed_items(src) if items is None else items
+    return masking.redacted_view(items, specs.ITEM_VIEW_COLUMNS, is_delta=True)
 
 
-def anonymized_view_item_frame(src) -> DataFrame:
-    return masking.anonymized_view(_landed_items(src), specs.ITEM_VIEW_COLUMNS, "client",
+def anonymized_view_item_frame(src, items: DataFrame | None = None) -> DataFrame:
+    items = _landed_items(src) if items is None else items
+    return masking.anonymized_view(items, specs.ITEM_VIEW_COLUMNS, "client",
                                    masking.IdentityLookups(bots=src.bot_list), is_delta=True)
 
 

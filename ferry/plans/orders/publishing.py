@@ -28,18 +28,20 @@ def column_catalog(spark: SparkSession) -> DataFrame:
 
 
 def land_and_govern(spark: SparkSession, source_dir: str, zone: LandingZone) -> None:
-    """Land the requested tables and store their governed views and the
-    timezone dimension next to them."""
+    """Land the requested tables, then store the governed views of the landed
+    order tables and the timezone dimension next to them."""
     src = specs.source(spark, source_dir)
     loads.land(zone, specs.with_load_columns(src.doc_head), specs.HEAD)
     zone.swap_in(specs.with_load_columns(src.doc_item), "doc_item_pr1")
     zone.swap_in(src.sys_users.withColumn("load_ts", specs.load_ts()), "sys_users_pr1")
     zone.swap_in(src.user_org.withColumn("load_ts", specs.load_ts()), "user_org_pr1")
-    for frame, table in ((governance.redacted_view_head_frame, "doc_head_pr1_perf"),
-                         (governance.anonymized_view_head_frame, "doc_head_pr1_anon"),
-                         (governance.redacted_view_item_frame, "doc_item_pr1_perf"),
-                         (governance.anonymized_view_item_frame, "doc_item_pr1_anon")):
-        zone.swap_in(frame(src), table, keep_backup=False)
+    heads = loads.without_partitions(zone.table(specs.HEAD.landed_name), specs.HEAD)
+    items = zone.table("doc_item_pr1")
+    for frame, landed, table in ((governance.redacted_view_head_frame, heads, "doc_head_pr1_perf"),
+                                 (governance.anonymized_view_head_frame, heads, "doc_head_pr1_anon"),
+                                 (governance.redacted_view_item_frame, items, "doc_item_pr1_perf"),
+                                 (governance.anonymized_view_item_frame, items, "doc_item_pr1_anon")):
+        zone.swap_in(frame(src, landed), table, keep_backup=False)
     zone.swap_in(timezones.tz_dimension(src.sys_users, src.client_tz, specs.zone_rules(src)), DIM_TABLE,
                  keep_backup=False)
 
