@@ -74,7 +74,7 @@ def extract_items_by_parent(spark: SparkSession, source_dir: str) -> DataFrame:
     src = specs.source(spark, source_dir)
     return extract.extract_by_parent(
         src.doc_item, src.doc_head, "c.client = p.client AND c.doc_no = p.doc_no",
-        "p.doc_type IN ('OR', 'ZCON') AND p.net_value > 1000.00")
+        "p.doc_type IN ('OR', 'ZCON') AND p.net_value > 1000.00", keys=["client", "doc_no"])
 
 
 EXTRACT_ITEMS_BY_PARENT_SQL = f"""

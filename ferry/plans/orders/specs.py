@@ -77,9 +77,10 @@ ITEM = TableSpec(
         ("created_by", dict(policy=POLICY_BOT_ONLY)), ("created_on", {}), ("change_ts", {}),
     ),
     parent=ParentRule("doc_head", "c.client = p.client AND c.doc_no = p.doc_no",
-                      f"p.{HEAD_LOAD_TIME_FILTER} AND p.{HEAD_LOAD_OTHER_FILTER}"),
+                      f"p.{HEAD_LOAD_TIME_FILTER} AND p.{HEAD_LOAD_OTHER_FILTER}", keys=("client", "doc_no")),
     purge=PurgeRules(parent=ParentRule("doc_head", "c.client = p.client AND c.doc_no = p.doc_no",
-                                       f"p.created_on < DATE '{PURGE_BEFORE.isoformat()}'")),
+                                       f"p.created_on < DATE '{PURGE_BEFORE.isoformat()}'",
+                                       keys=("client", "doc_no"))),
 )
 ITEM_VIEW_COLUMNS = tuple(ColumnSpec(c.name, c.position, c.is_key, True, c.policy) for c in ITEM.columns)
 

@@ -49,6 +49,8 @@ class ParentRule:
     parent: str
     condition: str
     parent_filter: str | None = None
+    # Shared key columns when the condition is plain equality on them.
+    keys: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
