@@ -45,7 +45,7 @@ def delta_stream_head(spark: SparkSession, source_dir: str) -> DataFrame:
     table = specs.HEAD.landed_name
     upsert_stream(_hist_stream(spark, source_dir), zone, table, specs.HEADER_KEYS,
                   initial=lambda: src.doc_head.withColumn("dml_flag", F.lit(None).cast("string")),
-                  partition_by=specs.HEAD.partition_by)
+                  partition_by=specs.HEAD.partition_by, partition_stable=specs.HEAD.partition_stable)
     return zone.table(table).drop("change_seq", *specs.HEAD.partition_names)
 
 

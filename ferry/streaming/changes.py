@@ -45,7 +45,7 @@ def _run(writer, available_now: bool) -> StreamingQuery:
 def upsert_stream(changes: DataFrame, zone: LandingZone, table: str, keys: Sequence[str],
                   initial: Callable[[], DataFrame] | None = None, ts: str = "change_ts", seq: str = "change_seq",
                   checkpoint: str | None = None, available_now: bool = True,
-                  partition_by: Sequence[tuple[str, str]] = ()) -> StreamingQuery:
+                  partition_by: Sequence[tuple[str, str]] = (), partition_stable: bool = False) -> StreamingQuery:
     """Upsert each micro-batch of ``changes`` into ``table``.
 
     When the table does not exist yet it is created from ``initial()`` (with a
@@ -54,6 +54,8 @@ def upsert_stream(changes: DataFrame, zone: LandingZone, table: str, keys: Seque
     With ``partition_by`` (name, SQL expression) pairs the table is partitioned
     and a bounded micro-batch rewrites only the partitions it touches; any
     other batch goes through a staged swap of the whole table.
+    ``partition_stable`` (a key's partition values never change) spares each
+    micro-batch the lookup of where its keys are stored now.
     """
     checkpoint = checkpoint or zone.checkpoint_location(table)
     if not zone.exists(table):
@@ -71,7 +73,7 @@ def upsert_stream(changes: DataFrame, zone: LandingZone, table: str, keys: Seque
         parts = zone.partition_columns(table)
         if parts:
             batch = _partitioned(batch, partition_by)
-            merged = cdc.delta_upsert_partitions(target, batch, keys, parts, ts, seq)
+            merged = cdc.delta_upsert_partitions(target, batch, keys, parts, ts, seq, stable=partition_stable)
             if merged is not None:
                 zone.replace_partitions(merged, table)
                 return
