@@ -85,6 +85,7 @@ class SourceFolder:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self._tables: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
@@ -93,7 +94,11 @@ class SourceFolder:
         return SourceSpec(name, DECLARED[name], path=self.path(name), fetch_size=fetch_size)
 
     def table(self, name: str) -> DataFrame:
-        return extract_scan(self.spark, self.spec(name))
+        """The checked table, read once per folder object (a job that uses a
+        table twice checks its schema once)."""
+        if name not in self._tables:
+            self._tables[name] = extract_scan(self.spark, self.spec(name))
+        return self._tables[name]
 
     def stream(self, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
         """The table as a file stream: every new file in the folder named like it."""
