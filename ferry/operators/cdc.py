@@ -251,6 +251,32 @@ def delta_outcomes(target: DataFrame, changes: DataFrame, keys: Sequence[str], t
                     outcome.alias("outcome"))
 
 
+def delta_outcome_counts(target: DataFrame, changes: DataFrame, keys: Sequence[str], ts: str = "change_ts",
+                         seq: str = "change_seq", max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Number of keys per outcome (``insert``, ``update``, ``stale``,
+    ``untouched``); outcomes with no key are left out.
+
+    With a bounded batch the newest changes are broadcast against the target,
+    so only matched keys are classified and the target is never shuffled:
+    untouched = stored keys - matched, inserts = changed keys - matched.
+    Otherwise the per-key ``delta_outcomes`` join is counted.
+    """
+    spark = target.sparkSession
+    if not row_count_at_most(changes, max_broadcast_rows):
+        return delta_outcomes(target, changes, keys, ts, seq).groupBy("outcome").agg(
+            F.count(F.lit(1)).alias("keys"))
+    winners = latest_per_key(changes, keys, [ts, seq]).select(*keys, F.col(ts).alias("__c_ts"))
+    matched = (target.select(*keys, F.col(ts).alias("__t_ts")).join(F.broadcast(winners), list(keys), "inner")
+               .select(F.when(F.col("__t_ts").isNull() | is_true(F.col("__c_ts") >= F.col("__t_ts")),
+                              F.lit("update")).otherwise(F.lit("stale")).alias("outcome")))
+    counts = {r["outcome"]: r["n"] for r in matched.groupBy("outcome").agg(F.count(F.lit(1)).alias("n")).collect()}
+    n_matched = sum(counts.values())
+    stored, changed = target.count(), winners.count()
+    rows = [("insert", changed - n_matched), ("update", counts.get("update", 0)),
+            ("stale", counts.get("stale", 0)), ("untouched", stored - n_matched)]
+    return spark.createDataFrame([r for r in rows if r[1] > 0], "outcome string, keys bigint")
+
+
 def late_changes(target: DataFrame, changes: DataFrame, keys: Sequence[str], bound_micros: int | None,
                  ts: str = "change_ts", seq: str = "change_seq") -> DataFrame:
     """Changes a look-back read misses: stamped before the read bound yet newer

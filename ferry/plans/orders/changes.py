@@ -103,8 +103,7 @@ def delta_outcome_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keys a header delta run would insert, update, leave stale or leave untouched."""
     src = _src(spark, source_dir)
     changes = cdc.delta_window(src.doc_head_hist, src.doc_head)
-    return (cdc.delta_outcomes(src.doc_head, changes, KEYS)
-            .groupBy("outcome").agg(F.count(F.lit(1)).alias("keys")))
+    return cdc.delta_outcome_counts(src.doc_head, changes, KEYS)
 
 
 DELTA_OUTCOME_SUMMARY_SQL = f"""

@@ -151,3 +151,14 @@ def test_stable_partitions_need_no_lookup_of_stored_rows(spark):
     assert cdc.touched_partitions(target, winners, ["k"], ["part"], stable=True) == [("p1",)]
     merged = cdc.delta_upsert_partitions(target, changes, ["k"], ["part"], stable=True)
     assert sorted((r["k"], r["v"]) for r in merged.collect()) == [("a", "x")]
+
+
+@STRATEGIES
+def test_outcome_counts(spark, bound):
+    target = spark.createDataFrame([("a", "s", T, None, None), ("b", "s", T, None, None),
+                                    ("c", "s", T, None, None), ("e", "s", T, None, None)], SCHEMA)
+    changes = spark.createDataFrame([("a", "x", T, 1, "U"), ("b", "x", T - dt.timedelta(seconds=1), 2, "U"),
+                                     ("d", "x", T, 3, "I"), ("d", "y", T, 4, "U")], SCHEMA)
+    got = {r["outcome"]: r["keys"] for r in cdc.delta_outcome_counts(target, changes, ["k"],
+                                                                    max_broadcast_rows=bound).collect()}
+    assert got == {"update": 1, "stale": 1, "insert": 1, "untouched": 2}
