@@ -20,6 +20,12 @@ staging and marked ready, then copied over them with a dynamic partition
 overwrite, and staging is dropped.  A run stopped after the mark is completed
 by the next one (the copy is idempotent); one stopped before it left the live
 table untouched.  The cost is that of the touched partitions, not the table.
+
+A table's newest change time is kept as a table property (its high-water
+mark): a swap promotes a staging table without one and a partition
+replacement clears it first, so a mark is only ever present for the content
+it was recorded on.  One writer per landed table at a time: staging names are
+per table, not per run.
 """
 
 from __future__ import annotations
