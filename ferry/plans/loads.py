@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -120,15 +121,66 @@ def delta_load(zone: LandingZone, changes: DataFrame, spec: TableSpec,
     return name
 
 
-def purge_tables(zone: LandingZone, survivors: dict[str, DataFrame]) -> list[str]:
-    """Write every table's survivors to staging before any swap, so each parent
-    rule saw its parent as it was before the run; then swap all and drop the
-    backups, which would still hold purged rows."""
-    for table, df in survivors.items():
-        zone.recover(table)
-    for table, df in survivors.items():
-        zone.write(df, table + STAGING_SUFFIX, zone.partition_columns(table) or None)
+def purge_partitions(zone: LandingZone, table: str, rules: Sequence[str | Column],
+                     max_rewritten_fraction: float = 0.5) -> bool:
+    """Purge a partitioned landed table by row-level rules, partition by
+    partition: partitions whose every row goes are emptied, partitions with
+    some deletions are replaced by their survivors, the rest is not touched.
+
+    One aggregation finds rows and deletions per partition (bounded by the
+    partition count, collected).  Returns False without changing anything when
+    the surviving rows of the partly purged partitions are more than
+    ``max_rewritten_fraction`` of all surviving rows (rewriting the table is
+    then as cheap); the caller rewrites the table.  Rerunning after a stop
+    finishes it.
+    """
+    from ferry.functions import is_true
+    from ferry.operators import retention
+
+    parts = zone.partition_columns(table)
+    live = zone.table(table)
+    gone = reduce(lambda a, b: a | b, [is_true(F.expr(r) if isinstance(r, str) else r) for r in rules])
+    stats = live.groupBy(*parts).agg(F.count(F.lit(1)).alias("__total"), F.count_if(gone).alias("__gone")).collect()
+    hit = [r for r in stats if r["__gone"] > 0]
+    partial = [tuple(r[c] for c in parts) for r in hit if r["__gone"] < r["__total"]]
+    emptied = [tuple(r[c] for c in parts) for r in hit if r["__gone"] == r["__total"]]
+    kept_all = sum(r["__total"] - r["__gone"] for r in stats)
+    kept_partial = sum(r["__total"] - r["__gone"] for r in hit)
+    if not hit or kept_partial > max_rewritten_fraction * kept_all:
+        return not hit
+    zone.forget_high_water_mark(table)
+    if partial:
+        scoped = live.filter(cdc.partition_filter(parts, partial))
+        zone.replace_partitions(retention.purge_by_filter(scoped, list(rules)), table)
+    for value in emptied:
+        zone.empty_partition(table, dict(zip(parts, value)))
+    return True
+
+
+def purge_tables(zone: LandingZone, survivors: dict[str, DataFrame],
+                 row_rules: dict[str, Sequence[str | Column]] | None = None) -> list[str]:
+    """Write the survivors of every table, then replace the tables and drop
+    their backups, which would still hold purged rows.
+
+    Tables are staged before any of them changes, so each parent rule sees
+    its parent as it was before the run.  A partitioned table listed in
+    ``row_rules`` is purged partition by partition (``purge_partitions``)
+    after the others are staged, unless that would rewrite most of it.
+    """
+    row_rules = row_rules or {}
     for table in survivors:
+        zone.recover(table)
+    deferred = [t for t in survivors if t in row_rules and zone.partition_columns(t)]
+    swapped = [t for t in survivors if t not in deferred]
+    for table in swapped:
+        zone.write(survivors[table], table + STAGING_SUFFIX, zone.partition_columns(table) or None)
+    for table in deferred:
+        if purge_partitions(zone, table, row_rules[table]):
+            zone.drop(table + BACKUP_SUFFIX)
+        else:
+            zone.write(survivors[table], table + STAGING_SUFFIX, zone.partition_columns(table))
+            swapped.append(table)
+    for table in swapped:
         zone.drop(table + BACKUP_SUFFIX)
         zone.drop(table)
         zone.rename(table + STAGING_SUFFIX, table)

@@ -119,7 +119,7 @@ def retention_purge(spark: SparkSession, source_dir: str) -> DataFrame:
     loads.purge_tables(zone, {
         head_name: retention.purge_by_filter(head, list(head_rules.values())),
         item_name: retention.purge_by_filter(item, list(item_rules.values())),
-    })
+    }, row_rules={head_name: list(head_rules.values())})
     heads = zone.table(head_name).select(F.lit("doc_head").alias("table_name"), "client", "doc_no",
                                          F.lit(None).cast("string").alias("item_no"))
     items = zone.table(item_name).select(F.lit("doc_item").alias("table_name"), "client", "doc_no", "item_no")

@@ -29,7 +29,7 @@ def run_headers(spark: SparkSession, source_dir: str, run_id: str) -> DataFrame:
     def purge():
         landed = zone.table(name)
         rules = [spec.purge.time_predicate, *spec.purge.general_predicates]
-        loads.purge_tables(zone, {name: retention.purge_by_filter(landed, rules)})
+        loads.purge_tables(zone, {name: retention.purge_by_filter(landed, rules)}, row_rules={name: rules})
 
     run_steps(StepLog(zone), run_id, specs.SYSTEM, [
         (STEP_FULL_LOAD, lambda: loads.full_load(zone, src.doc_head, spec, specs.load_ts())),

@@ -45,6 +45,19 @@ _TRACK_PARTITIONS = "spark.sql.hive.manageFilesourcePartitions"
 WATERMARK_PREFIX = "ferry.high_water_mark."
 
 
+def _sql_literal(value) -> str:
+    import datetime as dt
+    if value is None:
+        return "NULL"
+    if isinstance(value, dt.datetime):
+        return f"TIMESTAMP '{value.isoformat(sep=' ')}'"
+    if isinstance(value, dt.date):
+        return f"DATE '{value.isoformat()}'"
+    if isinstance(value, (int, float)):
+        return repr(value)
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 class LandingZone:
     """The database that holds the landed tables of one system (or the views of
     one consumer).  Tables are managed Parquet tables in the session catalog."""
@@ -193,6 +206,23 @@ class LandingZone:
                 self.drop(table)
         self.rename(staging, table)
 
+    def empty_partition(self, table: str, values: dict) -> None:
+        """Remove every row of one partition (a static partition overwrite with
+        no rows); other partitions stay.  Running it again changes nothing."""
+        parts = self.partition_columns(table)
+        data_cols = [f for f in self.table(table).schema.fields if f.name not in parts]
+        from pyspark.sql import types as T
+        empty = self.spark.createDataFrame([], T.StructType(data_cols))
+        view = f"__empty_{table}"
+        empty.createOrReplaceTempView(view)
+        try:
+            spec = ", ".join(f"`{c}` = {_sql_literal(values[c])}" for c in parts)
+            cols = ", ".join(f"`{f.name}`" for f in data_cols)
+            self.spark.sql(f"INSERT OVERWRITE TABLE {self.qualified(table)} PARTITION ({spec}) "
+                           f"SELECT {cols} FROM `{view}`")
+        finally:
+            self.spark.catalog.dropTempView(view)
+
     def add_column_if_missing(self, table: str, column: str, sql_type: str = "STRING") -> bool:
         """Add a nullable column in place when the table lacks it; existing rows
         read NULL.  Returns whether a column was added (so reruns are no-ops)."""
