@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from ferry.llm.storage import free_name, table
 
 # Bounds of the training sample: documents of each label, and characters of one of them.
-TOXIC_SAMPLE = 4000
-CLEAN_SAMPLE = 8000
+TOXIC_SAMPLE = 2500
+CLEAN_SAMPLE = 5000
 LONGEST_SAMPLED = 200_000
 WEIGHTS = 1 << 18
 WINDOW = 32
@@ -35,16 +35,14 @@ BLOCK = 1 << 21
 SPANS = "array<struct<start:int,end:int>>"
 
 
-def word_features(word: str) -> list[int]:
-    """Hashed features of one word: itself, without outer punctuation, and its beginnings and ends."""
-    while word and not word[0].isalnum():
-        word = word[1:]
-    while word and not word[-1].isalnum():
-        word = word[:-1]
-    word = word.lower()
-    parts = ["", "=" + word] + ["^" + word[:k] for k in range(4, min(8, len(word)))]
-    parts += ["$" + word[-k:] for k in range(4, min(8, len(word)))]
-    return [zlib.crc32(p.encode("utf-8", "replace")) % WEIGHTS for p in parts]
+OUTER = ".,;:!?\"'()[]{}*&%$#|<>-_/\\"
+
+
+def word_features(word: str) -> tuple[int, int, int, int]:
+    """Hashed features of one word without outer punctuation: any word, itself, its beginning and its end."""
+    plain = word.strip(OUTER).lower().encode("utf-8", "replace")
+    hashed = zlib.crc32
+    return 0, hashed(plain) % WEIGHTS, hashed(plain[:5], 1) % WEIGHTS, hashed(plain[-5:], 2) % WEIGHTS
 
 
 @dataclass
@@ -64,12 +62,13 @@ class WordScores(dict):
 
     def __init__(self, weights: np.ndarray):
         super().__init__()
-        self.weights = weights
+        self.weights = weights.tolist()
 
     def __missing__(self, word: str) -> float:
         if len(self) >= REMEMBERED:
             self.clear()
-        self[word] = score = float(self.weights[word_features(word)].sum())
+        weights, (a, b, c, d) = self.weights, word_features(word)
+        self[word] = score = weights[a] + weights[b] + weights[c] + weights[d]
         return score
 
 
@@ -123,11 +122,11 @@ def _document_facts(scores: list[np.ndarray], follow: np.ndarray) -> tuple[np.nd
     return facts, found
 
 
-def toxic_words(words: list[set[str]], toxic: list[bool]) -> set[str]:
+def toxic_words(texts: list[str], toxic: list[bool]) -> set[str]:
     """Words that documents of the label hold far more often than the rest (a log-likelihood ratio test)."""
     bad, good = Counter(), Counter()
-    for has, is_toxic in zip(words, toxic, strict=True):
-        (bad if is_toxic else good).update(has)
+    for text, is_toxic in zip(texts, toxic, strict=True):
+        (bad if is_toxic else good).update({_plain(w) for w in text.split()})
     n_bad, n = sum(toxic), len(toxic)
     least = 2 * math.log(len(bad) + len(good) + 1) + 5
     part = lambda k, expected: k * math.log(k / expected) if k else 0.0
@@ -141,7 +140,7 @@ def toxic_words(words: list[set[str]], toxic: list[bool]) -> set[str]:
 
 
 def _plain(word: str) -> str:
-    return word.lower().strip(".,;:!?\"'()[]*&%$#|<>-_/\\")
+    return word.strip(OUTER).lower()
 
 
 def fit(texts: list[str], toxic: list[bool], importance: list[float], seed: int = 5) -> ToxicityModel:
@@ -150,13 +149,13 @@ def fit(texts: list[str], toxic: list[bool], importance: list[float], seed: int
     share = sum(i for i, t in zip(importance, toxic, strict=True) if t) / max(sum(importance), 1e-9)
     if not 0 < share < 1:  # nothing to tell apart
         flat = np.array([10.0 if share else -10.0, 0, 0, 0])
-        weights[word_features("")[0]] = -10
+        weights[0] = -10
         return ToxicityModel(weights, follow, flat)
-    words = [t.split() for t in texts]
-    listed = toxic_words([{_plain(w) for w in ws} for ws in words], toxic)
+    listed = toxic_words(texts, toxic)
 
     rng, windows, labels = np.random.default_rng(seed), [], []
-    for ws, is_toxic in zip(words, toxic, strict=True):
+    for text, is_toxic in zip(texts, toxic, strict=True):
+        ws = text.split()
         hits = [i for i, w in enumerate(ws) if _plain(w) in listed]
         # Windows around listed words of both kinds of documents, and one anywhere.
         starts = {max(0, i - WINDOW // 2) for i in hits[:20]} | {int(rng.integers(max(1, len(ws) - WINDOW + 1)))}
@@ -165,11 +164,9 @@ def fit(texts: list[str], toxic: list[bool], importance: list[float], seed: int
                 windows.append(part)
                 labels.append([is_toxic and _plain(w) in listed for w in part])
     features = {w: word_features(w) for part in windows for w in part}
-    widest = max(map(len, features.values()))
     rows = {w: i for i, w in enumerate(features)}
-    grid = np.array([f + [WEIGHTS] * (widest - len(f)) for f in features.values()])  # the last weight stays 0
-    weights = np.zeros(WEIGHTS + 1)
-    squares, follow_squares = np.full(WEIGHTS + 1, 1e-6), np.full((2, 2), 1e-6)
+    grid = np.array([*features.values()])
+    squares, follow_squares = np.full(WEIGHTS, 1e-6), np.full((2, 2), 1e-6)
     ids, marks = np.zeros((len(windows), WINDOW), np.int64), np.zeros((len(windows), WINDOW))
     lengths = np.array([len(p) for p in windows])
     for i, (part, marked) in enumerate(zip(windows, labels, strict=True)):
@@ -179,9 +176,8 @@ def fit(texts: list[str], toxic: list[bool], importance: list[float], seed: int
             own, gold, size = ids[batch], marks[batch], lengths[batch]
             inside = np.arange(WINDOW) < size[:, None]
             chance = marginals(weights[grid[own]].sum(axis=2), follow, size)
-            slope = np.bincount(grid[own].ravel(), np.repeat(((chance - gold) * inside).ravel(), widest), WEIGHTS + 1)
+            slope = np.bincount(grid[own].ravel(), np.repeat(((chance - gold) * inside).ravel(), grid.shape[1]), WEIGHTS)
             slope = slope / len(batch) + 1e-5 * weights
-            slope[WEIGHTS] = 0
             squares += slope ** 2
             weights -= 0.3 * slope / np.sqrt(squares)
             # Neighbouring labels, taken as independent given the text: exact where words decide.
@@ -191,10 +187,10 @@ def fit(texts: list[str], toxic: list[bool], importance: list[float], seed: int
             slope[0, 0] = 0
             follow_squares += slope ** 2
             follow -= 0.1 * slope / np.sqrt(follow_squares)
-    weights = weights[:WEIGHTS].astype(np.float32)
+    weights = weights.astype(np.float32)
 
     known = WordScores(weights)
-    facts, _ = _document_facts([np.array([known[w] for w in ws]) for ws in words], follow)
+    facts, _ = _document_facts([np.fromiter(map(known.__getitem__, t.split()), float) for t in texts], follow)
     gold, counts, document = np.array(toxic, float), np.array(importance), np.zeros(4)
     for _ in range(50):  # Newton's method
         chance = 1 / (1 + np.exp(-np.clip(facts @ document, -30, 30)))
@@ -216,12 +212,12 @@ def train(docs: DataFrame, labels: DataFrame, toxic_sample: int = TOXIC_SAMPLE,
     label teach nothing.
     """
     marks = labels.select(F.col("doc_id").alias("marked"), (F.col("toxic") == 1).alias("is_toxic")).dropna().distinct()
-    known = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("words")).dropna()
-             .where(F.length("words") <= LONGEST_SAMPLED).join(marks, F.col("id") == F.col("marked")))
     sizes = {r.is_toxic: r["count"] for r in marks.groupBy("is_toxic").count().collect()}
     part = {True: min(1.0, toxic_sample / max(sizes.get(True, 0), 1)), False: min(1.0, clean_sample / max(sizes.get(False, 0), 1))}
-    place = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) / 1e6
-    rows = known.where(place < F.when(F.col("is_toxic"), part[True]).otherwise(part[False])).select("id", "words", "is_toxic").collect()
+    place = F.pmod(F.xxhash64("marked"), F.lit(1_000_000)) / 1e6
+    sample = marks.where(place < F.when(F.col("is_toxic"), part[True]).otherwise(part[False]))
+    rows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("words")).where(F.length("words") <= LONGEST_SAMPLED)
+            .join(F.broadcast(sample), F.col("id") == F.col("marked")).select("id", "words", "is_toxic").collect())
     rows.sort(key=lambda r: (r.id, r.words))
     return fit([r.words for r in rows], [r.is_toxic for r in rows], [1 / part[r.is_toxic] for r in rows])
 
