@@ -25,6 +25,12 @@ class Grammar:
     rules: np.ndarray
     lengths: np.ndarray
 
+    def sizes(self, symbols: np.ndarray) -> np.ndarray:
+        """How many ids each symbol stands for."""
+        rule, size = symbols >= self.first, np.ones(len(symbols), np.int64)
+        size[rule] = self.lengths[symbols[rule].astype(np.int64) - self.first]
+        return size
+
     def expansions(self) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all rules one after another, and where each rule starts."""
         known: list[bytes] = []
@@ -86,8 +92,7 @@ def expand(symbols: np.ndarray, grammar: Grammar, flat: tuple[np.ndarray, np.nda
     pool, starts = flat or grammar.expansions()
     rule = symbols >= grammar.first
     which = symbols[rule].astype(np.int64) - grammar.first
-    size = np.ones(len(symbols), np.int64)
-    size[rule] = grammar.lengths[which]
+    size = grammar.sizes(symbols)
     ids = np.repeat(symbols.astype("<u4"), size)
     inside, within = np.repeat(rule, size), grammar.lengths[which]
     begin = np.cumsum(within) - within

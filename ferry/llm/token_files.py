@@ -22,6 +22,7 @@ import functools
 import os
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,7 +38,8 @@ from ferry.session import checkpoint_root
 
 END_ID = 0
 SHARD_TOKENS = 1 << 20
-REMEMBERED = 400_000
+# Pieces that a worker remembers at least; it holds up to twice as many.
+REMEMBERED = 600_000
 SHARDS = ("part int, shard int, doc_ids array<long>, symbol_ends array<long>, tokens long, first_rule long, "
           "rules binary, lengths binary, width int, symbols binary")
 
@@ -53,23 +55,29 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.size = self.tokenizer.get_vocab_size()
-        self.known: dict[str, bytes | None] = {}
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, pieces: set[str]) -> None:
+        """Remembers these pieces, from the older memory if they are there."""
+        known, older = self.known, self.older
+        known.update((p, older[p]) for p in pieces if p in older)
+        if new := [p for p in pieces if p not in older and p and not (p[0].isspace() or p[-1].isspace())]:
+            known.update(zip(new, self._ids([" " + p for p in new]), strict=True))
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
         first, *rest = text.split(" ")
-        known = self.known
-        if new := [p for p in set(rest).difference(known) if p and not (p[0].isspace() or p[-1].isspace())]:
-            if len(known) > REMEMBERED:
-                known.clear()
-                new = [p for p in set(rest) if p and not (p[0].isspace() or p[-1].isspace())]
-            known.update(zip(new, self._ids([" " + p for p in new]), strict=True))
+        if len(self.known) > REMEMBERED:
+            self.known, self.older = {}, self.known
+        if new := set(rest).difference(self.known):
+            self._learn(new)
         if first and not first[-1].isspace():
             try:
-                return self._ids([first])[0] + b"".join(map(known.__getitem__, rest))
+                return self._ids([first])[0] + b"".join(map(self.known.__getitem__, rest))
             except KeyError:  # a piece that can't stand alone
                 pass
         return self._ids([text])[0]
@@ -95,13 +103,16 @@ def pack(doc_ids: list, texts: list[bytes], first_rule: int) -> dict:
 
 
 def read_documents(shard: dict, places: list[int] | None = None) -> Iterator[np.ndarray]:
-    """The ids of the documents at these places of a shard (all by default), each decoded by itself."""
+    """The ids of the documents at these places of a shard, each decoded by itself, or of all of them."""
     rules = np.frombuffer(shard["rules"], "<u4").astype(np.int64).reshape(-1, 2)
     grammar = Grammar(shard["first_rule"], rules, np.frombuffer(shard["lengths"], "<u4").astype(np.int64))
     symbols, flat = np.frombuffer(shard["symbols"], f"<u{shard['width']}"), grammar.expansions()
     ends = shard["symbol_ends"]
-    for i in range(len(ends)) if places is None else places:
-        yield expand(symbols[ends[i - 1] if i else 0:ends[i]], grammar, flat)
+    if places is None:
+        yield from np.split(expand(symbols, grammar, flat), np.cumsum(grammar.sizes(symbols))[ends[:-1] - 1])
+    else:
+        for i in places:
+            yield expand(symbols[ends[i - 1] if i else 0:ends[i]], grammar, flat)
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, shard_tokens: int = SHARD_TOKENS, id_col: str = "doc_id",
