@@ -174,68 +174,6 @@ def delta_upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str], ts:
     return _upsert(target, winners, keys, ts, seq, delete_flags, flag_col, stamp, small)
 
 
-def touched_partitions(target: DataFrame, winners: DataFrame, keys: Sequence[str],
-                       partition_cols: Sequence[str], stable: bool = False) -> list[tuple]:
-    """Partition values a merge rewrites: those of the changed rows, and those
-    where the changed keys are stored now (a row may move partition).
-
-    ``winners`` is bounded, so its keys are broadcast and the target is read
-    key and partition columns only (the partition values come from folder
-    names).  With ``stable`` (a key's partition never changes) the target is
-    not read at all.  The result has one tuple per partition, bounded by the
-    table's partition count, and is collected to the driver.
-    """
-    cols = list(partition_cols)
-    touched = winners.select(*cols)
-    if not stable:
-        stored = (target.select(*keys, *cols).join(F.broadcast(winners.select(*keys)), list(keys), "left_semi")
-                  .select(*cols))
-        touched = touched.union(stored)
-    return [tuple(r) for r in touched.distinct().collect()]
-
-
-def partition_count(table: DataFrame) -> int:
-    """Partition folders of a stored partitioned table, from the file listing
-    Spark already holds for it (no job); 0 for data not stored in files."""
-    return len({f.rsplit("/", 1)[0] for f in table.inputFiles()})
-
-
-def partition_filter(partition_cols: Sequence[str], values: Sequence[tuple]) -> Column:
-    """A predicate selecting the given partition value tuples (partition pruning)."""
-    def one(value):
-        parts = [F.col(c).isNull() if v is None else (F.col(c) == F.lit(v)) for c, v in zip(partition_cols, value)]
-        return reduce(lambda a, b: a & b, parts)
-    return reduce(lambda a, b: a | b, [one(v) for v in values])
-
-
-def delta_upsert_partitions(target: DataFrame, changes: DataFrame, keys: Sequence[str],
-                            partition_cols: Sequence[str], ts: str = "change_ts", seq: str | None = "change_seq",
-                            delete_flags: Sequence[str] = (), flag_col: str = "dml_flag",
-                            stamp: dict[str, Column] | None = None,
-                            max_broadcast_rows: int = BROADCAST_MAX_ROWS,
-                            max_touched_fraction: float = 0.5, stable: bool = False) -> DataFrame | None:
-    """The merged rows of only the partitions a bounded change batch touches.
-
-    ``target`` is partitioned by ``partition_cols`` and ``changes`` carries
-    them too.  Returns ``None`` when the batch is not proven to be bounded or
-    touches more than ``max_touched_fraction`` of the partitions (staging and
-    copying most of the table costs more than one rewrite of it); the caller
-    then merges the whole table.  The returned rows replace exactly the
-    partitions they belong to (``LandingZone.replace_partitions``).
-    """
-    if not row_count_at_most(changes, max_broadcast_rows):
-        return None
-    winners = latest_per_key(changes, keys, [ts] + ([seq] if seq else []))
-    values = touched_partitions(target, winners, keys, partition_cols, stable)
-    if not values:
-        return target.limit(0)
-    total = partition_count(target)
-    if total and len(values) > max_touched_fraction * total:
-        return None
-    scoped = target.filter(partition_filter(partition_cols, values))
-    return _upsert(scoped, winners, keys, ts, seq, delete_flags, flag_col, stamp, True)
-
-
 def delta_outcomes(target: DataFrame, changes: DataFrame, keys: Sequence[str], ts: str = "change_ts",
                    seq: str = "change_seq") -> DataFrame:
     """Per key of the target or of the changes: ``insert``, ``update``, ``stale``

@@ -12,7 +12,6 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ferry.operators.lookups import lookup_join
 from ferry.spec import ColumnSpec
 
 
@@ -54,24 +53,16 @@ def extract_filter(df: DataFrame, time_filter: str | Column | None = None,
 
 
 def extract_by_parent(child: DataFrame, parent: DataFrame, condition: str | Column,
-                      parent_filter: str | Column | None = None, keys: Sequence[str] | None = None) -> DataFrame:
+                      parent_filter: str | Column | None = None) -> DataFrame:
     """Child rows with at least one parent meeting ``condition`` and ``parent_filter``.
 
     Child columns are qualified ``c.``, parent ones ``p.``.  A semi join: each
     child row appears once however many parents match, and no parent column
-    is emitted.  When the condition is equality on shared ``keys``, the
-    filtered parent is reduced to distinct keys and joined by
-    ``lookup_join`` (broadcast under a proven bound, else salted so the many
-    children of one parent do not land in one task); otherwise the free-form
-    condition is used as given.
+    is emitted.  Spark joins by the equalities of the condition.
     """
     p = parent.alias("p")
     if parent_filter is not None:
         p = p.filter(_as_column(parent_filter))
-    if keys:
-        ks = list(keys)
-        matches = p.select(*[F.col(f"p.`{k}`").alias(k) for k in ks]).dropDuplicates(ks)
-        return lookup_join(child, matches, ks, "left_semi")
     return child.alias("c").join(p, _as_column(condition), "left_semi").select(
         *[F.col(f"c.`{n}`").alias(n) for n in child.columns])
 

@@ -81,7 +81,11 @@ def lookup_join(fact: DataFrame, lookup: DataFrame, on: list[str], how: str = "l
                 max_rows: int = BROADCAST_MAX_ROWS, salts: int = JOIN_SALTS) -> DataFrame:
     """Join a large table with a keyed lookup: broadcast when the lookup is
     proven small, otherwise a salted shuffle join (see ``salted_left_join``).
-    The lookup must hold one row per key."""
+    The lookup must hold one row per key.  Existence joins (``left_semi``,
+    ``left_anti``) take any lookup and are left to Spark, which broadcasts a small
+    side and splits hot keys."""
+    if how in ("left_semi", "left_anti"):
+        return fact.join(lookup, on, how)
     if row_count_at_most(lookup, max_rows):
         return fact.join(F.broadcast(lookup), on, how)
     return salted_left_join(fact, lookup, on, salts, how)

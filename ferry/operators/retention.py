@@ -33,7 +33,7 @@ def _parent_matches(parent: DataFrame, on: Sequence[str] | Column, predicate: st
         p = p.filter(_as_column(predicate))
     if isinstance(on, Column):
         return p
-    return p.select(*on).dropDuplicates(list(on))
+    return p.select(*on)
 
 
 def purge_by_parent(child: DataFrame, parent: DataFrame, on: Sequence[str] | Column,
@@ -85,7 +85,7 @@ def purge_by_filter(df: DataFrame, predicates: Sequence[Rule]) -> DataFrame:
     for p in predicates:
         if isinstance(p, Missing):
             keys = list(p.on)
-            df = lookup_join(df, p.other.select(*keys).dropDuplicates(keys), keys, "left_semi")
+            df = lookup_join(df, p.other.select(*keys), keys, "left_semi")
         elif isinstance(p, Present):
             df = purge_by_parent(df, p.other, list(p.on), p.predicate)
         else:
@@ -120,7 +120,7 @@ def purge_count(df: DataFrame, rules: dict[str, Rule]) -> DataFrame:
             matched = lookup_join(df, _parent_matches(r.other, list(r.on), r.predicate), list(r.on), "left_semi")
         elif isinstance(r, Missing):
             keys = list(r.on)
-            matched = lookup_join(df, r.other.select(*keys).dropDuplicates(keys), keys, "left_anti")
+            matched = lookup_join(df, r.other.select(*keys), keys, "left_anti")
         else:
             continue
         parts.append(matched.agg(F.count(F.lit(1)).cast("bigint").alias("deleted_rows"))

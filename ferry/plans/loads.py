@@ -7,8 +7,7 @@ table is the lineage cut between steps.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,26 +16,17 @@ from ferry.operators import cdc, extract
 from ferry.sinks import BACKUP_SUFFIX, STAGING_SUFFIX, LandingZone
 from ferry.spec import TableSpec
 
-
-def with_partitions(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Append the partition columns of the landed table, derived from the row."""
-    for name, expr in spec.partition_by:
-        df = df.withColumn(name, F.expr(expr))
-    return df
-
-
-def without_partitions(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """A landed table as its readers see it: the partition columns are layout."""
-    return df.drop(*spec.partition_names)
+# Names the tables of a purge whose survivors are all staged.
+PURGE_READY = "purge_ready"
 
 
 def land(zone: LandingZone, df: DataFrame, spec: TableSpec, table: str | None = None,
          keep_backup: bool = True) -> str:
-    """Swap ``df`` in as the landed table of ``spec``, partitioned as the spec
-    says, and record its newest change time (one aggregation over the change
+    """Swap ``df`` in as the landed table of ``spec`` and record its newest change time (one aggregation over the change
     time column of the written table), so delta runs need not compute it."""
     name = table or spec.landed_name
-    zone.swap_in(with_partitions(df, spec), name, keep_backup, spec.partition_names or None)
+    finish_purge(zone)
+    zone.swap_in(df, name, keep_backup)
     if spec.change_ts in df.columns:
         zone.record_high_water_mark(name, spec.change_ts,
                                     cdc.read_bound_micros(zone.table(name), spec.change_ts, dt.timedelta(0)))
@@ -51,8 +41,7 @@ def full_load_frame(source: DataFrame, spec: TableSpec, load_ts: Column, parent:
     if spec.parent is not None:
         if parent is None:
             raise ValueError(f"{spec.name} needs its parent table {spec.parent.parent}")
-        df = extract.extract_by_parent(df, parent, spec.parent.condition, spec.parent.parent_filter,
-                                       spec.parent.keys or None)
+        df = extract.extract_by_parent(df, parent, spec.parent.condition, spec.parent.parent_filter)
     df = extract.extract_columns(df, spec.columns)
     df = extract.extract_limit(df, limit, spec.keys)
     return extract.stamp_load_ts(df, load_ts)
@@ -84,15 +73,16 @@ def delta_load(zone: LandingZone, changes: DataFrame, spec: TableSpec,
 
     The window starts ``lookback`` before the newest stored change, taken from
     the table's recorded high-water mark (or, when none is recorded, from one
-    aggregation over the table).  On a partitioned landed table a bounded
-    window rewrites only the partitions it touches; otherwise the whole table
-    goes through a swap.  The mark then advances to the newest change of the
+    aggregation over the table).  The result replaces the table through a
+    staged swap, which keeps the previous table as backup.  The mark then advances to the newest change of the
     window (with delete flags it may stay above a removed row: an upper bound
     of what was read).  Delta loads apply no load filter and no parent rule,
     so out-of-scope rows may come back; the purge removes them.
     """
     name = spec.landed_name
     ts = spec.change_ts
+    finish_purge(zone)
+    zone.recover(name)
     target = zone.table(name)
     known, newest = zone.high_water_mark(name, ts)
     if not known:
@@ -104,87 +94,42 @@ def delta_load(zone: LandingZone, changes: DataFrame, spec: TableSpec,
     # The table's newest change after the merge: an applied change is at least
     # as new as the row it replaces, and a stale one is older than the mark.
     window_newest = window.agg(F.unix_micros(F.max(ts)).alias("m")).first()["m"]
-    parts = zone.partition_columns(name)
-    merged = None
-    if parts:
-        window = with_partitions(window, spec)
-        merged = cdc.delta_upsert_partitions(target, window, spec.keys, parts, ts, "change_seq",
-                                             delete_flags=delete_flags, stamp=stamp, stable=spec.partition_stable)
-        if merged is not None:
-            zone.replace_partitions(merged, name)
-    if merged is None:
-        merged = cdc.delta_upsert(target, window, spec.keys, ts, "change_seq", delete_flags=delete_flags,
-                                  stamp=stamp)
-        zone.swap_in(merged, name, partition_by=parts or None)
+    merged = cdc.delta_upsert(target, window, spec.keys, ts, "change_seq", delete_flags=delete_flags, stamp=stamp)
+    zone.swap_in(merged, name)
     marks = [m for m in (newest, window_newest) if m is not None]
     zone.record_high_water_mark(name, ts, max(marks) if marks else None)
     return name
 
 
-def purge_partitions(zone: LandingZone, table: str, rules: Sequence[str | Column],
-                     max_rewritten_fraction: float = 0.5) -> bool:
-    """Purge a partitioned landed table by row-level rules, partition by
-    partition: partitions whose every row goes are emptied, partitions with
-    some deletions are replaced by their survivors, the rest is not touched.
+def finish_purge(zone: LandingZone) -> None:
+    """Complete a purge that stopped after all its tables were staged."""
+    if not zone.exists(PURGE_READY):
+        return
+    for row in zone.table(PURGE_READY).collect():
+        table = row["table_name"]
+        if zone.exists(table + STAGING_SUFFIX):
+            zone.drop(table + BACKUP_SUFFIX)
+            zone.drop(table)
+            zone.rename(table + STAGING_SUFFIX, table)
+    zone.drop(PURGE_READY)
+
 
-    One aggregation finds rows and deletions per partition (bounded by the
-    partition count, collected).  Returns False without changing anything when
-    the surviving rows of the partly purged partitions are more than
-    ``max_rewritten_fraction`` of all surviving rows (rewriting the table is
-    then as cheap); the caller rewrites the table.  Rerunning after a stop
-    finishes it.
-    """
-    from ferry.functions import is_true
-    from ferry.operators import retention
-
-    parts = zone.partition_columns(table)
-    live = zone.table(table)
-    gone = reduce(lambda a, b: a | b, [is_true(F.expr(r) if isinstance(r, str) else r) for r in rules])
-    stats = live.groupBy(*parts).agg(F.count(F.lit(1)).alias("__total"), F.count_if(gone).alias("__gone")).collect()
-    hit = [r for r in stats if r["__gone"] > 0]
-    partial = [tuple(r[c] for c in parts) for r in hit if r["__gone"] < r["__total"]]
-    emptied = [tuple(r[c] for c in parts) for r in hit if r["__gone"] == r["__total"]]
-    kept_all = sum(r["__total"] - r["__gone"] for r in stats)
-    kept_partial = sum(r["__total"] - r["__gone"] for r in hit)
-    if not hit or kept_partial > max_rewritten_fraction * kept_all:
-        return not hit
-    zone.forget_high_water_mark(table)
-    if partial:
-        scoped = live.filter(cdc.partition_filter(parts, partial))
-        zone.replace_partitions(retention.purge_by_filter(scoped, list(rules)), table)
-    for value in emptied:
-        zone.empty_partition(table, dict(zip(parts, value)))
-    return True
-
-
-def purge_tables(zone: LandingZone, survivors: dict[str, DataFrame],
-                 row_rules: dict[str, Sequence[str | Column]] | None = None) -> list[str]:
-    """Write the survivors of every table, then replace the tables and drop
-    their backups, which would still hold purged rows.
-
-    Tables are staged before any of them changes, so each parent rule sees
-    its parent as it was before the run.  A partitioned table listed in
-    ``row_rules`` is purged partition by partition (``purge_partitions``)
-    after the others are staged, unless that would rewrite most of it.
+def purge_tables(zone: LandingZone, tables: Sequence[str], survivors: Callable[[], dict[str, DataFrame]]) -> list[str]:
+    """Replace ``tables`` by what ``survivors()`` keeps of each, and drop their
+    backups, which would still hold purged rows.
+
+    All tables are staged, the complete set is marked, and only then is any of
+    them replaced: each parent rule sees its parent as it was before the run,
+    also when the run is stopped and started again.
     """
-    row_rules = row_rules or {}
-    for table in survivors:
+    finish_purge(zone)
+    for table in tables:
         zone.recover(table)
-    deferred = [t for t in survivors if t in row_rules and zone.partition_columns(t)]
-    swapped = [t for t in survivors if t not in deferred]
-    for table in swapped:
-        zone.write(survivors[table], table + STAGING_SUFFIX, zone.partition_columns(table) or None)
-    for table in deferred:
-        if purge_partitions(zone, table, row_rules[table]):
-            zone.drop(table + BACKUP_SUFFIX)
-        else:
-            zone.write(survivors[table], table + STAGING_SUFFIX, zone.partition_columns(table))
-            swapped.append(table)
-    for table in swapped:
-        zone.drop(table + BACKUP_SUFFIX)
-        zone.drop(table)
-        zone.rename(table + STAGING_SUFFIX, table)
-    return list(survivors)
+    for table, kept in survivors().items():
+        zone.write(kept, table + STAGING_SUFFIX)
+    zone.swap_in(zone.spark.createDataFrame([(t,) for t in tables], "table_name string"), PURGE_READY, keep_backup=False)
+    finish_purge(zone)
+    return list(tables)
 
 
 def purge_audit(zone: LandingZone, counts: DataFrame, audit_table: str, run_id: str,

@@ -13,6 +13,8 @@ from ferry.plans.orders.timezone import DIM_TABLE
 from ferry.sinks import LandingZone
 
 REQUESTED_TABLES = ("doc_head", "doc_item", "sys_users", "user_org")
+# The published snapshot has a database of its own: publishing must not undo the deltas and purges of the landed tables.
+SNAPSHOT_DATABASE = "pr1_snapshot"
 CATALOG_SCHEMA = ("system string, table_name string, column_name string, column_id int, not_required string, "
                   "is_key string, policy int")
 
@@ -35,7 +37,7 @@ def land_and_govern(spark: SparkSession, source_dir: str, zone: LandingZone) ->
     zone.swap_in(specs.with_load_columns(src.doc_item), "doc_item_pr1")
     zone.swap_in(src.sys_users.withColumn("load_ts", specs.load_ts()), "sys_users_pr1")
     zone.swap_in(src.user_org.withColumn("load_ts", specs.load_ts()), "user_org_pr1")
-    heads = loads.without_partitions(zone.table(specs.HEAD.landed_name), specs.HEAD)
+    heads = zone.table(specs.HEAD.landed_name)
     items = zone.table("doc_item_pr1")
     for frame, landed, table in ((governance.redacted_view_head_frame, heads, "doc_head_pr1_perf"),
                                  (governance.anonymized_view_head_frame, heads, "doc_head_pr1_anon"),
@@ -49,7 +51,7 @@ def land_and_govern(spark: SparkSession, source_dir: str, zone: LandingZone) ->
 def publish_use_case(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land, govern and publish the tables requested by ``sales_analytics``;
     views the namespace no longer grants are dropped.  Returns the manifest."""
-    zone = specs.landing(spark)
+    zone = LandingZone.for_session(spark, SNAPSHOT_DATABASE)
     land_and_govern(spark, source_dir, zone)
     consumer = LandingZone.for_session(spark, specs.CONSUMER)
     requests = spark.createDataFrame([(specs.CONSUMER, specs.SYSTEM, t) for t in REQUESTED_TABLES],

@@ -113,13 +113,14 @@ def retention_purge(spark: SparkSession, source_dir: str) -> DataFrame:
     head_name, item_name = specs.HEAD.landed_name, specs.ITEM.landed_name
     loads.land(zone, specs.with_load_columns(src.doc_head), specs.HEAD)
     zone.swap_in(specs.with_load_columns(src.doc_item), item_name)
-    head = zone.table(head_name)
-    item = zone.table(item_name)
-    head_rules, item_rules = _rules(head)
-    loads.purge_tables(zone, {
-        head_name: retention.purge_by_filter(head, list(head_rules.values())),
-        item_name: retention.purge_by_filter(item, list(item_rules.values())),
-    }, row_rules={head_name: list(head_rules.values())})
+
+    def survivors() -> dict[str, DataFrame]:
+        head, item = zone.table(head_name), zone.table(item_name)
+        head_rules, item_rules = _rules(head)
+        return {head_name: retention.purge_by_filter(head, list(head_rules.values())),
+                item_name: retention.purge_by_filter(item, list(item_rules.values()))}
+
+    loads.purge_tables(zone, [head_name, item_name], survivors)
     heads = zone.table(head_name).select(F.lit("doc_head").alias("table_name"), "client", "doc_no",
                                          F.lit(None).cast("string").alias("item_no"))
     items = zone.table(item_name).select(F.lit("doc_item").alias("table_name"), "client", "doc_no", "item_no")

@@ -27,9 +27,8 @@ def run_headers(spark: SparkSession, source_dir: str, run_id: str) -> DataFrame:
     name = spec.landed_name
 
     def purge():
-        landed = zone.table(name)
         rules = [spec.purge.time_predicate, *spec.purge.general_predicates]
-        loads.purge_tables(zone, {name: retention.purge_by_filter(landed, rules)}, row_rules={name: rules})
+        loads.purge_tables(zone, [name], lambda: {name: retention.purge_by_filter(zone.table(name), rules)})
 
     run_steps(StepLog(zone), run_id, specs.SYSTEM, [
         (STEP_FULL_LOAD, lambda: loads.full_load(zone, src.doc_head, spec, specs.load_ts())),
@@ -37,7 +36,7 @@ def run_headers(spark: SparkSession, source_dir: str, run_id: str) -> DataFrame:
         (STEP_DELTA_LOAD, lambda: loads.delta_load(zone, src.doc_head_hist, spec, load_ts=specs.load_ts())),
         (STEP_PURGE, purge),
     ])
-    return loads.without_partitions(zone.table(name), spec)
+    return zone.table(name)
 
 
 def replication_run_head(spark: SparkSession, source_dir: str) -> DataFrame:

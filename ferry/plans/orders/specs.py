@@ -59,9 +59,6 @@ HEAD = TableSpec(
     other_filter=HEAD_LOAD_OTHER_FILTER,
     purge=PurgeRules(time_predicate=f"created_on < DATE '{PURGE_BEFORE.isoformat()}'",
                      general_predicates=("doc_type = 'ZQT'",)),
-    # Landed headers are partitioned by creation month: changes concentrate on
-    # recent documents, so a delta run rewrites a few partitions, not the table.
-    partition_by=(("created_month", "trunc(created_on, 'MM')"),),
 )
 
 # The views of landed headers show every column of the snapshot, header text
@@ -101,7 +98,7 @@ def landing(spark: SparkSession) -> LandingZone:
 
 def identity_lookups(src: SourceFolder, with_org: bool = True) -> IdentityLookups:
     return IdentityLookups(
-        users=src.sys_users, bots=src.bot_list, client_tz=src.client_tz,
+        source=SOURCE, users=src.sys_users, bots=src.bot_list, client_tz=src.client_tz,
         user_org=src.user_org if with_org else None, person_dept=src.person_dept if with_org else None)
 
 

@@ -101,9 +101,8 @@ class SourceFolder:
         return self._tables[name]
 
     def stream(self, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-        """The table as a file stream: every new file in the folder named like it."""
-        return read_change_stream(self.spark, self.folder, f"{name}.parquet", DECLARED[name],
-                                  max_files_per_trigger)
+        """The table as a file stream: its one file, or every file of its folder, new ones included."""
+        return read_change_stream(self.spark, f"{self.folder}/{name}[.]parquet", DECLARED[name], max_files_per_trigger)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in DECLARED:
@@ -111,14 +110,14 @@ class SourceFolder:
         raise AttributeError(name)
 
 
-def read_change_stream(spark: SparkSession, folder: str, file_glob: str, schema: T.StructType,
+def read_change_stream(spark: SparkSession, path: str, schema: T.StructType,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the parquet files of ``folder`` whose names match ``file_glob``.
+    """Stream the parquet files that the glob pattern ``path`` names, or that lie in folders it names.
 
     The declared schema is required (a stream never infers one).  Each micro
     batch takes at most ``max_files_per_trigger`` new files.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(path)

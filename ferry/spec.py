@@ -77,11 +77,6 @@ class TableSpec:
     purge: PurgeRules | None = None
     delta_enabled: bool = True
     identity: bool = False
-    # Partition columns of the landed table and the SQL expressions deriving them.
-    partition_by: tuple[tuple[str, str], ...] = ()
-    # True only when the source guarantees a key's partition values never change;
-    # a delta run then skips looking up where changed keys are stored now.
-    partition_stable: bool = False
     extra: dict = field(default_factory=dict)
 
     @property
@@ -92,10 +87,6 @@ class TableSpec:
     def keys(self) -> list[str]:
         return [c.name for c in self.ordered if c.is_key]
 
-    @property
-    def partition_names(self) -> list[str]:
-        return [n for n, _ in self.partition_by]
-
     @property
     def landed_name(self) -> str:
         return f"{self.name}_{self.system}".lower()

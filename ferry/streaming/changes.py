@@ -27,12 +27,6 @@ from ferry.operators import cdc
 from ferry.sinks import LandingZone
 
 
-def _partitioned(df: DataFrame, partition_by: Sequence[tuple[str, str]]) -> DataFrame:
-    for name, expr in partition_by:
-        df = df.withColumn(name, F.expr(expr))
-    return df
-
-
 def _run(writer, available_now: bool) -> StreamingQuery:
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -44,18 +38,13 @@ def _run(writer, available_now: bool) -> StreamingQuery:
 
 def upsert_stream(changes: DataFrame, zone: LandingZone, table: str, keys: Sequence[str],
                   initial: Callable[[], DataFrame] | None = None, ts: str = "change_ts", seq: str = "change_seq",
-                  checkpoint: str | None = None, available_now: bool = True,
-                  partition_by: Sequence[tuple[str, str]] = (), partition_stable: bool = False) -> StreamingQuery:
+                  checkpoint: str | None = None, available_now: bool = True) -> StreamingQuery:
     """Upsert each micro-batch of ``changes`` into ``table``.
 
     When the table does not exist yet it is created from ``initial()`` (with a
     NULL ``seq`` column added if missing) before the stream starts; the
     checkpoint is tied to the table, so an existing table resumes its stream.
-    With ``partition_by`` (name, SQL expression) pairs the table is partitioned
-    and a bounded micro-batch rewrites only the partitions it touches; any
-    other batch goes through a staged swap of the whole table.
-    ``partition_stable`` (a key's partition values never change) spares each
-    micro-batch the lookup of where its keys are stored now.
+    Every batch goes through a staged swap of the table.
     """
     checkpoint = checkpoint or zone.checkpoint_location(table)
     if not zone.exists(table):
@@ -66,18 +55,11 @@ def upsert_stream(changes: DataFrame, zone: LandingZone, table: str, keys: Seque
         start = initial()
         if seq not in start.columns:
             start = start.withColumn(seq, F.lit(None).cast("bigint"))
-        zone.swap_in(_partitioned(start, partition_by), table, partition_by=[n for n, _ in partition_by] or None)
+        zone.swap_in(start, table)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        target = zone.table(table)
-        parts = zone.partition_columns(table)
-        if parts:
-            batch = _partitioned(batch, partition_by)
-            merged = cdc.delta_upsert_partitions(target, batch, keys, parts, ts, seq, stable=partition_stable)
-            if merged is not None:
-                zone.replace_partitions(merged, table)
-                return
-        zone.swap_in(cdc.delta_upsert(target, batch, keys, ts, seq), table, partition_by=parts or None)
+        zone.recover(table)
+        zone.swap_in(cdc.delta_upsert(zone.table(table), batch, keys, ts, seq), table)
 
     writer = changes.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)

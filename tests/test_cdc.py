@@ -115,44 +115,6 @@ def test_small_batch_never_shuffles_the_target(spark, capsys):
 PSCHEMA = SCHEMA + ", part string"
 
 
-def test_partition_scoped_upsert_equals_whole_upsert(spark):
-    target = spark.createDataFrame([("a", "s", T, None, None, "p1"), ("b", "s", T, None, None, "p1"),
-                                    ("c", "s", T, None, None, "p2"), ("d", "s", T, None, None, "p3")], PSCHEMA)
-    changes = spark.createDataFrame([
-        ("a", "x", T + dt.timedelta(minutes=1), 1, "U", "p1"),
-        ("c", "moved", T + dt.timedelta(minutes=1), 2, "U", "p4"),   # the row moves to another partition
-        ("e", "new", T, 3, "I", "p4")], PSCHEMA)
-    scoped = cdc.delta_upsert_partitions(target, changes, ["k"], ["part"])
-    touched = {r["part"] for r in scoped.collect()} | {"p2", "p4"}
-    untouched = target.filter(~F.col("part").isin(sorted(touched)))
-    whole = cdc.delta_upsert(target, changes, ["k"])
-    assert _rows(scoped.unionByName(untouched)) == _rows(whole)
-    assert {r["k"]: r["part"] for r in scoped.collect()} == {"a": "p1", "b": "p1", "c": "p4", "e": "p4"}
-    assert cdc.delta_upsert_partitions(target, changes, ["k"], ["part"], max_broadcast_rows=1) is None
-
-
-def test_batch_touching_most_partitions_merges_the_whole_table(spark):
-    from ferry.sinks import LandingZone
-    zone = LandingZone.for_session(spark, "cdc_tests")
-    rows = [(k, "s", T, None, None, f"p{i % 4}") for i, k in enumerate("abcdefgh")]
-    zone.swap_in(spark.createDataFrame(rows, PSCHEMA), "parts", partition_by=["part"])
-    target = zone.table("parts")
-    one = spark.createDataFrame([("a", "x", T, 1, "U", "p0")], PSCHEMA)
-    many = spark.createDataFrame([(k, "x", T, i, "U", f"p{i % 4}") for i, k in enumerate("abc")], PSCHEMA)
-    assert cdc.partition_count(target) == 4
-    assert cdc.delta_upsert_partitions(target, one, ["k"], ["part"]) is not None
-    assert cdc.delta_upsert_partitions(target, many, ["k"], ["part"]) is None
-
-
-def test_stable_partitions_need_no_lookup_of_stored_rows(spark):
-    target = spark.createDataFrame([("a", "s", T, None, None, "p1"), ("b", "s", T, None, None, "p2")], PSCHEMA)
-    changes = spark.createDataFrame([("a", "x", T + dt.timedelta(minutes=1), 1, "U", "p1")], PSCHEMA)
-    winners = cdc.latest_per_key(changes, ["k"])
-    assert cdc.touched_partitions(target, winners, ["k"], ["part"], stable=True) == [("p1",)]
-    merged = cdc.delta_upsert_partitions(target, changes, ["k"], ["part"], stable=True)
-    assert sorted((r["k"], r["v"]) for r in merged.collect()) == [("a", "x")]
-
-
 @STRATEGIES
 def test_outcome_counts(spark, bound):
     target = spark.createDataFrame([("a", "s", T, None, None), ("b", "s", T, None, None),

@@ -22,18 +22,16 @@ def test_filters_need_both_true_and_null_drops(spark):
     assert sorted(r["id"] for r in extract.extract_filter(df, other_filter="cur = 'EUR'").collect()) == [1, 4, 5]
 
 
-def test_parent_semi_join_both_ways(spark):
+def test_parent_semi_join(spark):
     child = spark.createDataFrame([("1", "A", "10"), ("1", "A", "20"), ("1", "B", "10"), ("1", "Z", "10")],
                                   "client string, doc string, item string")
     parent = spark.createDataFrame([("1", "A", "OR"), ("1", "A", "OR"), ("1", "B", "QT"), ("1", "C", "OR")],
                                    "client string, doc string, kind string")
     cond = "c.client = p.client AND c.doc = p.doc"
-    by_keys = extract.extract_by_parent(child, parent, cond, "p.kind = 'OR'", keys=["client", "doc"])
     free = extract.extract_by_parent(child, parent, cond, "p.kind = 'OR'")
     want = [("1", "A", "10"), ("1", "A", "20")]
-    assert sorted(tuple(r) for r in by_keys.collect()) == want
     assert sorted(tuple(r) for r in free.collect()) == want
-    assert by_keys.columns == child.columns == free.columns
+    assert free.columns == child.columns
 
 
 def test_row_cap(spark):

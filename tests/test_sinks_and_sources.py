@@ -134,17 +134,3 @@ def test_delta_run_keeps_mark_and_is_repeatable(spark, sf001):
     assert zone.high_water_mark(name, "change_ts") == mark
 
 
-def test_partition_purge_touches_only_hit_partitions(spark, zone):
-    from ferry.plans import loads
-
-    t = "t_purge_parts"
-    df = spark.range(100).select("id", (F.col("id") % 10).alias("p"))
-    zone.swap_in(df, t, partition_by=["p"])
-    zone.swap_in(df, t, partition_by=["p"])
-    files_before = {f for f in zone.table(t).inputFiles() if "/p=7/" in f}
-    rules = ["p < 2", "id = 95"]          # empties p=0 and p=1, one row out of p=5
-    assert loads.purge_partitions(zone, t, rules)
-    got = sorted(r["id"] for r in zone.table(t).collect())
-    assert got == [i for i in range(100) if i % 10 >= 2 and i != 95]
-    assert {f for f in zone.table(t).inputFiles() if "/p=7/" in f} == files_before
-    assert not loads.purge_partitions(zone, t, ["id > 10"])   # would rewrite most rows

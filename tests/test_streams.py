@@ -25,7 +25,7 @@ def _split_source(spark, folder, parts):
 
 
 def _stream(spark, out):
-    return read_change_stream(spark, out, "*.parquet", DOC_HEAD_HIST, max_files_per_trigger=1)
+    return read_change_stream(spark, out, DOC_HEAD_HIST, max_files_per_trigger=1)
 
 
 def test_upsert_stream_equals_batch_after_restart(spark, odd):
