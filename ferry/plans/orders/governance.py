@@ -364,3 +364,39 @@ SELECT i.client, i.doc_no, i.item_no, i.material, i.item_text, i.quantity, i.uni
        {LOAD_TS_SQL} AS load_ts, CAST(NULL AS VARCHAR) AS dml_flag
 FROM doc_item i LEFT JOIN bots b ON b.bot_id = i.created_by
 """
+
+
+SMALLEST_SAFE_GROUP = 5
+
+
+def small_group_disclosure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Attribute combinations of the anonymised headers that fewer than five hidden creators share.
+
+    Such a row could single out a person although the name is masked.
+    """
+    src = specs.source(spark, source_dir)
+    lk = specs.identity_lookups(src)
+    # One row per creator before any lookup, so a creator of very many headers costs no more than another.
+    creators = (src.doc_head.where(F.trim("created_by") != "").groupBy("client", "created_by")
+                .agg(F.count(F.lit(1)).alias("docs")))
+    known = lk.attach_org(lk.attach_client_zone(lk.attach_user(lk.attach_bot(creators, "created_by"), "created_by", "client"),
+                                                "client"), "created_by", "client")
+    hidden = known.where(masking.masked_user_expr("created_by").isNull())
+    return (hidden.groupBy("client", F.col("__utype_created_by").alias("user_type"),
+                           masking.user_timezone_expr("created_by").alias("timezone"),
+                           F.col("__cc_created_by").alias("cost_center"), F.col("__dept_created_by").alias("department"))
+            .agg(F.count(F.lit(1)).alias("persons"), F.sum("docs").alias("docs")).where(F.col("persons") < SMALLEST_SAFE_GROUP))
+
+
+SMALL_GROUP_DISCLOSURE_SQL = f"""
+WITH {LOOKUPS_SQL}
+SELECT h.client, u.user_type, coalesce(u.tzone, z.tzone) AS timezone, o.cost_center, d.department,
+       count(DISTINCT h.created_by) AS persons, count(*) AS docs
+FROM doc_head h LEFT JOIN users u ON u.client = h.client AND u.user_name = h.created_by
+LEFT JOIN ctz z ON z.client = h.client
+LEFT JOIN org o ON o.client = h.client AND o.user_name = h.created_by
+LEFT JOIN dept d ON d.client = o.client AND d.address_id = o.address_id AND d.person_id = o.person_id
+WHERE trim(h.created_by, ' ') <> '' AND h.created_by NOT IN (SELECT bot_id FROM bots)
+  AND (u.user_type IS NULL OR u.user_type IN ('A', ' '))
+GROUP BY ALL HAVING count(DISTINCT h.created_by) < {SMALLEST_SAFE_GROUP}
+"""
