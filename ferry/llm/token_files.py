@@ -23,7 +23,7 @@ import os
 import uuid
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -40,6 +40,11 @@ END_ID = 0
 SHARD_TOKENS = 1 << 20
 # Pieces that a worker remembers at least; it holds up to twice as many.
 REMEMBERED = 600_000
+# New pieces that are encoded as one text, and characters of texts whose pieces are learnt at once.
+TOGETHER = 1000
+BLOCK = 1 << 21
+# How a byte-level vocabulary writes a space.
+SPACE = "\u0120"
 SHARDS = ("part int, shard int, doc_ids array<long>, symbol_ends array<long>, tokens long, first_rule long, "
           "rules binary, lengths binary, width int, symbols binary")
 
@@ -55,32 +60,55 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.size = self.tokenizer.get_vocab_size()
+        self.starts_word = np.zeros(self.size, bool)
+        self.starts_word[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith(SPACE)]] = True
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _piece_ids(self, pieces: list[str]) -> list[bytes]:
+        """The ids of each piece after a space, from encoding all of them as one text."""
+        ids = self._ids([" " + " ".join(pieces)])[0]
+        starts = (4 * np.flatnonzero(self.starts_word[np.frombuffer(ids, "<u4")])).tolist()
+        if len(starts) != len(pieces):
+            return self._ids([" " + p for p in pieces])
+        return [ids[a:b] for a, b in zip(starts, [*starts[1:], len(ids)], strict=True)]
+
     def _learn(self, pieces: set[str]) -> None:
         """Remembers these pieces, from the older memory if they are there."""
-        known, older = self.known, self.older
-        known.update((p, older[p]) for p in pieces if p in older)
-        if new := [p for p in pieces if p not in older and p and not (p[0].isspace() or p[-1].isspace())]:
-            known.update(zip(new, self._ids([" " + p for p in new]), strict=True))
-
-    def encode(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers."""
-        first, *rest = text.split(" ")
         if len(self.known) > REMEMBERED:
             self.known, self.older = {}, self.known
-        if new := set(rest).difference(self.known):
-            self._learn(new)
-        if first and not first[-1].isspace():
+        known, older = self.known, self.older
+        pieces.difference_update(known)
+        known.update((p, older[p]) for p in pieces if p in older)
+        new = [p for p in pieces if p not in older and p and not (p[0].isspace() or p[-1].isspace())]
+        for at in range(0, len(new), TOGETHER):
+            some = new[at:at + TOGETHER]
+            known.update(zip(some, self._piece_ids(some), strict=True))
+
+    def _encode(self, texts: list[str]) -> Iterator[bytes]:
+        split = [t.split(" ") for t in texts]
+        self._learn({p for first, *rest in split for p in rest})
+        for text, (first, *rest), start in zip(texts, split, self._ids([s[0] for s in split]), strict=True):
             try:
-                return self._ids([first])[0] + b"".join(map(self.known.__getitem__, rest))
+                ids = start + b"".join(map(self.known.__getitem__, rest))
             except KeyError:  # a piece that can't stand alone
-                pass
-        return self._ids([text])[0]
+                ids = None
+            yield self._ids([text])[0] if ids is None or rest and first[-1:].isspace() else ids
+
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        block: list[str] = []
+        size = 0
+        for text in texts:
+            block.append(text)
+            size += len(text)
+            if size >= BLOCK:
+                yield from self._encode(block)
+                block, size = [], 0
+        yield from self._encode(block)
 
 
 @functools.lru_cache(maxsize=2)
@@ -125,20 +153,21 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, shard_tokens:
         definition = f.read()
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, part, shard = encoder(definition), TaskContext.get().partitionId(), 0
+        tokens, part, shard = encoder(definition), TaskContext.get().partitionId(), 0
         ids: list = []
         texts: list[bytes] = []
         size = 0
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].array, batch["text"], strict=True):
+            encoded = tokens.encode(text or "" for text in batch["text"])
+            for doc_id, text_ids in zip(batch["doc_id"].array, encoded, strict=True):
                 ids.append(None if pd.isna(doc_id) else int(doc_id))
-                texts.append(encode.encode(text or "") + bytes(4))
+                texts.append(text_ids + bytes(4))
                 size += len(texts[-1]) // 4
                 if size >= shard_tokens:
-                    yield pd.DataFrame([{"part": part, "shard": shard} | pack(ids, texts, encode.size)])
+                    yield pd.DataFrame([{"part": part, "shard": shard} | pack(ids, texts, tokens.size)])
                     ids, texts, size, shard = [], [], 0, shard + 1
         if ids:
-            yield pd.DataFrame([{"part": part, "shard": shard} | pack(ids, texts, encode.size)])
+            yield pd.DataFrame([{"part": part, "shard": shard} | pack(ids, texts, tokens.size)])
 
     # The text hash splits an id that holds many rows.
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))

@@ -39,7 +39,7 @@ def test_repeated_phrases_shrink():
 def test_pieces_give_the_ids_of_the_whole_text(text):
     whole = Tokenizer.from_file(FILE).encode(text, add_special_tokens=False).ids
     with open(FILE, encoding="utf-8") as f:
-        assert np.frombuffer(token_files.encoder(f.read()).encode(text), "<u4").tolist() == whole
+        assert np.frombuffer(next(token_files.encoder(f.read()).encode([text])), "<u4").tolist() == whole
 
 
 def test_files_round_trip(spark, sf001, scratch):
