@@ -114,22 +114,30 @@ def finish_purge(zone: LandingZone) -> None:
     zone.drop(PURGE_READY)
 
 
-def purge_tables(zone: LandingZone, tables: Sequence[str], survivors: Callable[[], dict[str, DataFrame]]) -> list[str]:
+def purge_tables(zone: LandingZone, tables: Sequence[str], survivors: Callable[[], dict[str, DataFrame]],
+                 copies: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] | None = None) -> list[str]:
     """Replace ``tables`` by what ``survivors()`` keeps of each, and drop their
     backups, which would still hold purged rows.
 
+    ``copies`` names tables derived from purged ones, each with its origin and the function that
+    makes it; they are made anew from the survivors, so no purged row stays visible in them.
+
     All tables are staged, the complete set is marked, and only then is any of
     them replaced: each parent rule sees its parent as it was before the run,
     also when the run is stopped and started again.
     """
+    copies = copies or {}
+    tables = [*tables, *copies]
     finish_purge(zone)
     for table in tables:
         zone.recover(table)
     for table, kept in survivors().items():
         zone.write(kept, table + STAGING_SUFFIX)
+    for copy, (origin, derive) in copies.items():
+        zone.write(derive(zone.table(origin + STAGING_SUFFIX)), copy + STAGING_SUFFIX)
     zone.swap_in(zone.spark.createDataFrame([(t,) for t in tables], "table_name string"), PURGE_READY, keep_backup=False)
     finish_purge(zone)
-    return list(tables)
+    return tables
 
 
 def purge_audit(zone: LandingZone, counts: DataFrame, audit_table: str, run_id: str,

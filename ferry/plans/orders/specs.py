@@ -81,6 +81,14 @@ ITEM = TableSpec(
 )
 ITEM_VIEW_COLUMNS = tuple(ColumnSpec(c.name, c.position, c.is_key, True, c.policy) for c in ITEM.columns)
 
+PERSON_DEPT = TableSpec(
+    name="person_dept", system=SYSTEM, identity=True, delta_enabled=False,
+    columns=_cols(("client", dict(is_key=True)), ("address_id", dict(is_key=True)), ("person_id", dict(is_key=True)),
+                  ("nation", dict(is_key=True)), ("department", {})),
+    other_filter="nation <> 'I'",
+    purge=PurgeRules(general_predicates=("nation = 'I'",)),
+)
+
 IDENTITY_TABLES = ("sys_users", "user_org", "person_dept", "bot_list")
 
 
