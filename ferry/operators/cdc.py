@@ -121,33 +121,28 @@ def _upsert(target: DataFrame, winners: DataFrame, keys: Sequence[str], ts: str,
     deleted = None
     if delete_flags and flag_col in ccols:
         deleted = is_true(F.col(f"c__{flag_col}").isin(list(delete_flags)))
-    if not broadcast_changes:
+    # Columns that neither the changes nor a stamp supply keep their stored value, which takes the full join.
+    if not broadcast_changes or set(tcols) - set(ccols) - set(stamp or {}):
         j = _joined(target, winners, keys).withColumn("__take", _change_wins(tcols, ccols, ts, seq))
         if deleted is not None:
             j = j.filter(~(F.col("__take") & deleted))
         return j.select(*_chosen_columns(target, ccols, stamp))
-    # Rows of the target, each replaced by its change where the change applies.
-    kept = (_joined(target, winners, keys, "left", broadcast_changes=True)
-            .withColumn("__take", _change_wins(tcols, ccols, ts, seq)))
+    # Only keys, time and sequence of the changes are broadcast, never their texts.
+    versioned = [c for c in (ts, seq) if c and c in ccols]
+    slim = winners.select(*keys, *versioned)
+    take = _change_wins(tcols, ccols, ts, seq)
+    met = _joined(target, slim, keys, "left", broadcast_changes=True).withColumn("__take", take)
+    kept = met.where("NOT __take").select(*[F.col(f"t__{c}").alias(c) for c in tcols])
+    stored = target.select(*keys, *[c for c in versioned if c in tcols])
+    stale = (_joined(stored, slim, keys, "inner", broadcast_changes=True).where(~take)
+             .select(*[F.col(f"c__{k}").alias(k) for k in keys]))
+    # The target has one row per key, so there are no more stale keys than changes.
+    applied = winners.join(F.broadcast(stale), list(keys), "left_anti")
     if deleted is not None:
-        kept = kept.filter(~(F.col("__take") & deleted))
-    kept = kept.select(*_chosen_columns(target, ccols, stamp))
-    # Changes of keys the target lacks (at most one row per changed key).
-    present = target.select(*keys).join(F.broadcast(winners.select(*keys)), list(keys), "left_semi")
-    new = winners.join(F.broadcast(present), list(keys), "left_anti")
-    c = _prefixed(new, "c__", "c__present")
-    if deleted is not None:
-        c = c.filter(~deleted)
-    types = dict((f.name, f.dataType) for f in target.schema.fields)
-    added = []
-    for col in tcols:
-        if stamp and col in stamp:
-            added.append(stamp[col].cast(types[col]).alias(col))
-        elif col in ccols:
-            added.append(F.col(f"c__{col}").cast(types[col]).alias(col))
-        else:
-            added.append(F.lit(None).cast(types[col]).alias(col))
-    return kept.unionByName(c.select(*added))
+        applied = applied.where(~is_true(F.col(flag_col).isin(list(delete_flags))))
+    types = {f.name: f.dataType for f in target.schema.fields}
+    value = lambda c: stamp[c] if stamp and c in stamp else F.col(c) if c in ccols else F.lit(None)
+    return kept.unionByName(applied.select(*[value(c).cast(types[c]).alias(c) for c in tcols]))
 
 
 def delta_upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str], ts: str = "change_ts",
@@ -163,9 +158,9 @@ def delta_upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str], ts:
     (such as ``load_ts``) on applied rows.  The output has the target's columns.
 
     When the changes are proven to hold at most ``max_broadcast_rows`` rows (a
-    delta run's window usually does), the newest changes are broadcast: the
-    target is streamed once without a shuffle, and a second, key-only scan of
-    it finds the keys that are new.  Otherwise both sides are shuffled by key
+    delta run's window usually does), their keys, times and sequence numbers are
+    broadcast: the target is streamed once without a shuffle to drop the rows that
+    are replaced, and a second, narrow scan of it finds the stale changes.  Otherwise both sides are shuffled by key
     into one full outer join; each side has one row per key, so no key is hot.
     """
     order = [ts] + ([seq] if seq else [])

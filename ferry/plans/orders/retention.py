@@ -174,20 +174,19 @@ def purge_impact_by_client(spark: SparkSession, source_dir: str) -> DataFrame:
     src = specs.source(spark, source_dir)
     head, item = src.doc_head, src.doc_item
     head_deleted = is_true(F.expr(EXPIRED)) | is_true(F.expr(QUOTATION))
-    expired_keys = head.filter(is_true(F.expr(EXPIRED))).select(*KEYS).dropDuplicates(KEYS) \
-        .withColumn("__expired", F.lit(True))
-    h = head.select("client", head_deleted.alias("__del"))
-    i = lookup_join(item.select(*KEYS), expired_keys, KEYS, "left").select(
-        "client", F.coalesce(F.col("__expired"), F.lit(False)).alias("__del"))
+    expired = head.filter(is_true(F.expr(EXPIRED))).select(*KEYS).dropDuplicates(KEYS).withColumn("__del", F.lit(True))
+    heads = head.select("client", head_deleted.alias("__del"), F.lit(1).alias("__rows"))
+    # One row per document before the join, so a document with very many items costs no more than another.
+    items = (item.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("__rows")).join(expired, KEYS, "left")
+             .select("client", F.coalesce("__del", F.lit(False)).alias("__del"), "__rows"))
 
     def summarize(df, name):
-        return (df.groupBy("client")
-                .agg(F.count(F.lit(1)).alias("total_rows"), F.count_if(F.col("__del")).alias("deleted_rows"))
-                .select(F.lit(name).alias("table_name"), "client", "total_rows",
-                        F.col("deleted_rows").cast("bigint").alias("deleted_rows"),
-                        (F.col("total_rows") - F.col("deleted_rows")).cast("bigint").alias("kept_rows")))
+        deleted = F.sum(F.when(F.col("__del"), F.col("__rows")).otherwise(0)).cast("bigint")
+        return (df.groupBy("client").agg(F.sum("__rows").cast("bigint").alias("total_rows"), deleted.alias("deleted_rows"))
+                .select(F.lit(name).alias("table_name"), "client", "total_rows", "deleted_rows",
+                        (F.col("total_rows") - F.col("deleted_rows")).alias("kept_rows")))
 
-    return summarize(h, "doc_head").unionByName(summarize(i, "doc_item"))
+    return summarize(heads, "doc_head").unionByName(summarize(items, "doc_item"))
 
 
 PURGE_IMPACT_BY_CLIENT_SQL = f"""

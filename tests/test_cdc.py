@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from hypothesis import given, settings
@@ -124,3 +125,11 @@ def test_outcome_counts(spark, bound):
     got = {r["outcome"]: r["keys"] for r in cdc.delta_outcome_counts(target, changes, ["k"],
                                                                     max_broadcast_rows=bound).collect()}
     assert got == {"update": 1, "stale": 1, "insert": 1, "untouched": 2}
+
+
+def test_upsert_broadcasts_keys_but_no_texts(spark, capsys):
+    target = spark.createDataFrame([("a", "stored", T, None, None)], SCHEMA)
+    changes = spark.createDataFrame([("a", "x", T, 1, "U"), ("b", "y", T, 2, "I")], SCHEMA)
+    cdc.delta_upsert(target, changes, ["k"]).explain("formatted")
+    sent = re.findall(r"BroadcastExchange\s*\nInput \[\d+\]: \[(.*?)\]", capsys.readouterr().out)
+    assert len(sent) == 3 and not any("v#" in columns for columns in sent)
