@@ -3,7 +3,8 @@
 Each word of a document is either toxic or not; the field scores a labelling by the
 features of the toxic words and by how labels follow each other.  Training labels exist
 for documents only, so words are labelled first: a word is toxic in a toxic document if
-such documents hold it far more often than others do.  A document's score is a logistic
+such documents hold it far more often than others do.  Words are counted over all labelled
+documents; the field learns from short windows around the words found, rare ones included.  A document's score is a logistic
 function of the forward-backward marginals of its words; the words with a marginal
 of a half or more are its offending spans.
 """
@@ -11,8 +12,9 @@ of a half or more are its offending spans.
 from __future__ import annotations
 
 import math
+import random
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,13 +23,17 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferry.llm.storage import free_name, table
-
-# Bounds of the training sample: documents of each label, and characters of one of them.
-TOXIC_SAMPLE = 2500
-CLEAN_SAMPLE = 5000
-LONGEST_SAMPLED = 200_000
-WEIGHTS = 1 << 18
+from ferry.llm.storage import free_name, stored, table
+
+# Documents of each label that the field is trained on, and how many should hold each toxic word: rare ones get more.
+TOXIC_SAMPLE = 4000
+CLEAN_SAMPLE = 8000
+WORD_SAMPLE = 30
+# How many times the share of other documents the share of toxic ones must be that holds a toxic word.
+FAR_MORE = 4
+# Labels that a broadcast may hold.
+BROADCAST_IDS = 2_000_000
+WEIGHTS = 1 << 20
 WINDOW = 32
 # Words whose scores a task remembers, and words scored at a time.
 REMEMBERED = 400_000
@@ -38,11 +44,26 @@ SPANS = "array<struct<start:int,end:int>>"
 OUTER = ".,;:!?\"'()[]{}*&%$#|<>-_/\\"
 
 
-def word_features(word: str) -> tuple[int, int, int, int]:
-    """Hashed features of one word without outer punctuation: any word, itself, its beginning and its end."""
-    plain = word.strip(OUTER).lower().encode("utf-8", "replace")
-    hashed = zlib.crc32
-    return 0, hashed(plain) % WEIGHTS, hashed(plain[:5], 1) % WEIGHTS, hashed(plain[-5:], 2) % WEIGHTS
+def _plain(word: str) -> str:
+    return word.strip(OUTER).lower()
+
+
+def word_features(word: str) -> list[int]:
+    """Hashed features of one word without outer punctuation: any word, itself, its beginnings and its ends."""
+    plain = _plain(word)
+    sizes = range(4, min(8, len(plain)))
+    parts = ["", "=" + plain, *("^" + plain[:k] for k in sizes), *("$" + plain[-k:] for k in sizes)]
+    return [zlib.crc32(p.encode("utf-8", "replace")) % WEIGHTS for p in parts]
+
+
+class PlainWords(dict):
+    """Remembers each word without outer punctuation, in lower case."""
+
+    def __missing__(self, word: str) -> str:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        self[word] = plain = _plain(word)
+        return plain
 
 
 @dataclass
@@ -67,10 +88,12 @@ class WordScores(dict):
     def __missing__(self, word: str) -> float:
         if len(self) >= REMEMBERED:
             self.clear()
-        weights, (a, b, c, d) = self.weights, word_features(word)
-        self[word] = score = weights[a] + weights[b] + weights[c] + weights[d]
+        self[word] = score = sum(map(self.weights.__getitem__, word_features(word)))
         return score
 
+    def of(self, text: str | None) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, (text or "").split()), float)
+
 
 def marginals(scores: np.ndarray, follow: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The probability that each word is toxic, by the forward-backward algorithm.
@@ -122,51 +145,84 @@ def _document_facts(scores: list[np.ndarray], follow: np.ndarray) -> tuple[np.nd
     return facts, found
 
 
-def toxic_words(texts: list[str], toxic: list[bool]) -> set[str]:
-    """Words that documents of the label hold far more often than the rest (a log-likelihood ratio test)."""
-    bad, good = Counter(), Counter()
-    for text, is_toxic in zip(texts, toxic, strict=True):
-        (bad if is_toxic else good).update({_plain(w) for w in text.split()})
-    n_bad, n = sum(toxic), len(toxic)
-    least = 2 * math.log(len(bad) + len(good) + 1) + 5
-    part = lambda k, expected: k * math.log(k / expected) if k else 0.0
-    found = set()
-    for word, a in bad.items():
-        b = good[word]
-        expected = (a + b) * n_bad / n
-        if a > 2 * expected and 2 * (part(a, expected) + part(b, a + b - expected)) > least:
-            found.add(word)
-    return found
-
-
-def _plain(word: str) -> str:
-    return word.strip(OUTER).lower()
+def word_counts(known: DataFrame) -> DataFrame:
+    """How many toxic (``bad``) and other (``good``) documents hold each word; the null word counts all documents.
 
+    ``known`` has the columns ``words``, a text, and ``is_toxic``.
+    """
+    schema = "word string, bad long, good long"
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        plain, bad, good = PlainWords(), Counter(), Counter()
+        for batch in batches:
+            for text, is_toxic in zip(batch["words"], batch["is_toxic"], strict=True):
+                (bad if is_toxic else good).update({None, *map(plain.__getitem__, set(text.split()))})
+                if len(bad) + len(good) >= REMEMBERED:
+                    yield rows(bad, good)
+                    bad, good = Counter(), Counter()
+        yield rows(bad, good)
+
+    def rows(bad: Counter, good: Counter) -> pd.DataFrame:
+        words = [*(bad.keys() | good.keys())]
+        return pd.DataFrame({"word": pd.Series(words, dtype=object), "bad": [bad[w] for w in words], "good": [good[w] for w in words]})
+
+    return (known.select("words", "is_toxic").mapInPandas(count, schema)
+            .groupBy("word").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")))
+
+
+def toxic_words(counts: DataFrame, n_bad: int, n_good: int) -> dict[str, tuple[int, int]]:
+    """Words that toxic documents hold far more often than the rest (a log-likelihood ratio test), with their counts."""
+    counts = counts.where(F.col("word").isNotNull())
+    kinds = counts.agg(F.count_if(F.col("bad") > 0), F.count_if(F.col("good") > 0)).first()
+    least = 2 * math.log(sum(kinds) + 1) + 5
+    a, b = F.col("bad"), F.col("good")
+    expected = (a + b) * F.lit(n_bad / (n_bad + n_good))
+    part = lambda k, mean: F.when(k > 0, k * F.log(k / mean)).otherwise(0.0)
+    found = counts.where((a / n_bad > FAR_MORE * b / n_good) & (2 * (part(a, expected) + part(b, a + b - expected)) > least))
+    return {r.word: (r.bad, r.good) for r in found.collect()}
+
+
+def windows_around(known: DataFrame, rates: dict[str, float], part: dict[bool, float]) -> DataFrame:
+    """Training windows (``words``, ``is_toxic``) from anywhere in the texts of ``known``.
+
+    A document whose ``place`` is below the part of its label gives one window anywhere.  An occurrence of each
+    word in ``rates`` gets a window, or stands in one, if the place is below that part times the word's rate.
+    """
 
-def fit(texts: list[str], toxic: list[bool], importance: list[float], seed: int = 5) -> ToxicityModel:
-    """Trains the field on labelled documents; ``importance`` is what a document counts for in the last step."""
-    weights, follow = np.zeros(WEIGHTS), np.zeros((2, 2))
-    share = sum(i for i, t in zip(importance, toxic, strict=True) if t) / max(sum(importance), 1e-9)
-    if not 0 < share < 1:  # nothing to tell apart
-        flat = np.array([10.0 if share else -10.0, 0, 0, 0])
-        weights[0] = -10
-        return ToxicityModel(weights, follow, flat)
-    listed = toxic_words(texts, toxic)
-
-    rng, windows, labels = np.random.default_rng(seed), [], []
-    for text, is_toxic in zip(texts, toxic, strict=True):
-        ws = text.split()
-        hits = [i for i, w in enumerate(ws) if _plain(w) in listed]
-        # Windows around listed words of both kinds of documents, and one anywhere.
-        starts = {max(0, i - WINDOW // 2) for i in hits[:20]} | {int(rng.integers(max(1, len(ws) - WINDOW + 1)))}
-        for s in sorted(starts):
-            if part := ws[s:s + WINDOW]:
-                windows.append(part)
-                labels.append([is_toxic and _plain(w) in listed for w in part])
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        plain = PlainWords()
+        for batch in batches:
+            out = []
+            for text, is_toxic, place in zip(batch["words"], batch["is_toxic"], batch["place"], strict=True):
+                words, own, starts = text.split(), part[bool(is_toxic)], set()
+                wanted = {p for p in map(plain.__getitem__, set(words)) if p in rates and place < own * rates[p]}
+                rng = random.Random(place) if wanted or place < own else None
+                if wanted:
+                    spots = defaultdict(list)
+                    for i, p in enumerate(map(plain.__getitem__, words)):
+                        if p in wanted:
+                            spots[p].append(i)
+                    for found in spots.values():
+                        spot = rng.choice(found)
+                        if not any(s <= spot < s + WINDOW for s in starts):
+                            starts.add(max(0, spot - WINDOW // 2))
+                if words and place < own:
+                    starts.add(rng.randrange(max(1, len(words) - WINDOW + 1)))
+                out += [(" ".join(words[s:s + WINDOW]), is_toxic) for s in starts]
+            yield pd.DataFrame(out, columns=["words", "is_toxic"])
+
+    return known.select("words", "is_toxic", "place").mapInPandas(cut, "words string, is_toxic boolean")
+
+
+def fit_field(windows: list[list[str]], labels: list[list[bool]], seed: int = 5) -> tuple[np.ndarray, np.ndarray]:
+    """Feature weights and the odds that labels follow each other, from windows with a label for each word."""
+    rng, follow = np.random.default_rng(seed), np.zeros((2, 2))
     features = {w: word_features(w) for part in windows for w in part}
     rows = {w: i for i, w in enumerate(features)}
-    grid = np.array([*features.values()])
-    squares, follow_squares = np.full(WEIGHTS, 1e-6), np.full((2, 2), 1e-6)
+    widest = max(map(len, features.values()))
+    grid = np.array([f + [WEIGHTS] * (widest - len(f)) for f in features.values()])  # the last weight stays 0
+    weights = np.zeros(WEIGHTS + 1)
+    squares, follow_squares = np.full(WEIGHTS + 1, 1e-6), np.full((2, 2), 1e-6)
     ids, marks = np.zeros((len(windows), WINDOW), np.int64), np.zeros((len(windows), WINDOW))
     lengths = np.array([len(p) for p in windows])
     for i, (part, marked) in enumerate(zip(windows, labels, strict=True)):
@@ -176,8 +232,9 @@ def fit(texts: list[str], toxic: list[bool], importance: list[float], seed: int
             own, gold, size = ids[batch], marks[batch], lengths[batch]
             inside = np.arange(WINDOW) < size[:, None]
             chance = marginals(weights[grid[own]].sum(axis=2), follow, size)
-            slope = np.bincount(grid[own].ravel(), np.repeat(((chance - gold) * inside).ravel(), grid.shape[1]), WEIGHTS)
+            slope = np.bincount(grid[own].ravel(), np.repeat(((chance - gold) * inside).ravel(), widest), WEIGHTS + 1)
             slope = slope / len(batch) + 1e-5 * weights
+            slope[WEIGHTS] = 0
             squares += slope ** 2
             weights -= 0.3 * slope / np.sqrt(squares)
             # Neighbouring labels, taken as independent given the text: exact where words decide.
@@ -187,39 +244,69 @@ def fit(texts: list[str], toxic: list[bool], importance: list[float], seed: int
             slope[0, 0] = 0
             follow_squares += slope ** 2
             follow -= 0.1 * slope / np.sqrt(follow_squares)
-    weights = weights.astype(np.float32)
+    return weights[:WEIGHTS].astype(np.float32), follow
+
 
-    known = WordScores(weights)
-    facts, _ = _document_facts([np.fromiter(map(known.__getitem__, t.split()), float) for t in texts], follow)
-    gold, counts, document = np.array(toxic, float), np.array(importance), np.zeros(4)
-    for _ in range(50):  # Newton's method
+def fit_document(facts: np.ndarray, gold: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The logistic function of a document from facts, labels and what each document counts for."""
+    def loss(document: np.ndarray) -> float:
+        odds = facts @ document
+        return float((counts * (np.logaddexp(0, odds) - gold * odds)).sum() + 5e-3 * document @ document)
+
+    document = np.zeros(4)
+    now = loss(document)
+    for _ in range(100):  # Newton's method; steps that overshoot are halved
         chance = 1 / (1 + np.exp(-np.clip(facts @ document, -30, 30)))
         slope = facts.T @ (counts * (chance - gold)) + 1e-2 * document
         bend = (facts * (counts * chance * (1 - chance))[:, None]).T @ facts + 1e-2 * np.eye(4)
-        step = np.linalg.solve(bend, slope)
-        document = document - np.clip(step, -2, 2)
-        if np.abs(step).max() < 1e-6:
+        step, before = np.linalg.solve(bend, slope), now
+        while (now := loss(document - step)) > before and np.abs(step).max() > 1e-9:
+            step /= 2
+        document = document - step
+        if before - now < 1e-9 * max(before, 1):
             break
-    return ToxicityModel(weights, follow, document)
+    return document
 
 
 def train(docs: DataFrame, labels: DataFrame, toxic_sample: int = TOXIC_SAMPLE, clean_sample: int = CLEAN_SAMPLE,
           id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
-    """Trains on a sample of the documents that ``labels`` (``doc_id``, ``toxic``) covers.
+    """Trains on the documents that ``labels`` (``doc_id``, ``toxic``) covers.
 
-    The sample has about ``toxic_sample`` and ``clean_sample`` documents of up to ``LONGEST_SAMPLED``
-    characters, chosen by a hash of the id; it is all that the driver receives.  Rows with a null id, text or
-    label teach nothing.
+    Words are counted in all of them.  The field learns from windows of about ``toxic_sample`` and ``clean_sample``
+    documents, chosen by a hash of the id, and of more documents around words that these hold too seldom.  The driver receives
+    windows and a few numbers for each document, no texts.  Rows with a null id, text or label teach nothing.
     """
     marks = labels.select(F.col("doc_id").alias("marked"), (F.col("toxic") == 1).alias("is_toxic")).dropna().distinct()
-    sizes = {r.is_toxic: r["count"] for r in marks.groupBy("is_toxic").count().collect()}
-    part = {True: min(1.0, toxic_sample / max(sizes.get(True, 0), 1)), False: min(1.0, clean_sample / max(sizes.get(False, 0), 1))}
-    place = F.pmod(F.xxhash64("marked"), F.lit(1_000_000)) / 1e6
-    sample = marks.where(place < F.when(F.col("is_toxic"), part[True]).otherwise(part[False]))
-    rows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("words")).where(F.length("words") <= LONGEST_SAMPLED)
-            .join(F.broadcast(sample), F.col("id") == F.col("marked")).select("id", "words", "is_toxic").collect())
-    rows.sort(key=lambda r: (r.id, r.words))
-    return fit([r.words for r in rows], [r.is_toxic for r in rows], [1 / part[r.is_toxic] for r in rows])
+    marks = F.broadcast(marks) if marks.count() <= BROADCAST_IDS else marks
+    known = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("words")).dropna().join(marks, F.col("id") == F.col("marked"))
+             .select("words", "is_toxic", (F.pmod(F.xxhash64("marked"), F.lit(1_000_000_007)) / 1_000_000_007).alias("place")))
+    counts = stored(word_counts(known))
+    n_bad, n_good = next(((r.bad, r.good) for r in counts.where("word IS NULL").collect()), (0, 0))
+    if not n_bad or not n_good:  # nothing to tell apart
+        weights = np.zeros(WEIGHTS)
+        weights[word_features("")[0]] = -10
+        return ToxicityModel(weights, np.zeros((2, 2)), np.array([10.0 if n_bad else -10.0, 0, 0, 0]))
+
+    part = {True: min(1.0, toxic_sample / n_bad), False: min(1.0, clean_sample / n_good)}
+    most = 1 / max(part.values())  # a higher rate would change the odds between the labels
+    listed = toxic_words(counts, n_bad, n_good)
+    rates = {w: min(most, max(1.0, WORD_SAMPLE / (a * part[True] + b * part[False]))) for w, (a, b) in listed.items()}
+    rows = sorted((r.words, r.is_toxic) for r in windows_around(known, rates, part).collect())
+    windows = [words.split() for words, _ in rows]
+    marked = [[is_toxic and _plain(w) in listed for w in ws] for ws, (_, is_toxic) in zip(windows, rows, strict=True)]
+    weights, follow = fit_field(windows, marked) if windows else (np.zeros(WEIGHTS, np.float32), np.zeros((2, 2)))
+
+    @F.pandas_udf("array<double>")
+    def facts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        scores = WordScores(weights)
+        for texts in batches:
+            yield pd.Series([*_document_facts([scores.of(t) for t in texts], follow)[0]])
+
+    sample = known.where(F.col("place") < F.when(F.col("is_toxic"), part[True]).otherwise(part[False]))
+    seen = sorted((r.facts, r.is_toxic) for r in sample.select(facts("words").alias("facts"), "is_toxic").collect())
+    gold = np.array([is_toxic for _, is_toxic in seen], float)
+    document = fit_document(np.array([f for f, _ in seen]).reshape(-1, 4), gold, np.where(gold > 0, 1 / part[True], 1 / part[False]))
+    return ToxicityModel(weights, follow, document)
 
 
 def judged(text: Column, model: ToxicityModel) -> Column:
@@ -229,7 +316,7 @@ def judged(text: Column, model: ToxicityModel) -> Column:
     def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known = model.scorer()
         for texts in batches:
-            scores = [np.fromiter(map(known.__getitem__, (t or "").split()), float) for t in texts]
+            scores = [known.of(t) for t in texts]
             facts, found = _document_facts(scores, model.follow)
             chance = 1 / (1 + np.exp(-np.clip(facts @ model.document, -30, 30)))
             spans = [_offsets(t, found[i]) if i in found else [] for i, t in enumerate(texts)]

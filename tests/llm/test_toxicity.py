@@ -54,6 +54,19 @@ def test_held_out_accuracy_and_spans(spark):
         assert marked == [w for w in r.text.lower().split() if w in insults]
 
 
+def test_rare_words_are_learnt_from_all_documents(spark):
+    # Texts made up for the test: one toxic document in fifty holds its insult only, after a long harmless beginning.
+    rows = invented(6000, 3)
+    rare = [i for i, _, bad in rows if bad][::50]
+    rows = [(i, "l o r " * 300 + "quibblewort s i", 1) if i in rare else (i, t, b) for i, t, b in rows]
+    seen = spark.createDataFrame(rows, SCHEMA + ", toxic int")
+    model = toxicity.train(seen.select("doc_id", "text"), seen.select("doc_id", "toxic"), toxic_sample=200, clean_sample=400)
+    new = spark.createDataFrame([(1, "e n q Quibblewort! v e"), (2, "e n q v e")], SCHEMA)
+    scored = {r.doc_id: r for r in toxicity.score_documents(new, model).collect()}
+    assert [scored[1].text[s.start:s.end] for s in scored[1].toxicity.spans] == ["Quibblewort!"]
+    assert scored[1].toxicity.score >= 0.5 > scored[2].toxicity.score
+
+
 def test_odd_rows(spark):
     rows = invented(300, 2)
     seen = spark.createDataFrame(rows, SCHEMA + ", toxic int")
