@@ -36,8 +36,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFr
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Start, length and checksum of every document in the token files."""
-    return token_files.tokenized(docs)
+    """Start, length and checksum of every document in the token files, which keep the order of the mix."""
+    return token_files.tokenized(docs, by_id=False)
 
 
 STAGES = [

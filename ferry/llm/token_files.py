@@ -1,6 +1,6 @@
 """Token ids of a corpus in compressed shards with random access.
 
-Documents are dealt out by ranges of their id, encoded, and packed into shards of about a
+Documents are dealt out by ranges of their id, or taken in the order they come in, encoded, and packed into shards of about a
 million ids, each with a grammar of its own.  A file set is a Parquet folder with one
 row a shard:
 
@@ -144,10 +144,11 @@ def read_documents(shard: dict, places: list[int] | None = None) -> Iterator[np.
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, shard_tokens: int = SHARD_TOKENS, id_col: str = "doc_id",
-                 text_col: str = "text") -> None:
+                 text_col: str = "text", by_id: bool = True) -> None:
     """Encodes every text of ``docs``, ends it with id 0 and writes the shards in ascending order of id.
 
-    Null and empty texts have the end id alone.  Null ids come first; repeated ids stay next to each other.
+    Null and empty texts have the end id alone.  Null ids come first; repeated ids stay next to each other.  Without ``by_id``
+    each partition of ``docs`` keeps its rows and their order, so a shuffled corpus stays shuffled.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
@@ -172,7 +173,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, shard_tokens:
     # The text hash splits an id that holds many rows.
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     tie = F.xxhash64("text")
-    dealt = rows.repartitionByRange("doc_id", tie).sortWithinPartitions("doc_id", tie)
+    dealt = rows.repartitionByRange("doc_id", tie).sortWithinPartitions("doc_id", tie) if by_id else rows
     dealt.mapInPandas(packed, SHARDS).write.parquet(path)
 
 
@@ -200,15 +201,15 @@ def token_digests(spark: SparkSession, path: str) -> DataFrame:
             .select("doc_id", (F.col("part_start") + F.col("shard_start") + F.col("inside")).alias("start"), "n_tokens", "ids_crc32"))
 
 
-def tokenized(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+def tokenized(docs: DataFrame, tokenizer_file: str | None = None, by_id: bool = True) -> DataFrame:
     """Writes ``docs`` as token files to a new folder of the shared storage and returns what reading them back gives.
 
     The tokenizer is ``byte_bpe_50k.json`` of the folder that the variable TOKENIZER_DIR names, unless given.  The column
-    ``files`` names the folder, which stays.
+    ``files`` names the folder, which stays.  ``by_id`` is that of ``write_tokens``.
     """
     spark = docs.sparkSession
     path = f"{checkpoint_root(spark)}/tokens-{uuid.uuid4().hex}"
-    write_tokens(docs, path, tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    write_tokens(docs, path, tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), by_id=by_id)
     return token_digests(spark, path).withColumn("files", F.lit(path))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from ferry.llm import poisson_mix
 from ferry.llm.storage import stored
 
 
@@ -17,3 +18,12 @@ def test_each_stage_keeps_documents(spark, sf001):
         before = after
     tokens = corpus_pipeline.write_token_files(spark, docs, sf001)
     assert tokens.count() == docs.count() and {r.doc_id for r in tokens.collect()} == before
+
+
+def test_token_files_keep_copies_apart(spark):
+    docs = spark.range(400).selectExpr("id doc_id", "concat('text ', id) text", "'a' source")
+    mixed = stored(poisson_mix.replicate(docs, spark.createDataFrame([("a", 5.0)], "source string, rate double")).drop("copy"))
+    tokens = corpus_pipeline.write_token_files(spark, mixed, "").orderBy("start").collect()
+    ids = [r.doc_id for r in tokens]
+    assert sorted(ids) == sorted(r.doc_id for r in mixed.collect())
+    assert sum(a == b for a, b in zip(ids, ids[1:])) < 0.05 * len(ids)
