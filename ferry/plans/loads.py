@@ -8,24 +8,22 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ferry.operators import cdc, extract
-from ferry.sinks import BACKUP_SUFFIX, STAGING_SUFFIX, LandingZone
+from ferry.sinks import LandingZone
 from ferry.spec import TableSpec
 
-# Names the tables of a purge whose survivors are all staged.
-PURGE_READY = "purge_ready"
-
 
 def land(zone: LandingZone, df: DataFrame, spec: TableSpec, table: str | None = None,
          keep_backup: bool = True) -> str:
     """Swap ``df`` in as the landed table of ``spec`` and record its newest change time (one aggregation over the change
     time column of the written table), so delta runs need not compute it."""
     name = table or spec.landed_name
-    finish_purge(zone)
+    zone.finish_together()
     zone.swap_in(df, name, keep_backup)
     if spec.change_ts in df.columns:
         zone.record_high_water_mark(name, spec.change_ts,
@@ -81,7 +79,7 @@ def delta_load(zone: LandingZone, changes: DataFrame, spec: TableSpec,
     """
     name = spec.landed_name
     ts = spec.change_ts
-    finish_purge(zone)
+    zone.finish_together()
     zone.recover(name)
     target = zone.table(name)
     known, newest = zone.high_water_mark(name, ts)
@@ -101,43 +99,23 @@ def delta_load(zone: LandingZone, changes: DataFrame, spec: TableSpec,
     return name
 
 
-def finish_purge(zone: LandingZone) -> None:
-    """Complete a purge that stopped after all its tables were staged."""
-    if not zone.exists(PURGE_READY):
-        return
-    for row in zone.table(PURGE_READY).collect():
-        table = row["table_name"]
-        if zone.exists(table + STAGING_SUFFIX):
-            zone.drop(table + BACKUP_SUFFIX)
-            zone.drop(table)
-            zone.rename(table + STAGING_SUFFIX, table)
-    zone.drop(PURGE_READY)
-
-
 def purge_tables(zone: LandingZone, tables: Sequence[str], survivors: Callable[[], dict[str, DataFrame]],
                  copies: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] | None = None) -> list[str]:
     """Replace ``tables`` by what ``survivors()`` keeps of each, and drop their
     backups, which would still hold purged rows.
 
-    ``copies`` names tables derived from purged ones, each with its origin and the function that
-    makes it; they are made anew from the survivors, so no purged row stays visible in them.
+    ``copies`` names the governed copies of purged tables, each with its origin and the function that
+    makes it; they are made anew from the survivors, so no purged row stays visible in them, and
+    consumers can read them throughout.
 
-    All tables are staged, the complete set is marked, and only then is any of
-    them replaced: each parent rule sees its parent as it was before the run,
-    also when the run is stopped and started again.
+    Each parent rule sees its parent as it was before the run, also when the run is stopped and started again.
     """
-    copies = copies or {}
-    tables = [*tables, *copies]
-    finish_purge(zone)
+    zone.finish_together()
     for table in tables:
         zone.recover(table)
-    for table, kept in survivors().items():
-        zone.write(kept, table + STAGING_SUFFIX)
-    for copy, (origin, derive) in copies.items():
-        zone.write(derive(zone.table(origin + STAGING_SUFFIX)), copy + STAGING_SUFFIX)
-    zone.swap_in(zone.spark.createDataFrame([(t,) for t in tables], "table_name string"), PURGE_READY, keep_backup=False)
-    finish_purge(zone)
-    return tables
+    made = {copy: partial(lambda origin, derive: derive(zone.staged(origin)), *how) for copy, how in (copies or {}).items()}
+    zone.replace_together(survivors(), made)
+    return [*tables, *made]
 
 
 def purge_audit(zone: LandingZone, counts: DataFrame, audit_table: str, run_id: str,

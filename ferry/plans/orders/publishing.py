@@ -53,6 +53,11 @@ def publish_use_case(spark: SparkSession, source_dir: str) -> DataFrame:
     views the namespace no longer grants are dropped.  Returns the manifest."""
     zone = LandingZone.for_session(spark, SNAPSHOT_DATABASE)
     land_and_govern(spark, source_dir, zone)
+    return publish_governed(spark, zone).orderBy(F.col("view_name"))
+
+
+def publish_governed(spark: SparkSession, zone: LandingZone) -> DataFrame:
+    """Give ``sales_analytics`` views on the governed copies in ``zone`` of the tables it requested."""
     consumer = LandingZone.for_session(spark, specs.CONSUMER)
     requests = spark.createDataFrame([(specs.CONSUMER, specs.SYSTEM, t) for t in REQUESTED_TABLES],
                                      "use_case string, system string, table_name string")
@@ -62,5 +67,4 @@ def publish_use_case(spark: SparkSession, source_dir: str) -> DataFrame:
     sensitive = reports.sensitive_tables(column_catalog(spark))
     manifest = publish.plan_manifest(requests, inventory, sensitive, systems, specs.CONSUMER,
                                      specs.IDENTITY_TABLES)
-    out = publish.publish_views(spark, consumer, manifest, {specs.SYSTEM: zone})
-    return out.orderBy(F.col("view_name"))
+    return publish.publish_views(spark, consumer, manifest, {specs.SYSTEM: zone})

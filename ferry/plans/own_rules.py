@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 
 from ferry.plans.loads import purge_tables
 from ferry.sinks import LandingZone
-from ferry.spec import PurgeRules, TableSpec
+from ferry.spec import ParentRule, PurgeRules, TableSpec
 
 log = logging.getLogger(__name__)
 
 RULE = "__rule"
 RECORD_SCHEMA = "table_name string, row_key string, rule string"
+# Keys of all rows that purges deleted from tables with children.
+GONE = "purged_parents"
+GONE_SCHEMA = "table_name string, key_values array<string>"
 
 
 def own_rules(spec: TableSpec) -> tuple[list[str], list[str]]:
@@ -31,14 +34,22 @@ def own_rules(spec: TableSpec) -> tuple[list[str], list[str]]:
     return [r for r, s in sides.items() if all(s)], [r for r, s in sides.items() if any(s) and not all(s)]
 
 
-def marked(df: DataFrame, spec: TableSpec, parents: dict[str, DataFrame]) -> DataFrame:
+def expired(rule: ParentRule, parent: DataFrame, gone: DataFrame) -> DataFrame:
+    """Keys of the parents that ``rule`` deletes children of: those that meet its filter, and those that earlier
+    purges deleted and no load has brought back.  Without these, children that a later reload brings back would stay for good."""
+    known = gone.select(*[F.col("key_values")[i].cast(parent.schema[k].dataType).alias(k) for i, k in enumerate(rule.keys)])
+    met = parent.alias("p").where(rule.parent_filter or "true").select(*rule.keys)
+    return met.unionByName(known.join(parent, list(rule.keys), "left_anti")).distinct()
+
+
+def marked(df: DataFrame, spec: TableSpec, parents: dict[str, DataFrame], gone: DataFrame) -> DataFrame:
     """``df`` with the first own rule that deletes each row, NULL for rows that stay."""
     applied, _ = own_rules(spec)
     columns, deletes = df.columns, {}
     if "parent" in applied:
         rule = spec.purge.parent
-        parent = parents[rule.parent].alias("p").where(rule.parent_filter or "true").select(*rule.keys).distinct()
-        df = df.join(parent.withColumn("__parent", F.lit(True)), list(rule.keys), "left")
+        keys = expired(rule, parents[rule.parent], gone.where(F.col("table_name") == rule.parent))
+        df = df.join(keys.withColumn("__parent", F.lit(True)), list(rule.keys), "left")
         deletes["parent"] = F.col("__parent")
     if "time" in applied:
         deletes["time"] = F.expr(spec.purge.time_predicate)
@@ -54,21 +65,26 @@ def purge(zone: LandingZone, specs: Sequence[TableSpec], record: str,
 
     The table ``record`` lists each deleted row once with the first rule that deleted it.  Give every run a
     record of its own: started again after a stop with the same name, it deletes and lists the same rows.
-    Parent rules need ``keys`` and see the parents as they were before the run.
+    Parent rules need ``keys``, the whole key of the parent, and see the parents as they were before the run.
     """
     for spec in specs:
         for rule in own_rules(spec)[1]:
             log.warning("%s: rule %s is configured by half and skipped", spec.landed_name, rule)
 
+    earlier = lambda table, schema: zone.table(table) if zone.exists(table) else zone.spark.createDataFrame([], schema)
+    parents = {s.purge.parent.parent for s in specs if s.purge and s.purge.parent}
+
     def survivors() -> dict[str, DataFrame]:
         landed = {s.name: zone.table(s.landed_name) for s in specs}
-        rows = [(s, marked(landed[s.name], s, landed)) for s in specs]
-        deleted = [df.where(F.col(RULE).isNotNull()).select(F.lit(s.name).alias("table_name"),
-                                                            F.concat_ws("/", *s.keys).alias("row_key"), F.col(RULE).alias("rule"))
-                   for s, df in rows]
-        earlier = zone.table(record) if zone.exists(record) else zone.spark.createDataFrame([], RECORD_SCHEMA)
+        gone = earlier(GONE, GONE_SCHEMA)
+        rows = [(s, marked(landed[s.name], s, landed, gone)) for s in specs]
+        name = lambda s: F.lit(s.name).alias("table_name")
+        deleted = [(s, df.where(F.col(RULE).isNotNull())) for s, df in rows]
+        listed = [df.select(name(s), F.concat_ws("/", *s.keys).alias("row_key"), F.col(RULE).alias("rule")) for s, df in deleted]
+        keys = [df.select(name(s), F.array(*[F.col(k).cast("string") for k in s.keys]).alias("key_values")) for s, df in deleted if s.name in parents]
         return ({s.landed_name: df.where(F.col(RULE).isNull()).drop(RULE) for s, df in rows}
-                | {record: reduce(DataFrame.unionByName, deleted, earlier).distinct()})
+                | {record: reduce(DataFrame.unionByName, listed, earlier(record, RECORD_SCHEMA)).distinct(),
+                   GONE: reduce(DataFrame.unionByName, keys, gone).distinct()})
 
-    purge_tables(zone, [*(s.landed_name for s in specs), record], survivors, copies)
+    purge_tables(zone, [*(s.landed_name for s in specs), record, GONE], survivors, copies)
     return zone.table(record)

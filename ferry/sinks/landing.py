@@ -24,40 +24,34 @@ table untouched.  The cost is that of the touched partitions, not the table.
 A table's newest change time is kept as a table property (its high-water
 mark): a swap promotes a staging table without one and a partition
 replacement clears it first, so a mark is only ever present for the content
-it was recorded on.  One writer per landed table at a time: staging names are
+it was recorded on.
+
+Tables that depend on each other can be replaced together (``replace_together``): once
+all are staged, the set is marked, and any later write completes it first.  One writer per landed table at a time: staging names are
 per table, not per run.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ferry.session import checkpoint_root
+from ferry.sinks.versions import VersionedCopy
 
 STAGING_SUFFIX = "_reload"
 BACKUP_SUFFIX = "_dpl_old"
 # Table property set on a partition staging table once it is completely written.
 READY_PROPERTY = "ferry.staging.ready"
 _TRACK_PARTITIONS = "spark.sql.hive.manageFilesourcePartitions"
+# Names the tables of a purge whose survivors are all staged.
+REPLACED_TOGETHER = "purge_ready"
 # Table property holding a landed table's newest change time, per column.
 WATERMARK_PREFIX = "ferry.high_water_mark."
 
 
-def _sql_literal(value) -> str:
-    import datetime as dt
-    if value is None:
-        return "NULL"
-    if isinstance(value, dt.datetime):
-        return f"TIMESTAMP '{value.isoformat(sep=' ')}'"
-    if isinstance(value, dt.date):
-        return f"DATE '{value.isoformat()}'"
-    if isinstance(value, (int, float)):
-        return repr(value)
-    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 class LandingZone:
     """The database that holds the landed tables of one system (or the views of
     one consumer).  Tables are managed Parquet tables in the session catalog."""
@@ -181,6 +175,7 @@ class LandingZone:
         """Overwrite the partitions of ``table`` for which ``df`` has rows with
         exactly those rows; every other partition stays.  ``df`` may read
         ``table``: it is staged first, which also cuts its lineage."""
+        self.finish_together()
         self.recover(table)
         parts = self.partition_columns(table)
         if not parts:
@@ -195,6 +190,7 @@ class LandingZone:
                 partition_by: list[str] | None = None) -> None:
         """Load ``df`` into staging, keep the live table as the only backup, and
         promote staging to live.  ``df`` may read the live table."""
+        self.finish_together()
         self.recover(table)
         staging, backup = table + STAGING_SUFFIX, table + BACKUP_SUFFIX
         self.write(df, staging, partition_by)
@@ -206,26 +202,48 @@ class LandingZone:
                 self.drop(table)
         self.rename(staging, table)
 
-    def empty_partition(self, table: str, values: dict) -> None:
-        """Remove every row of one partition (a static partition overwrite with
-        no rows); other partitions stay.  Running it again changes nothing."""
-        parts = self.partition_columns(table)
-        data_cols = [f for f in self.table(table).schema.fields if f.name not in parts]
-        from pyspark.sql import types as T
-        empty = self.spark.createDataFrame([], T.StructType(data_cols))
-        view = f"__empty_{table}"
-        empty.createOrReplaceTempView(view)
-        try:
-            spec = ", ".join(f"`{c}` = {_sql_literal(values[c])}" for c in parts)
-            cols = ", ".join(f"`{f.name}`" for f in data_cols)
-            self.spark.sql(f"INSERT OVERWRITE TABLE {self.qualified(table)} PARTITION ({spec}) "
-                           f"SELECT {cols} FROM `{view}`")
-        finally:
-            self.spark.catalog.dropTempView(view)
+    def replace_together(self, tables: dict[str, DataFrame], copies: dict[str, Callable[[], DataFrame]] | None = None) -> None:
+        """Replace several tables, without backups, and governed copies made from them.
+
+        Every new content is staged before any table is replaced, so each may read all of them as they were; copies are made
+        from what is staged (``staged``).  A stop before the set is complete changes nothing; after it, the next write finishes
+        the set.  Views switch to their new copies before the tables behind them are replaced.
+        """
+        self.finish_together()
+        for table in tables:
+            self.recover(table)
+        for table, df in tables.items():
+            self.write(df, table + STAGING_SUFFIX)
+        slots = {copy: VersionedCopy(self, copy).stage(derive()) for copy, derive in (copies or {}).items()}
+        rows = [*slots.items(), *((t, None) for t in tables)]
+        self.swap_in(self.spark.createDataFrame(rows, "table_name string, version string"), REPLACED_TOGETHER, keep_backup=False)
+        self.finish_together()
+
+    def staged(self, table: str) -> DataFrame:
+        return self.table(table + STAGING_SUFFIX)
+
+    def finish_together(self) -> None:
+        """Complete a set of replacements that stopped after all its tables were staged."""
+        if not self.exists(REPLACED_TOGETHER):
+            return
+        rows = self.table(REPLACED_TOGETHER).collect()
+        for row in rows:
+            if row["version"]:
+                copy = VersionedCopy(self, row["table_name"])
+                copy.switch(row["version"])
+                copy.drop_previous()
+        for row in rows:
+            table = row["table_name"]
+            if not row["version"] and self.exists(table + STAGING_SUFFIX):
+                self.drop(table + BACKUP_SUFFIX)
+                self.drop(table)
+                self.rename(table + STAGING_SUFFIX, table)
+        self.drop(REPLACED_TOGETHER)
 
     def add_column_if_missing(self, table: str, column: str, sql_type: str = "STRING") -> bool:
         """Add a nullable column in place when the table lacks it; existing rows
         read NULL.  Returns whether a column was added (so reruns are no-ops)."""
+        self.finish_together()
         if column in self.table(table).columns:
             return False
         self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD COLUMNS (`{column}` {sql_type})")
@@ -233,7 +251,7 @@ class LandingZone:
 
     # High-water marks ---------------------------------------------------------------------
 
-    def _property(self, table: str, key: str) -> str | None:
+    def property(self, table: str, key: str) -> str | None:
         for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table)}").collect():
             if r["key"] == key:
                 return r["value"]
@@ -250,7 +268,7 @@ class LandingZone:
         """
         if not self.exists(table):
             return False, None
-        value = self._property(table, f"{WATERMARK_PREFIX}{column}")
+        value = self.property(table, f"{WATERMARK_PREFIX}{column}")
         if value is None:
             return False, None
         return True, (None if value == "" else int(value))
