@@ -119,6 +119,10 @@ class IdentityLookups:
         self._cache[name] = lk
         return lk
 
+    def organisation(self) -> DataFrame:
+        """Cost centre and department per client and user name."""
+        return self._prepare("org").df
+
     def attach_bot(self, df: DataFrame, col: str) -> DataFrame:
         """Adds ``__bot_<col>``: TRUE when the value is a listed robot id."""
         flag = f"__bot_{col}"

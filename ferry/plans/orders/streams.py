@@ -16,12 +16,16 @@ from pyspark.sql import functions as F
 from ferry.operators import masking
 from ferry.plans.orders import specs
 from ferry.sinks import LandingZone
-from ferry.streaming import append_stream, distinct_count_stream, upsert_stream
+from ferry.sources import read_change_stream
+from ferry.sources.schemas import DECLARED
+from ferry.streaming import BUCKET, append_stream, distinct_count_stream, upsert_stream
 
 # Streamed tables live in a database of their own per change source: a
 # stream's checkpoint belongs to its target table, and the batch loads rebuild
 # ``pr1.doc_head_pr1`` at will.
 STREAM_DATABASE = "pr1_stream"
+# Partitions of the streamed headers, by a hash of their key; more for larger tables.
+KEY_BUCKETS = 16
 REDACTED_COLUMNS = ["sold_to", "created_by", "changed_by", "header_text"]
 
 
@@ -35,17 +39,26 @@ def _hist_stream(spark: SparkSession, source_dir: str, max_files: int | None = N
     return specs.source(spark, source_dir).stream("doc_head_hist", max_files)
 
 
+def upsert_headers(spark: SparkSession, source_dir: str, zone: LandingZone, log: str, max_files: int | None = None,
+                   max_batches: int | None = None) -> DataFrame:
+    """Header changes from the files that ``log`` names, upserted batch by batch into ``doc_head_pr1`` of ``zone``.
+
+    The table starts as the header snapshot with a NULL flag.  A batch takes ``max_files`` files, and rewrites only the partitions
+    of the keys it changes.  After ``max_batches`` batches the stream stops; called again, it goes on with the rest.
+    """
+    src, table = specs.source(spark, source_dir), specs.HEAD.landed_name
+    changes = read_change_stream(spark, log, DECLARED["doc_head_hist"], max_files)
+    upsert_stream(changes, zone, table, specs.HEADER_KEYS, buckets=KEY_BUCKETS, max_batches=max_batches,
+                  initial=lambda: src.doc_head.withColumn("dml_flag", F.lit(None).cast("string")))
+    return zone.table(table).drop("change_seq", BUCKET)
+
+
 def delta_stream_head(spark: SparkSession, source_dir: str) -> DataFrame:
     """Header changes upserted batch by batch into ``doc_head_pr1`` of the
     streaming landing database, which starts as the header snapshot with a
     NULL flag.  No look-back applies: late changes still win when they are
     newer than the stored row."""
-    zone = stream_zone(spark, source_dir)
-    src = specs.source(spark, source_dir)
-    table = specs.HEAD.landed_name
-    upsert_stream(_hist_stream(spark, source_dir), zone, table, specs.HEADER_KEYS,
-                  initial=lambda: src.doc_head.withColumn("dml_flag", F.lit(None).cast("string")))
-    return zone.table(table).drop("change_seq")
+    return upsert_headers(spark, source_dir, stream_zone(spark, source_dir), f"{source_dir.rstrip('/')}/doc_head_hist[.]parquet")
 
 
 def redacted_changes_stream(spark: SparkSession, source_dir: str) -> DataFrame:

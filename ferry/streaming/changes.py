@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,26 +28,41 @@ from ferry.operators import cdc
 from ferry.sinks import LandingZone
 
 
-def _run(writer, available_now: bool) -> StreamingQuery:
+# Column that a table partitioned by its keys is partitioned by.
+BUCKET = "key_bucket"
+
+
+def _run(writer, available_now: bool, stopped: Callable[[], bool] = lambda: False) -> StreamingQuery:
     if available_now:
         writer = writer.trigger(availableNow=True)
     q = writer.start()
     if available_now:
-        q.awaitTermination()
+        try:
+            q.awaitTermination()
+        except StreamingQueryException:
+            if not stopped():
+                raise
     return q
 
 
 def upsert_stream(changes: DataFrame, zone: LandingZone, table: str, keys: Sequence[str],
                   initial: Callable[[], DataFrame] | None = None, ts: str = "change_ts", seq: str = "change_seq",
-                  checkpoint: str | None = None, available_now: bool = True) -> StreamingQuery:
+                  checkpoint: str | None = None, available_now: bool = True, buckets: int | None = None,
+                  max_batches: int | None = None) -> StreamingQuery:
     """Upsert each micro-batch of ``changes`` into ``table``.
 
     When the table does not exist yet it is created from ``initial()`` (with a
     NULL ``seq`` column added if missing) before the stream starts; the
     checkpoint is tied to the table, so an existing table resumes its stream.
-    Every batch goes through a staged swap of the table.
+
+    With ``buckets`` a new table is partitioned by a hash of its keys (column ``key_bucket``), and a batch reads and
+    rewrites only the partitions of the keys it changes; choose as many as keep a partition at a few hundred MB.
+    Without it every batch goes through a staged swap of the table.
+
+    ``max_batches`` stops the stream after so many finished batches; the next start goes on with the rest.
     """
     checkpoint = checkpoint or zone.checkpoint_location(table)
+    bucketed = lambda df: df.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")) if buckets else df
     if not zone.exists(table):
         zone.recover(table)
     if not zone.exists(table):
@@ -55,14 +71,24 @@ def upsert_stream(changes: DataFrame, zone: LandingZone, table: str, keys: Seque
         start = initial()
         if seq not in start.columns:
             start = start.withColumn(seq, F.lit(None).cast("bigint"))
-        zone.swap_in(start, table)
+        zone.swap_in(bucketed(start), table, partition_by=[BUCKET] if buckets else None)
+    finished: list[int] = []
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        if len(finished) == max_batches:
+            raise InterruptedError(f"stopped after {max_batches} batches as asked")
         zone.recover(table)
-        zone.swap_in(cdc.delta_upsert(zone.table(table), batch, keys, ts, seq), table)
+        if buckets:
+            batch = bucketed(batch)
+            touched = [r[BUCKET] for r in batch.select(BUCKET).distinct().collect()]
+            if touched:
+                zone.replace_partitions(cdc.delta_upsert(zone.table(table).where(F.col(BUCKET).isin(touched)), batch, keys, ts, seq), table)
+        else:
+            zone.swap_in(cdc.delta_upsert(zone.table(table), batch, keys, ts, seq), table)
+        finished.append(batch_id)
 
     writer = changes.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
-    return _run(writer, available_now)
+    return _run(writer, available_now, lambda: len(finished) == max_batches)
 
 
 def append_stream(rows: DataFrame, zone: LandingZone, table: str, checkpoint: str | None = None,

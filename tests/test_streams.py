@@ -67,3 +67,22 @@ def test_distinct_counts_ignore_copies_in_later_batches(spark, odd):
     hist.repartition(2).write.mode("append").parquet(out)
     distinct_count_stream(_stream(spark, out), ["client", "dml_flag"], "change_seq", zone, "counts")
     assert_same(zone.table("counts"), duckdb_over(odd), streams.CHANGE_COUNTS_STREAM_SQL)
+
+
+def test_a_stopped_stream_goes_on_and_a_batch_rewrites_only_its_partitions(spark, odd):
+    _, out, pieces = _split_source(spark, odd, 2)
+    zone, keys = LandingZone.for_session(spark, "stream_tests_buckets"), ["client", "doc_no"]
+    head = SourceFolder(spark, odd).doc_head.withColumn("dml_flag", F.lit(None).cast("string"))
+    run = lambda **kw: upsert_stream(_stream(spark, out), zone, "heads", keys, initial=lambda: head, buckets=8, **kw)
+    for piece in (pieces[0], pieces[1], pieces[0]):
+        piece.coalesce(1).write.mode("append").parquet(out)
+    run(max_batches=2)
+    assert not zone.table("heads").isEmpty()
+    rest = run()
+    assert [p["batchId"] for p in rest.recentProgress if p["numInputRows"]] == [2]
+    assert_same(zone.table("heads").drop("change_seq", "key_bucket"), duckdb_over(odd), streams.DELTA_STREAM_HEAD_SQL)
+    before = set(zone.table("heads").inputFiles())
+    spark.read.parquet(out).limit(1).withColumn("change_ts", F.timestamp_seconds(F.lit(4_000_000_000))).coalesce(1).write.mode("append").parquet(out)
+    run()
+    changed = before - set(zone.table("heads").inputFiles())
+    assert len({f.rsplit("/", 2)[1] for f in changed}) == 1
