@@ -11,8 +11,10 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ferry.sources.files import deviations, stored_columns
 from ferry.sources.schemas import DECLARED
 
 # Rows per round trip when a change source is fetched over JDBC.
@@ -71,6 +73,12 @@ def extract_scan(spark: SparkSession, source: SourceSpec) -> DataFrame:
         return df
     df = spark.read.options(**source.options).format(source.fmt).load(source.path)
     check_schema(df.schema, source.schema, source.name)
+    # Spark took the schema of one file; if there are more, each has to agree.
+    if source.fmt == "parquet" and len(df.inputFiles()) > 1:
+        wrong = deviations(F.col("columns"), source.schema)
+        found = stored_columns(spark, source.path).select("path", wrong.alias("wrong")).where(F.size("wrong") > 0).first()
+        if found:
+            raise SchemaMismatch(f"{source.name}: columns {found['wrong']} of {found['path']} differ from those declared")
     return df
 
 
