@@ -186,6 +186,14 @@ class LandingZone:
         self.spark.sql(f"ALTER TABLE {self.qualified(staging)} SET TBLPROPERTIES ('{READY_PROPERTY}' = 'true')")
         self._copy_partitions(table)
 
+    def empty_partition(self, table: str, value: str) -> None:
+        """Remove every row of one partition of a table with one text partition column; the others stay."""
+        (column,) = self.partition_columns(table)
+        types = {f.name: f.dataType.simpleString() for f in self.table(table).schema.fields if f.name != column}
+        nothing = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in types.items())
+        self.forget_high_water_mark(table)
+        self.spark.sql(f"INSERT OVERWRITE TABLE {self.qualified(table)} PARTITION (`{column}` = :value) SELECT {nothing} WHERE false", {"value": value})
+
     def swap_in(self, df: DataFrame, table: str, keep_backup: bool = True,
                 partition_by: list[str] | None = None) -> None:
         """Load ``df`` into staging, keep the live table as the only backup, and
