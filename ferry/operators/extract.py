@@ -12,6 +12,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ferry.operators.intervals import BIN, in_bins
 from ferry.spec import ColumnSpec
 
 
@@ -53,9 +54,12 @@ def extract_filter(df: DataFrame, time_filter: str | Column | None = None,
 
 
 def extract_by_parent(child: DataFrame, parent: DataFrame, condition: str | Column,
-                      parent_filter: str | Column | None = None) -> DataFrame:
+                      parent_filter: str | Column | None = None, within: tuple[str, str, str] | None = None) -> DataFrame:
     """Child rows with at least one parent meeting ``condition`` and ``parent_filter``.
 
+    ``within`` names a time column of the child and the two of the parent that it has to lie between (both ends included);
+    stated here instead of in the condition, only rows near each other are compared.
+
     Child columns are qualified ``c.``, parent ones ``p.``.  A semi join: each
     child row appears once however many parents match, and no parent column
     is emitted.  Spark joins by the equalities of the condition.
@@ -63,8 +67,17 @@ def extract_by_parent(child: DataFrame, parent: DataFrame, condition: str | Colu
     p = parent.alias("p")
     if parent_filter is not None:
         p = p.filter(_as_column(parent_filter))
-    return child.alias("c").join(p, _as_column(condition), "left_semi").select(
-        *[F.col(f"c.`{n}`").alias(n) for n in child.columns])
+    return join_parents(child, p, _as_column(condition), within, "left_semi")
+
+
+def join_parents(child: DataFrame, parent: DataFrame, condition: Column, within: tuple[str, str, str] | None, how: str) -> DataFrame:
+    """Semi or anti join of ``child`` (``c.``) with the parents (``p.``) that meet the condition."""
+    columns = child.columns
+    if within:
+        at, start, end = within
+        child, parent = in_bins(child, at, parent, start, end)
+        condition = condition & F.expr(f"c.`{BIN}` = p.`{BIN}` AND c.`{at}` BETWEEN p.`{start}` AND p.`{end}`")
+    return child.alias("c").join(parent.alias("p"), condition, how).select(*[F.col(f"c.`{n}`").alias(n) for n in columns])
 
 
 def extract_limit(df: DataFrame, n: int, order_by: Sequence[str] | None = None) -> DataFrame:

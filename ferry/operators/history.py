@@ -50,6 +50,25 @@ def with_previous(rows: DataFrame, keys: Sequence[str], ts: str, seq: str, colum
             .drop(DAY, "__copy", "__same_day", "__earlier"))
 
 
+def version_at(facts: DataFrame, versions: DataFrame, keys: Sequence[str], ts: str, rank: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """``facts`` with ``version``, the newest version of their key that isn't later than their own ``ts``, and ``versioned``.
+
+    ``version`` is a struct of ``ts``, ``rank`` and ``columns``, NULL if all versions are later; ``versioned`` tells whether the key has
+    any.  Of versions with equal ``ts`` the last by ``rank`` counts (NULLs lose).  Each fact stays one row.
+    """
+    carried = versions.select(*keys, ts, F.struct(ts, *rank, *columns).alias("__version"))
+    own = facts.select(*keys, ts, F.struct(*facts.columns).alias("__fact"))
+    days = _by_day(carried.unionByName(own, allowMissingColumns=True), ts)
+    upto = (Window.partitionBy(*keys, DAY).orderBy(ts, F.col("__fact").isNotNull(), "__version")
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    newest = days.groupBy(*keys, DAY).agg(F.max("__version").alias("__last"))
+    key = Window.partitionBy(*keys)
+    before = newest.select(*keys, DAY, (F.count("__last").over(key) > 0).alias("versioned"),
+                           F.last("__last", ignorenulls=True).over(key.orderBy(DAY).rowsBetween(Window.unboundedPreceding, -1)).alias("__earlier"))
+    return (days.withColumn("__same_day", F.last("__version", ignorenulls=True).over(upto)).where("__fact IS NOT NULL")
+            .join(before, [*keys, DAY], "left").select("__fact.*", F.coalesce("__same_day", "__earlier").alias("version"), "versioned"))
+
+
 def changed_columns(columns: Sequence[str]) -> Column:
     """Names of the columns that differ from ``previous``, joined by commas; NULL without a previous change."""
     differs = [F.when(~F.col(c).eqNullSafe(F.col(f"previous.{c}")), F.lit(c)) for c in columns]

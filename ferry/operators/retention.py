@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ferry.functions import is_true, not_true
+from ferry.operators.extract import join_parents
 from ferry.operators.lookups import lookup_join
 
 
@@ -37,16 +38,17 @@ def _parent_matches(parent: DataFrame, on: Sequence[str] | Column, predicate: st
 
 
 def purge_by_parent(child: DataFrame, parent: DataFrame, on: Sequence[str] | Column,
-                    predicate: str | Column | None) -> DataFrame:
+                    predicate: str | Column | None, within: tuple[str, str, str] | None = None) -> DataFrame:
     """Delete a child row when a parent row matching ``on`` meets ``predicate``.
 
+    With a condition, ``within`` can name a time column of the child and the two of the parent that it has to lie between.
+
     ``on`` is a list of shared key columns or a condition over ``c.``/``p.``.
     Orphans survive; a child with several matching parents is deleted once.
     """
     matches = _parent_matches(parent, on, predicate)
     if isinstance(on, Column):
-        return child.alias("c").join(matches, on, "left_anti").select(
-            *[F.col(f"c.`{n}`").alias(n) for n in child.columns])
+        return join_parents(child, matches, on, within, "left_anti")
     return lookup_join(child, matches, list(on), "left_anti")
 
 

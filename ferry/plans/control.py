@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ferry.operators import reports
-from ferry.plans.orders.specs import CONSUMER
+from ferry.operators.intervals import join_within
+from ferry.plans.orders.specs import CONSUMER, SYSTEM
 
 # Tables that name people; no consumer gets them.
 IDENTITY_TABLES = ("sys_users", "user_org", "person_dept")
@@ -88,3 +90,18 @@ SELECT r.run_id, coalesce(string_agg(CAST(o.step_id AS VARCHAR), ',' ORDER BY o.
 FROM (SELECT DISTINCT run_id FROM step_log) r LEFT JOIN open o ON o.run_id = r.run_id
 GROUP BY r.run_id
 """
+
+
+def changes_during_runs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Header changes between the first and the last finished step of a run of PR1: landed headers and items may show different moments."""
+    done = _table(spark, source_dir, "step_log").where((F.col("system") == SYSTEM) & (F.col("completed") == "X") & F.col("end_time").isNotNull())
+    runs = done.groupBy("run_id").agg(F.min("end_time").alias("began"), F.max("end_time").alias("ended"))
+    changes = _table(spark, source_dir, "doc_head_hist").select("change_seq", "client", "doc_no", "change_ts").distinct()
+    return join_within(changes, runs, "change_ts", "began", "ended").select("run_id", *changes.columns)
+
+
+CHANGES_DURING_RUNS_SQL = """
+WITH runs AS (SELECT run_id, min(end_time) AS began, max(end_time) AS ended FROM step_log
+              WHERE source = 'PR1' AND completed = 'X' AND end_time IS NOT NULL GROUP BY run_id)
+SELECT DISTINCT run_id, change_seq, client, doc_no, change_ts FROM doc_head_hist JOIN runs ON change_ts BETWEEN began AND ended
+"""

@@ -39,7 +39,7 @@ def full_load_frame(source: DataFrame, spec: TableSpec, load_ts: Column, parent:
     if spec.parent is not None:
         if parent is None:
             raise ValueError(f"{spec.name} needs its parent table {spec.parent.parent}")
-        df = extract.extract_by_parent(df, parent, spec.parent.condition, spec.parent.parent_filter)
+        df = extract.extract_by_parent(df, parent, spec.parent.condition, spec.parent.parent_filter, spec.parent.within)
     df = extract.extract_columns(df, spec.columns)
     df = extract.extract_limit(df, limit, spec.keys)
     return extract.stamp_load_ts(df, load_ts)

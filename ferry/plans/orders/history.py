@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferry.operators import masking
-from ferry.operators.history import changed_columns, validity_periods, with_previous
+from ferry.operators.history import changed_columns, validity_periods, version_at, with_previous
 from ferry.plans.orders import specs
 
 VERSION_COLUMNS = ["client", "doc_no", "doc_type", "sales_org", "sold_to", "created_by", "created_on", "changed_by", "net_value",
@@ -65,3 +65,37 @@ SELECT e.change_seq, e.client, e.doc_no, e.change_ts,
 FROM e LEFT JOIN (SELECT DISTINCT ON (client, user_name) * FROM sys_users WHERE source = '{specs.SOURCE}') u
   ON u.client = e.client AND u.user_name = e.changed_by
 """
+
+
+STATE_COLUMNS = ["doc_type", "sold_to", "net_value", "currency"]
+
+
+def items_with_header_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each item with its header as it stood when the item last changed.
+
+    ``header_state``: known, deleted by then, unlogged if the header only has later versions, none if it has no version.
+    """
+    src = specs.source(spark, source_dir)
+    versions = src.doc_head_hist.unionByName(src.doc_head, allowMissingColumns=True)
+    items = src.doc_item.select(*specs.ITEM_KEYS, "change_ts")
+    found = version_at(items, versions, specs.HEADER_KEYS, "change_ts", ["change_seq"], ["dml_flag", *STATE_COLUMNS])
+    state = (F.when(F.col("version").isNull(), F.when(F.col("versioned"), "unlogged").otherwise("none"))
+             .when(F.col("version.dml_flag") == "D", "deleted").otherwise("known"))
+    known = [F.when(F.col("header_state") == "known", F.col(f"version.{c}")).alias("header_net_value" if c == "net_value" else c) for c in STATE_COLUMNS]
+    return found.withColumn("header_state", state).select(*specs.ITEM_KEYS, "change_ts", "header_state",
+                                                          F.col("version.change_ts").alias("header_change_ts"), *known)
+
+
+ITEMS_WITH_HEADER_STATE_SQL = """
+WITH v AS (SELECT client, doc_no, change_ts, 1 AS logged, change_seq, dml_flag, doc_type, sold_to, net_value, currency FROM doc_head_hist
+           UNION ALL SELECT client, doc_no, change_ts, 0, NULL, NULL, doc_type, sold_to, net_value, currency FROM doc_head),
+counted AS (SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY client, doc_no, change_ts ORDER BY logged DESC, change_seq DESC) = 1),
+j AS (SELECT i.client, i.doc_no, i.item_no, i.change_ts, v.change_ts AS header_change_ts, v.doc_type, v.sold_to, v.net_value, v.currency,
+             CASE WHEN v.change_ts IS NOT NULL THEN CASE WHEN v.dml_flag = 'D' THEN 'deleted' ELSE 'known' END
+                  WHEN EXISTS (SELECT 1 FROM counted c WHERE c.client = i.client AND c.doc_no = i.doc_no) THEN 'unlogged' ELSE 'none' END AS header_state
+      FROM doc_item i ASOF LEFT JOIN counted v ON i.client = v.client AND i.doc_no = v.doc_no AND i.change_ts >= v.change_ts)
+SELECT client, doc_no, item_no, change_ts, header_state, header_change_ts, CASE WHEN header_state = 'known' THEN doc_type END AS doc_type,
+       CASE WHEN header_state = 'known' THEN sold_to END AS sold_to, CASE WHEN header_state = 'known' THEN net_value END AS header_net_value,
+       CASE WHEN header_state = 'known' THEN currency END AS currency
+FROM j
+"""

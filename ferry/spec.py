@@ -51,6 +51,8 @@ class ParentRule:
     parent_filter: str | None = None
     # Shared key columns when the condition is plain equality on them.
     keys: tuple[str, ...] = ()
+    # A child's time column and the parent's first and last moment that it has to lie between.
+    within: tuple[str, str, str] | None = None
 
 
 @dataclass(frozen=True)
