@@ -22,24 +22,39 @@ from ferry.llm.storage import table
 
 SAMPLES = 64
 SEED = 11
-# Random numbers are read from a table of 2^16 draws; a hash of term and sample is the place.
-DRAWS = 16
 # Terms weighed at a time, which bounds the memory that a long text needs.
 BLOCK = 1 << 13
 REMEMBERED = 500_000
 EDGE = 0x51ED270B35A1
+# Tells levels of one term apart.
+STEP = np.uint64(0x94D049BB133111EB)
+
+
+def uniform(hashes: np.ndarray) -> np.ndarray:
+    """Numbers between 0 and 1, both excluded."""
+    return ((hashes >> np.uint64(11)).astype(np.float64) + 0.5) / (1 << 53)
+
+
+def mixed(hashes: np.ndarray) -> np.ndarray:
+    hashes = (hashes ^ hashes >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    hashes = (hashes ^ hashes >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    return hashes ^ hashes >> np.uint64(31)
 
 
 class Fingerprinter:
-    """Draws fingerprints; remembers word hashes."""
+    """Draws fingerprints; remembers word hashes.
+
+    Consistent weighted sampling gives each term and sample two gamma-distributed numbers r and c and a uniform b, and
+    takes the term with the smallest a = c / exp(r (level + 1 - b)), where level = floor(log(weight) / r + b).  For weight 1 the level is 0
+    and a is exponentially distributed.  So a is drawn first, straight from a hash, which settles all
+    terms that occur once by comparing hashes.  For the others c, r and b are drawn to match it:
+    c = a + e1, r = log(c / a) + e2, b = 1 - log(c / a) / r, with exponential e1 and e2.
+    """
 
     def __init__(self, samples: int = SAMPLES, seed: int = SEED):
         rng = np.random.default_rng(seed)
-        self.r = rng.gamma(2.0, 1.0, 1 << DRAWS)
-        self.log_c = np.log(rng.gamma(2.0, 1.0, 1 << DRAWS))
-        self.beta = rng.random(1 << DRAWS)
-        self.once = (self.log_c + self.r * (self.beta - 1)).astype(np.float32)
-        self.mixers = rng.integers(1 << 62, size=samples, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+        self.mixers = rng.integers(1 << 62, size=(samples, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+        self.masks = rng.integers(1 << 63, size=(samples, 1), dtype=np.uint64)
         self.words: dict[str, int] = {}
 
     def terms(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -58,24 +73,37 @@ class Fingerprinter:
     def draw(self, text: str | None) -> np.ndarray:
         """The fingerprint: 16 bits for each sample, all zero for a text without words."""
         terms, counts = self.terms(text)
-        least, chosen = np.full(len(self.mixers), np.inf), np.zeros(len(self.mixers), np.uint64)
-        for at in range(0, len(terms), BLOCK):
-            part, weight = terms[at:at + BLOCK], counts[at:at + BLOCK]
-            place = self.mixers[:, None] * part >> np.uint64(64 - DRAWS)
-            rank = self.once[place]
-            if len(more := np.flatnonzero(weight > 1)):
-                r, beta = self.r[place[:, more]], self.beta[place[:, more]]
-                level = np.floor(np.log(weight[more]) / r + beta)
-                rank[:, more] = self.log_c[place[:, more]] - r * (level - beta) - r
-            best = rank.argmin(axis=1)
-            value = rank[np.arange(len(best)), best]
-            spot = place[np.arange(len(best)), best]
-            level = np.floor(np.log(weight[best]) / self.r[spot] + self.beta[spot]).astype(np.uint64)
-            better = value < least
-            least = np.where(better, value, least)
-            chosen = np.where(better, part[best] + level * np.uint64(0x94D049BB133111EB), chosen)
+        samples = np.arange(len(self.mixers))
+        least, chosen = np.full(len(samples), np.inf), np.zeros(len(samples), np.uint64)
+        once = counts == 1
+        for some, weight in ((terms[once], None), (terms[~once], counts[~once])):
+            for at in range(0, len(some), BLOCK):
+                part = some[at:at + BLOCK]
+                drawn = (part ^ self.masks) * self.mixers
+                if weight is None:
+                    best = drawn.argmin(axis=1)
+                    value, level = np.log(-np.log1p(-uniform(drawn[samples, best]))), np.uint64(0)
+                else:
+                    value, level = self.weighed(drawn, np.log(weight[at:at + BLOCK]))
+                    best = value.argmin(axis=1)
+                    value, level = value[samples, best], level[samples, best].astype(np.int64).astype(np.uint64)
+                better = value < least
+                least = np.where(better, value, least)
+                chosen = np.where(better, part[best] + level * STEP, chosen)
         return ((chosen ^ chosen >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(48)).astype(np.uint16)
 
+    @staticmethod
+    def weighed(drawn: np.ndarray, log_weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Logarithm of a, and the level, of terms that occur several times."""
+        a = -np.log1p(-uniform(drawn))
+        second = mixed(drawn)
+        log_c = np.log(a - np.log(uniform(second)))
+        above = log_c - np.log(a)
+        r = above - np.log(uniform(mixed(second)))
+        b = 1 - above / r
+        level = np.floor(log_weight / r + b)
+        return log_c - r * (level + 1 - b), level
+
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """The estimated similarity of two fingerprints, 0 to 1."""

@@ -6,6 +6,8 @@ import hashlib
 import random
 from collections import Counter
 
+import pytest
+
 from ferry.llm import weighted_sampling
 
 SCHEMA = "doc_id long, text string"
@@ -29,6 +31,15 @@ def test_likeness_estimates_the_weighted_similarity():
     assert max(map(abs, errors)) < 0.06 and abs(sum(errors) / len(errors)) < 0.02
 
 
+@pytest.mark.parametrize("seed", [1, 2, 3, 4])
+def test_likeness_of_very_long_texts(seed):
+    """200,000 word pairs of their own each, and 1,000 in common that occur 25 times."""
+    common = " ".join(f"c{i} " * 26 for i in range(1000))
+    a, b = (common + " ".join(f"{name}{i}" for i in range(200_000)) for name in "ab")
+    draws = weighted_sampling.Fingerprinter(samples=512, seed=seed)
+    assert abs(weighted_sampling.likeness(draws.draw(a), draws.draw(b)) - similarity(a, b)) < 0.05
+
+
 def test_long_texts_in_blocks(monkeypatch):
     text = " ".join(map(str, range(3000))) + " 1 2" * 50
     whole = weighted_sampling.Fingerprinter().draw(text)
