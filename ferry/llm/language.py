@@ -133,17 +133,18 @@ def train(docs: DataFrame, sample: int = SAMPLE, text_col: str = "text", lang_co
     """Trains on the documents with text and language.
 
     Document frequencies come from all of them, weights from about ``sample`` documents of up to ``LONGEST_SAMPLED``
-    characters, as many of each language where it has them, chosen by a hash of the text.
+    characters, as many different ones of each language where it has them, chosen by a hash of the text.
     """
     known = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
-    sizes = {r.lang: r["count"] for r in known.groupBy("lang").count().collect()}
+    # Copies of a text share its hash, so they are counted and taken once.
+    sizes = {r.lang: max(r.different, 1) for r in known.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("different")).collect()}
     if not sizes:
         return LanguageModel([], np.zeros((1 << BITS, 0), np.float32), np.zeros(0))
     frequency, total = document_frequencies(known)
     idf = np.log((1 + total) / (1 + frequency)) + 0.1
     part = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, sample / len(sizes) / n))])
     place = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1e6
-    rows = known.where((F.length("text") <= LONGEST_SAMPLED) & (place < part[F.col("lang")])).collect()
+    rows = known.where((F.length("text") <= LONGEST_SAMPLED) & (place < part[F.col("lang")])).distinct().collect()
     rows.sort()
     return fit([r.text for r in rows], [r.lang for r in rows], idf)
 

@@ -2,9 +2,8 @@
 
 A page is a sequence of words and tags.  Words score above zero and tags below, by weights learned from
 pages that mark their article; the contiguous run with the highest sum, found in one scan, is the
-content.  Menus lose because nearly every word of theirs brings tags along.  If the run lies in an element
-that the page marks as its article, the whole element is taken.  Elements that never belong to an
-article (scripts, forms, adverts, reader comments and the like) are left out wherever they stand.
+content.  Menus lose because nearly every word of theirs brings tags along.  Elements that never belong to an
+article (scripts, forms, adverts, reader comments and the like) are left out wherever they stand.  Pages of any length are read whole.
 """
 
 from __future__ import annotations
@@ -29,7 +28,7 @@ LONGEST_SAMPLED = 200_000
 PIECE = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|noscript|template|textarea|title|iframe|svg)\b.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9-]*)(?P<more>(?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>"
+    r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9-]*)(?P<more>(?:=\s*(?:\"[^\"]*\"|'[^']*'|[^\s>]*)|[^=>])*+)>"
     r"|<[a-z/!?][^>]*>?", re.I | re.S)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 # Names of elements, and words in their class, id or role, that mark what isn't part of an article.
@@ -40,6 +39,8 @@ LEFT_OUT_NAMES = re.compile(
 BLOCKS = {"address", "article", "blockquote", "body", "center", "dd", "details", "div", "dl", "dt", "fieldset", "figcaption", "figure",
           "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "html", "li", "main", "ol", "p", "pre", "section", "summary", "table",
           "tbody", "td", "tfoot", "th", "thead", "tr", "ul"} | LEFT_OUT
+# Within an article these hold its text, whatever their class is called.
+TEXT_BLOCKS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "figure", "figcaption", "table", "span", "em", "strong", "b", "i", "a", "code"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 # A new one of these, or any block, ends one that is open.
 SELF_ENDING = {"p", "li", "dt", "dd", "option"}
@@ -59,7 +60,7 @@ class Part:
 def parts(page: str) -> list[Part]:
     """The tags and texts of a page in order; broken markup never hides what follows it."""
     found: list[Part] = []
-    at = block = article = articles = depth = 0
+    at = block = article = articles = nested = depth = 0
     skipped, context = "", "body"
 
     def text(upto: int) -> None:
@@ -82,14 +83,13 @@ def parts(page: str) -> list[Part]:
                 skipped = ""
         elif opens and tag not in VOID and tag not in ("html", "body", "main") and (
                 tag in LEFT_OUT or tag == "header" and not article
-                or "=" in m["more"] and any(LEFT_OUT_NAMES.search("".join(n)) for n in NAMES.findall(m["more"]))):
+                or "=" in m["more"] and not (article and tag in TEXT_BLOCKS) and any(LEFT_OUT_NAMES.search("".join(n)) for n in NAMES.findall(m["more"]))):
             skipped, depth = tag, 1
         elif tag in ("article", "main"):
-            if opens and not article:
+            nested = nested + 1 if opens else max(nested - 1, 0)
+            if opens and nested == 1:
                 articles += 1
-                article = articles
-            elif not opens:
-                article = 0
+            article = articles if nested else 0
         if tag in BLOCKS:
             block += 1
             context = tag if opens else "body"
@@ -141,21 +141,20 @@ def main_text(page: str | None, weights: ContentWeights) -> str:
     """The text of the content region: one line a block, white space as single spaces; empty if a page has none."""
     listed = parts(page or "")
     start, end = best_run([weights.score(p) for p in listed])
-    chosen = listed[start:end]
-    if marked := Counter(p.article for p in chosen if p.article and p.kind.startswith("word")):
-        chosen = [p for p in listed if p.article == marked.most_common(1)[0][0]]
     lines: dict[int, list[str]] = {}
-    for p in chosen:
+    for p in listed[start:end]:
         if not p.left_out and p.text:
             lines.setdefault(p.block, []).append(p.text)
     return "\n".join(line for texts in lines.values() if (line := " ".join("".join(texts).split())))
 
 
 def train(pages: DataFrame, sample: int = SAMPLE, html_col: str = "html") -> ContentWeights:
-    """Learns from about ``sample`` pages of up to ``LONGEST_SAMPLED`` characters that hold an article element, chosen by a hash."""
+    """Learns from about ``sample`` different pages of up to ``LONGEST_SAMPLED`` characters that hold an article element, chosen by a hash."""
     marked = pages.select(F.col(html_col).alias("page")).where(F.col("page").contains("<article") & (F.length("page") <= LONGEST_SAMPLED))
-    share = min(1.0, sample / max(marked.count(), 1))
-    return learn(sorted(r.page for r in marked.where(F.pmod(F.xxhash64("page"), F.lit(1_000_000)) < share * 1e6).collect()))
+    # Copies of a page share its hash, so they are counted and taken once.
+    different = marked.agg(F.approx_count_distinct(F.xxhash64("page"))).first()[0]
+    share = min(1.0, sample / max(different, 1))
+    return learn(sorted(r.page for r in marked.where(F.pmod(F.xxhash64("page"), F.lit(1_000_000)) < share * 1e6).distinct().collect()))
 
 
 def extracted(page: Column, weights: ContentWeights) -> Column:

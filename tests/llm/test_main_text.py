@@ -39,9 +39,25 @@ def test_layouts(page, weights):
     assert m.main_text(page, weights) == WANT
 
 
+@pytest.mark.parametrize("inside,want", [
+    ("<p>Before the quoted post, some words.<article><p>Quoted post of a few words.</article><p>And the rest of the outer one.",
+     "Before the quoted post, some words.\nQuoted post of a few words.\nAnd the rest of the outer one."),
+    ("<p>First post of several words here.</article><article><p>Second post of several words here.",
+     "First post of several words here.\nSecond post of several words here."),
+    ("<p title=it's>Text after an apostrophe stays.<p>So does what's next to it.", "Text after an apostrophe stays.\nSo does what's next to it."),
+    ("<p class='related work'>Related work on notices and menus.<p id=share>Share of words.", "Related work on notices and menus.\nShare of words.")])
+def test_nothing_of_an_article_is_lost(inside, want, weights):
+    assert m.main_text(f"{MENU}<article>{inside}</article><footer>end</footer>", weights) == want
+
+
 def test_odd_pages(spark, weights):
     pages = [None, "", " ", "<", "<p", "just words", "<p>a < b > c</p>", "<script>x", "<p title=\"a>b", "<div>" * 50000 + "deep words", "word " * 100000]
     rows = spark.createDataFrame([(i, p, "t") for i, p in enumerate(pages)], "page_id long, html string, text string")
     got = [r[0] for r in rows.select(m.extracted(rows.html, weights)).collect()]
     assert got[:8] == ["", "", "", "<", "", "just words", "a < b > c", ""] and got[9] == "deep words" and len(got[10]) == 499999
     assert m.train(rows.limit(0)).word == {}
+
+
+def test_copies_of_a_page_are_learned_from_once(spark):
+    pages = spark.createDataFrame([(f"<p>x<article><p>{i if i > 50 else 0} words</article>",) for i in range(100)], "html string")
+    assert m.train(pages) == m.train(pages.distinct())
