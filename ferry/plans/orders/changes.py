@@ -134,7 +134,7 @@ WHERE h.change_ts < {BOUND_SQL} AND h.change_ts > t.change_ts
 
 def delta_load_head(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land the headers with a NULL flag, then merge the changes of the
-    ten-minute look-back window, rewriting only the creation months they touch."""
+    ten-minute look-back window."""
     src = _src(spark, source_dir)
     zone = specs.landing(spark)
     loads.land(zone, _target(src), specs.HEAD)
