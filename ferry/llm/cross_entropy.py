@@ -1,13 +1,13 @@
 """Documents scored by cross-entropy difference between two word-pair models.
 
 A target model is counted on the documents one wants more of, a background model on all documents.
-They share one vocabulary, words hashed to 2^18 numbers, and one smoothing.  A document's score is the
+They share one vocabulary, all words of the corpus, and one smoothing.  A document's score is the
 mean over its words of the target model's loss less the background model's: below zero it is more like the target.
 Its own occurrences are taken out of the pair counts first, so no document vouches for itself.
 
-Counts of single words have the size of the vocabulary and go to every task.  Counts of pairs grow with the
-corpus and never meet in one place: blocks of documents send their pairs, packed and added up by document, to
-shards by a hash of the pair; a shard counts its pairs over all blocks, scores every occurrence and sends sums back.
+Words and pairs are known by 64-bit hashes.  Their counts grow with the corpus and never meet in one place: blocks of
+documents add up their own words and pairs and send these sums to shards by a range of the hash; a shard adds up all blocks and
+sends totals back.  So a pair that most documents hold brings one number for each block, not one for each document.
 """
 
 from __future__ import annotations
@@ -24,61 +24,50 @@ from pyspark.sql import functions as F
 
 from ferry.llm.storage import table
 
-VOCABULARY_BITS = 18
-PAIR_BITS = 2 * VOCABULARY_BITS
 # Weight of the uniform distribution against the counts of a word's followers.
 SMOOTHING = 50.0
 REMEMBERED = 500_000
 # Documents (16-bit places) and words of one block, and characters of the corpus for one shard.
-BLOCK_DOCUMENTS, BLOCK_WORDS = 1 << 14, 1 << 22
+BLOCK_DOCUMENTS, BLOCK_WORDS = 1 << 14, 1 << 21
 SHARD_CHARS = 1 << 24
 # Identifiers that a broadcast may hold.
 BROADCAST_IDS = 2_000_000
-PACKED = "shard int, block long, place binary, pair binary, times binary, doc_ids binary, known binary, losses binary"
-MIX = np.uint64(0x9E3779B97F4A7C15)
+# Relative error of the estimated number of different words.
+VOCABULARY_ERROR = 0.01
+START = np.uint64(0x9E3779B97F4A7C15)
+MIX = np.uint64(0xBF58476D1CE4E5B9)
+# Sums of one block for one shard, or (with doc_ids) the documents of a block.
+PACKED = ("shard long, block long, keys binary, everywhere binary, wanted binary, "
+          "doc_ids binary, known binary, target binary, n_words binary, place binary, times binary, holders binary")
+COLUMNS = [c.split()[0] for c in PACKED.split(", ")]
 
 
 class Words(dict):
-    """Remembers the number of each word in the shared vocabulary; number 0 stands before the first word."""
+    """Remembers the 64-bit hash of each word."""
 
     def __missing__(self, word: str) -> int:
         if len(self) >= REMEMBERED:
             self.clear()
-        self[word] = number = 1 + xxhash.xxh64_intdigest(word.encode("utf-8", "replace")) % ((1 << VOCABULARY_BITS) - 1)
+        self[word] = number = xxhash.xxh64_intdigest(word.encode("utf-8", "replace"))
         return number
 
-    def numbers(self, text: str | None) -> np.ndarray:
-        return np.fromiter((0, *map(self.__getitem__, (text or "").lower().split())), np.int64)
+    def hashes(self, text: str | None) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, (text or "").lower().split()), np.uint64)
 
 
-def context_counts(docs: DataFrame) -> np.ndarray:
-    """How often each word is followed by another: row 0 over all documents, row 1 over the target.
+def keys_of(words: np.ndarray) -> np.ndarray:
+    """A key for each word's pair with the one before it (even), then one for each word before another (odd)."""
+    before = np.concatenate(([START], words[:-1]))[:len(words)]
+    pair = (before * MIX ^ before >> np.uint64(29)) + words
+    pair = (pair ^ pair >> np.uint64(32)) * MIX
+    return np.concatenate(((pair ^ pair >> np.uint64(31)) & ~np.uint64(1), before | np.uint64(1)))
 
-    ``docs`` has the columns ``text`` and ``target``.  Each task adds up its own counts; slices of them are summed in parallel.
-    """
-    size, slices = 1 << VOCABULARY_BITS, 64
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, found = Words(), np.zeros((2, size), np.int64)
-        for batch in batches:
-            for text, target in zip(batch["text"], batch["target"], strict=True):
-                numbers = words.numbers(text)[:-1]
-                np.add.at(found[0], numbers, 1)
-                if target:
-                    np.add.at(found[1], numbers, 1)
-        yield pd.DataFrame({"slice": range(slices), "counts": [x.tobytes() for x in np.split(found, slices, axis=1)]})
-
-    def add(rows: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(c, np.int64) for c in rows["counts"])
-        return pd.DataFrame({"slice": rows["slice"][:1], "counts": [total.tobytes()]})
-
-    schema = "slice int, counts binary"
-    rows = docs.select("text", "target").mapInPandas(count, schema).groupBy("slice").applyInPandas(add, schema).collect()
-    result = np.zeros((2, size), np.int64)
-    for r in rows:
-        part = np.frombuffer(r.counts, np.int64).reshape(2, -1)
-        result[:, r.slice * part.shape[1]:(r.slice + 1) * part.shape[1]] = part
-    return result
+def corpus_size(docs: DataFrame) -> tuple[int, int]:
+    """Characters of all texts, and about how many different words they hold."""
+    word = docs.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("word")).where("word != ''")
+    chars, words = word.agg(F.sum(F.length("word") + 1), F.approx_count_distinct("word", VOCABULARY_ERROR)).first()
+    return chars or 0, max(words, 1)
 
 
 def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -86,85 +75,88 @@ def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame, id_col: str
 
     ``target_ids`` has one column: the ids of the target documents; nulls and ids that ``docs`` lacks don't matter.
     Texts without words have score 0 and give no counts; repeated rows count as often as they occur.
+    A very long text makes a block of its own, which takes about 150 bytes of memory a word.
     """
     (column,) = target_ids.columns
     wanted = target_ids.select(F.col(column).alias("wanted")).dropna().distinct()
     wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_IDS else wanted
     read = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    chars, vocabulary = corpus_size(read)
     read = read.join(wanted, F.col("doc_id") == F.col("wanted"), "left").select("doc_id", "text", F.col("wanted").isNotNull().alias("target"))
-    totals = np.log(context_counts(read) + SMOOTHING)
-    context_loss = totals[1] - totals[0]
-    chars = docs.agg(F.sum(F.length(text_col))).first()[0] or 0
-    shard_bits = max(8, math.ceil(math.log2(chars / SHARD_CHARS + 1)))
-    rest_bits = np.uint64(PAIR_BITS - shard_bits)
+    flat = SMOOTHING / vocabulary
+    shard_bits = np.uint64(64 - max(8, math.ceil(math.log2(chars / SHARD_CHARS + 1))))
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words, block, waiting, size = Words(), TaskContext.get().partitionId() << 32, [], 0
         for batch in batches:
             for doc_id, text, target in zip(batch["doc_id"].array, batch["text"], batch["target"], strict=True):
-                waiting.append((doc_id, words.numbers(text), target))
-                size += len(waiting[-1][1])
-                if size >= BLOCK_WORDS or len(waiting) == BLOCK_DOCUMENTS:
+                hashes = words.hashes(text)
+                if waiting and size + len(hashes) > BLOCK_WORDS or len(waiting) == BLOCK_DOCUMENTS:
                     yield pack(block, waiting)
                     waiting, size, block = [], 0, block + 1
+                waiting.append((doc_id, hashes, target))
+                size += len(hashes)
         if waiting:
             yield pack(block, waiting)
 
     def pack(block: int, rows: list) -> pd.DataFrame:
-        places, pairs, times = [], [], []
-        for place, (_, numbers, target) in enumerate(rows):
-            codes = (numbers[:-1] << VOCABULARY_BITS | numbers[1:]).astype(np.uint64)
-            # An odd factor mixes the 36 bits and loses none, so shard and rest name the pair.
-            found, count = np.unique(codes * MIX & np.uint64((1 << PAIR_BITS) - 1), return_counts=True)
-            pairs.append(found)
-            times.append(count.astype(np.uint32) * 2 + bool(target))
-            places.append(np.full(len(found), place, np.uint16))
-        pair, time, place = np.concatenate(pairs), np.concatenate(times).astype("<u4"), np.concatenate(places)
-        shard = (pair >> rest_bits).astype(np.int64)
-        order = np.argsort(shard, kind="stable")
-        rest = (pair & np.uint64((1 << int(rest_bits)) - 1)).astype("<u4")[order]
-        cuts = np.searchsorted(shard[order], np.arange(1 << shard_bits))
-        time, place = time[order], place[order]
-        out = [{"shard": s, "block": block, "place": place[a:b].tobytes(), "pair": rest[a:b].tobytes(), "times": time[a:b].tobytes()}
-               for s, (a, b) in enumerate(zip(cuts, [*cuts[1:], len(order)], strict=True))]
-        # One of the rows also says whose losses these are.
-        losses = [(len(n) - 1, context_loss[n[:-1]].sum()) for _, n, _ in rows]
-        known = [not pd.isna(i) for i, _, _ in rows]
-        out[block * 31 % len(out)] |= {"doc_ids": np.array([i if k else 0 for (i, _, _), k in zip(rows, known, strict=True)], np.int64).tobytes(),
-                                       "known": np.array(known).tobytes(), "losses": np.array(losses, np.float64).tobytes()}
-        return pd.DataFrame(out, columns=[c.split()[0] for c in PACKED.split(", ")])
+        n_words = np.array([len(h) for _, h, _ in rows], np.int64)
+        target = np.array([bool(t) for _, _, t in rows])
+        keys = np.concatenate([keys_of(h) for _, h, _ in rows])
+        place = np.repeat(np.arange(len(rows), dtype=np.uint16), 2 * n_words)
+        # Places ascend, so a stable sort by key leaves each document's occurrences of a key together.
+        order = np.argsort(keys, kind="stable")
+        keys, place = keys[order], place[order]
+        new_key = np.diff(keys, prepend=~keys[:1]) != 0
+        first = np.flatnonzero(new_key | (np.diff(place, prepend=place[:1]) != 0))
+        times, place = np.diff(first, append=len(keys)), place[first]
+        starts = np.flatnonzero(new_key[first])
+        keys = keys[first[starts]]
+        holders = np.diff(starts, append=len(first))
+        everywhere = np.add.reduceat(times, starts) if len(starts) else times
+        wanted = np.add.reduceat(times * target[place], starts) if len(starts) else times
+        shard = (keys >> shard_bits).astype(np.int64)
+        cuts = np.flatnonzero(np.diff(shard, prepend=-1))
+        out = [{"shard": shard[a], "block": block, "keys": keys[a:b].tobytes(), "everywhere": everywhere[a:b].astype("<u4").tobytes(),
+                "wanted": wanted[a:b].astype("<u4").tobytes()} for a, b in zip(cuts, [*cuts[1:], len(keys)][:len(cuts)], strict=True)]
+        known = np.array([not pd.isna(i) for i, _, _ in rows])
+        ids = np.array([i if k else 0 for (i, _, _), k in zip(rows, known, strict=True)], np.int64)
+        # The documents wait in a group of their own for the totals.
+        out.append({"shard": -1 - block, "block": block, "doc_ids": ids.tobytes(), "known": known.tobytes(), "target": target.tobytes(),
+                    "n_words": n_words.tobytes(), "place": place.tobytes(), "times": times.astype("<u4").tobytes(),
+                    "holders": holders.astype("<u4").tobytes()})
+        return pd.DataFrame(out, columns=COLUMNS)
+
+    def totals(rows: pd.DataFrame) -> pd.DataFrame:
+        if rows["shard"].iloc[0] < 0:
+            return rows
+        parts = [np.frombuffer(k, np.uint64) for k in rows["keys"]]
+        _, which = np.unique(np.concatenate(parts), return_inverse=True)
+        ends = np.cumsum([len(p) for p in parts])[:-1]
+        result = rows.copy()
+        result["keys"] = [(p & np.uint64(1)).astype(bool).tobytes() for p in parts]
+        for column in ("everywhere", "wanted"):
+            total = np.bincount(which, np.concatenate([np.frombuffer(c, "<u4") for c in rows[column]])).astype("<u8")
+            result[column] = [t.tobytes() for t in np.split(total[which], ends)]
+        return result
 
     def scored(rows: pd.DataFrame) -> pd.DataFrame:
-        pairs = np.concatenate([np.frombuffer(p, "<u4") for p in rows["pair"]])
-        times = np.concatenate([np.frombuffer(t, "<u4") for t in rows["times"]])
-        count, target = (times >> 1).astype(np.float64), (times & 1).astype(np.float64)
-        _, which = np.unique(pairs, return_inverse=True)
-        everywhere, wanted = np.bincount(which, count), np.bincount(which, count * target)
-        flat = SMOOTHING / (1 << VOCABULARY_BITS)
-        loss = np.zeros(0) if not len(which) else count * (np.log(everywhere[which] - count + flat) - np.log(wanted[which] - count * target + flat))
-        at, out = 0, []
-        for place in rows["place"]:
-            here = np.frombuffer(place, "<u2")
-            sums = np.bincount(here, loss[at:at + len(here)])
-            used = np.unique(here)
-            out.append((used.tobytes(), sums[used].astype("<f4").tobytes()))
-            at += len(here)
-        result = rows[["shard", "block", "doc_ids", "known", "losses"]].copy()
-        result["place"], result["pair"], result["times"] = [o[0] for o in out], [o[1] for o in out], None
-        return result[[c.split()[0] for c in PACKED.split(", ")]]
-
-    def gathered(rows: pd.DataFrame) -> pd.DataFrame:
-        head = rows[rows["doc_ids"].notna()].iloc[0]
-        losses = np.frombuffer(head["losses"], np.float64).reshape(-1, 2)
-        total, n = losses[:, 1].copy(), losses[:, 0]
-        for place, sums in zip(rows["place"], rows["pair"], strict=True):
-            total[np.frombuffer(place, "<u2")] += np.frombuffer(sums, "<f4")
+        head, sums = rows[rows["shard"] < 0].iloc[0], rows[rows["shard"] >= 0].sort_values("shard")
+        place, times = np.frombuffer(head["place"], np.uint16), np.frombuffer(head["times"], "<u4")
+        n_words, known = np.frombuffer(head["n_words"], np.int64), np.frombuffer(head["known"], bool)
+        holders = np.frombuffer(head["holders"], "<u4")
+        single, everywhere, wanted = (np.repeat(np.frombuffer(b"".join(sums[c]), kind), holders)
+                                      for c, kind in (("keys", bool), ("everywhere", "<u8"), ("wanted", "<u8")))
+        own = np.where(single, 0, times)
+        more = np.where(single, SMOOTHING, flat)
+        loss = np.log(everywhere - own + more) - np.log(wanted - own * np.frombuffer(head["target"], bool)[place] + more)
+        total = np.bincount(place, np.where(single, -loss, loss) * times, len(n_words))
         ids = pd.array(np.frombuffer(head["doc_ids"], np.int64), "Int64")
-        ids[~np.frombuffer(head["known"], bool)] = pd.NA
-        return pd.DataFrame({"doc_id": ids, "n_words": n.astype(np.int64), "score": total / np.maximum(n, 1)})
+        ids[~known] = pd.NA
+        return pd.DataFrame({"doc_id": ids, "n_words": n_words, "score": total / np.maximum(n_words, 1)})
 
-    return (read.mapInPandas(packed, PACKED).groupBy("shard").applyInPandas(scored, PACKED)
-            .groupBy("block").applyInPandas(gathered, "doc_id long, n_words long, score double"))
+    return (read.mapInPandas(packed, PACKED).groupBy("shard").applyInPandas(totals, PACKED)
+            .groupBy("block").applyInPandas(scored, "doc_id long, n_words long, score double"))
 
 
 def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
