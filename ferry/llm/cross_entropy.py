@@ -18,6 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ from ferry.llm.storage import table
 SMOOTHING = 50.0
 REMEMBERED = 500_000
 # Documents (16-bit places) and words of one block, and characters of the corpus for one shard.
-BLOCK_DOCUMENTS, BLOCK_WORDS = 1 << 14, 1 << 21
+BLOCK_DOCUMENTS, BLOCK_WORDS = 1 << 14, 1 << 20
 SHARD_CHARS = 1 << 24
 # Identifiers that a broadcast may hold.
 BROADCAST_IDS = 2_000_000
@@ -37,8 +38,8 @@ VOCABULARY_ERROR = 0.01
 START = np.uint64(0x9E3779B97F4A7C15)
 MIX = np.uint64(0xBF58476D1CE4E5B9)
 # Sums of one block for one shard, or (with doc_ids) the documents of a block.
-PACKED = ("shard long, block long, keys binary, everywhere binary, wanted binary, "
-          "doc_ids binary, known binary, target binary, n_words binary, place binary, times binary, holders binary")
+PACKED = ("shard long, block long, size long, keys binary, everywhere binary, wanted binary, "
+          "doc_ids binary, known binary, target binary, n_words binary, entries long, place binary, times binary, holders binary")
 COLUMNS = [c.split()[0] for c in PACKED.split(", ")]
 
 
@@ -55,6 +56,20 @@ class Words(dict):
         return np.fromiter(map(self.__getitem__, (text or "").lower().split()), np.uint64)
 
 
+def narrow(numbers: np.ndarray) -> bytes:
+    """Numbers from 0 on, compressed: first the lowest byte of each, then the next one."""
+    fitting = numbers.astype(np.min_scalar_type(int(numbers.max(initial=0))))
+    return zstandard.compress(fitting.view(np.uint8).reshape(len(fitting), -1).T.tobytes() if len(fitting) else b"", 1)
+
+
+def widened(data: bytes, size: int) -> np.ndarray:
+    """The ``size`` numbers that ``narrow`` wrote."""
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8)
+    if not size:
+        return np.zeros(0, np.int64)
+    return np.ascontiguousarray(planes.reshape(-1, size).T).view(f"<u{len(planes) // size}").ravel().astype(np.int64)
+
+
 def keys_of(words: np.ndarray) -> np.ndarray:
     """A key for each word's pair with the one before it (even), then one for each word before another (odd)."""
     before = np.concatenate(([START], words[:-1]))[:len(words)]
@@ -117,36 +132,35 @@ def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame, id_col: str
         wanted = np.add.reduceat(times * target[place], starts) if len(starts) else times
         shard = (keys >> shard_bits).astype(np.int64)
         cuts = np.flatnonzero(np.diff(shard, prepend=-1))
-        out = [{"shard": shard[a], "block": block, "keys": keys[a:b].tobytes(), "everywhere": everywhere[a:b].astype("<u4").tobytes(),
-                "wanted": wanted[a:b].astype("<u4").tobytes()} for a, b in zip(cuts, [*cuts[1:], len(keys)][:len(cuts)], strict=True)]
+        out = [{"shard": shard[a], "block": block, "size": b - a, "keys": narrow(np.diff(keys[a:b], prepend=np.uint64(0))), "everywhere": narrow(everywhere[a:b]),
+                "wanted": narrow(wanted[a:b])} for a, b in zip(cuts, [*cuts[1:], len(keys)][:len(cuts)], strict=True)]
         known = np.array([not pd.isna(i) for i, _, _ in rows])
         ids = np.array([i if k else 0 for (i, _, _), k in zip(rows, known, strict=True)], np.int64)
         # The documents wait in a group of their own for the totals.
-        out.append({"shard": -1 - block, "block": block, "doc_ids": ids.tobytes(), "known": known.tobytes(), "target": target.tobytes(),
-                    "n_words": n_words.tobytes(), "place": place.tobytes(), "times": times.astype("<u4").tobytes(),
-                    "holders": holders.astype("<u4").tobytes()})
+        out.append({"shard": -1 - block, "block": block, "size": len(keys), "keys": np.packbits(keys.astype(np.uint8) & 1).tobytes(), "doc_ids": ids.tobytes(), "known": known.tobytes(), "target": target.tobytes(),
+                    "n_words": n_words.tobytes(), "entries": len(place), "place": narrow(place), "times": narrow(times), "holders": narrow(holders)})
         return pd.DataFrame(out, columns=COLUMNS)
 
     def totals(rows: pd.DataFrame) -> pd.DataFrame:
         if rows["shard"].iloc[0] < 0:
             return rows
-        parts = [np.frombuffer(k, np.uint64) for k in rows["keys"]]
+        parts = [np.cumsum(widened(*k).view(np.uint64)) for k in zip(rows["keys"], rows["size"], strict=True)]
         _, which = np.unique(np.concatenate(parts), return_inverse=True)
-        ends = np.cumsum([len(p) for p in parts])[:-1]
-        result = rows.copy()
-        result["keys"] = [(p & np.uint64(1)).astype(bool).tobytes() for p in parts]
+        ends = np.cumsum(rows["size"])[:-1]
+        result = rows.assign(keys=None)
         for column in ("everywhere", "wanted"):
-            total = np.bincount(which, np.concatenate([np.frombuffer(c, "<u4") for c in rows[column]])).astype("<u8")
-            result[column] = [t.tobytes() for t in np.split(total[which], ends)]
+            total = np.bincount(which, np.concatenate([widened(*c) for c in zip(rows[column], rows["size"], strict=True)])).astype(np.int64)
+            result[column] = [narrow(t) for t in np.split(total[which], ends)]
         return result
 
     def scored(rows: pd.DataFrame) -> pd.DataFrame:
         head, sums = rows[rows["shard"] < 0].iloc[0], rows[rows["shard"] >= 0].sort_values("shard")
-        place, times = np.frombuffer(head["place"], np.uint16), np.frombuffer(head["times"], "<u4")
+        place, times = (widened(head[c], int(head["entries"])) for c in ("place", "times"))
+        holders = widened(head["holders"], head["size"])
         n_words, known = np.frombuffer(head["n_words"], np.int64), np.frombuffer(head["known"], bool)
-        holders = np.frombuffer(head["holders"], "<u4")
-        single, everywhere, wanted = (np.repeat(np.frombuffer(b"".join(sums[c]), kind), holders)
-                                      for c, kind in (("keys", bool), ("everywhere", "<u8"), ("wanted", "<u8")))
+        single = np.repeat(np.unpackbits(np.frombuffer(head["keys"], np.uint8), count=head["size"]).astype(bool), holders)
+        everywhere, wanted = (np.repeat(np.concatenate([np.zeros(0, np.int64), *map(widened, sums[c], sums["size"])]), holders)
+                              for c in ("everywhere", "wanted"))
         own = np.where(single, 0, times)
         more = np.where(single, SMOOTHING, flat)
         loss = np.log(everywhere - own + more) - np.log(wanted - own * np.frombuffer(head["target"], bool)[place] + more)
