@@ -42,41 +42,51 @@ class Grammar:
         return np.frombuffer(b"".join(known), "<u4"), np.cumsum(self.lengths) - self.lengths
 
 
+def spot(codes: np.ndarray) -> np.ndarray:
+    """A place from 0 to 2^BINS for each pair."""
+    mixed = codes if codes.dtype == np.uint32 else (codes ^ codes >> np.uint64(29)).astype(np.uint32)
+    mixed = (mixed ^ mixed >> np.uint32(15)) * np.uint32(0x9E3779B1)
+    return mixed >> np.uint32(32 - BINS)
+
+
 def compress(ids: np.ndarray, first: int, barrier: int) -> tuple[np.ndarray, Grammar]:
     """Symbols that stand for ``ids``, and their grammar.
 
     New symbols count up from ``first``.  No rule holds the id ``barrier``, so nothing is merged across it.
     Symbols stay within 16 bits if the ids do.
     """
-    symbols, limit = ids.astype(np.uint32), 1 << 16 if first < 1 << 16 else 1 << 31
+    symbols, narrow = ids.astype(np.uint32), first < 1 << 16
+    limit, code, half = (1 << 16, np.uint32, 16) if narrow else (1 << 31, np.uint64, 32)
     rules, lengths, after = [], [], first
     while len(symbols) > 1 and after < limit:
-        left, right = symbols[:-1], symbols[1:]
-        place = (left * np.uint32(0x9E3779B1) ^ right * np.uint32(0x85EBCA77)) * np.uint32(0xC2B2AE3D) >> np.uint32(32 - BINS)
-        # Bins that pairs share come first; the pairs in full ones are then counted exactly.
-        full = np.bincount(place, minlength=1 << BINS)[place] >= LEAST_COUNT
-        full &= (left != barrier) & (right != barrier)
-        at = np.flatnonzero(full)
-        codes = left[at].astype(np.uint64) << np.uint64(32) | right[at]
-        pairs, which, counts = np.unique(codes, return_inverse=True, return_counts=True)
-        room = max(1, (limit - after) // 3)
-        order = np.argsort(-counts, kind="stable")[:room]
-        order = order[counts[order] >= LEAST_COUNT]
-        if not len(order):
+        codes = symbols[:-1].astype(code) << code(half) | symbols[1:]
+        ordered = np.sort(codes)
+        starts = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))
+        counts = np.diff(starts, append=len(ordered))
+        often = np.flatnonzero(counts >= LEAST_COUNT)
+        pairs, counts = ordered[starts[often]], counts[often]
+        left, right = pairs >> code(half), pairs & code((1 << half) - 1)
+        chosen = np.flatnonzero((left != barrier) & (right != barrier))
+        chosen = chosen[np.argsort(-counts[chosen], kind="stable")][:max(1, (limit - after) // 3)]
+        # Each pair gets a place in a table; of pairs that share one, the most frequent stays and the others wait for the next round.
+        spots = spot(pairs[chosen])
+        chosen = chosen[np.sort(np.unique(spots, return_index=True)[1])]
+        if not len(chosen):
             break
-        named = np.zeros(len(pairs), np.uint32)
-        named[order] = np.arange(after, after + len(order))
-        new = named[which]
-        at, new = at[new != 0], new[new != 0]
+        table = np.zeros(1 << BINS, np.uint16 if narrow else np.uint32)
+        table[spot(pairs[chosen])] = np.arange(len(chosen))
+        which = table[spot(codes)]
+        at = np.flatnonzero(pairs[chosen][which] == codes)
+        new = (after + which[at].astype(np.int64)).astype(np.uint32)
         # Of pairs that overlap, every other one of a run is replaced.
         starts = np.flatnonzero(np.diff(at, prepend=-2) != 1)
         step = np.arange(len(at)) - np.repeat(starts, np.diff(starts, append=len(at)))
         at, new = at[step % 2 == 0], new[step % 2 == 0]
         size = np.concatenate((np.ones(first, np.int64), *lengths)) if lengths else None
-        pair = np.stack((pairs[order] >> np.uint64(32), pairs[order] & np.uint64(0xFFFFFFFF)), 1).astype(np.int64)
+        pair = np.stack((left[chosen], right[chosen]), 1).astype(np.int64)
         rules.append(pair)
         lengths.append(size[pair].sum(axis=1) if size is not None else np.full(len(pair), 2))
-        after += len(order)
+        after += len(chosen)
         shorter = symbols.copy()
         shorter[at] = new
         symbols = np.delete(shorter, at + 1)

@@ -27,6 +27,8 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -76,27 +78,47 @@ class Encoder:
             return self._ids([" " + p for p in pieces])
         return [ids[a:b] for a, b in zip(starts, [*starts[1:], len(ids)], strict=True)]
 
-    def _learn(self, pieces: set[str]) -> None:
+    def _learn(self, missing: list[str]) -> None:
         """Remembers these pieces, from the older memory if they are there."""
         if len(self.known) > REMEMBERED:
             self.known, self.older = {}, self.known
         known, older = self.known, self.older
-        pieces.difference_update(known)
-        known.update((p, older[p]) for p in pieces if p in older)
-        new = [p for p in pieces if p not in older and p and not (p[0].isspace() or p[-1].isspace())]
+        known.update((p, older[p]) for p in missing if p in older)
+        new = [p for p in missing if p not in older and p and not (p[0].isspace() or p[-1].isspace())]
         for at in range(0, len(new), TOGETHER):
             some = new[at:at + TOGETHER]
             known.update(zip(some, self._piece_ids(some), strict=True))
 
     def _encode(self, texts: list[str]) -> Iterator[bytes]:
-        split = [t.split(" ") for t in texts]
-        self._learn({p for first, *rest in split for p in rest})
-        for text, (first, *rest), start in zip(texts, split, self._ids([s[0] for s in split]), strict=True):
-            try:
-                ids = start + b"".join(map(self.known.__getitem__, rest))
-            except KeyError:  # a piece that can't stand alone
-                ids = None
-            yield self._ids([text])[0] if ids is None or rest and first[-1:].isspace() else ids
+        """Looks each different piece up once, then puts the ids of all places together."""
+        if not texts:
+            return
+        split = pc.split_pattern(pa.array(texts, pa.string()), " ")
+        begins = split.offsets.to_numpy()[:-1]
+        coded = split.flatten().dictionary_encode()
+        which, pieces = coded.indices.to_numpy(), coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        later = np.ones(len(which), bool)
+        later[begins] = False
+        used = np.zeros(len(pieces), bool)
+        used[which[later]] = True
+        found = [*map(self.known.get, pieces)]
+        missing = [i for i, (f, u) in enumerate(zip(found, used.tolist(), strict=True)) if f is None and u]
+        self._learn([pieces[i] for i in missing])
+        for i in missing:
+            found[i] = self.known.get(pieces[i])
+        alone = np.array([f is not None for f in found])
+        pool = np.frombuffer(b"".join(f or b"" for f in found), "<u4")
+        sizes = np.array([len(f or b"") // 4 for f in found])
+        size = sizes[which] * later
+        ends = np.cumsum(size)
+        ids = pool[np.repeat((np.cumsum(sizes) - sizes)[which] - ends + size, size) + np.arange(ends[-1])].tobytes()
+        # A piece that can't stand alone has its whole text encoded.
+        whole = np.logical_or.reduceat(later & ~alone[which], begins)
+        firsts = [pieces[i] for i in which[begins].tolist()]
+        cuts = [*(4 * (ends - size)[begins]).tolist(), len(ids)]
+        for i, (text, first, start) in enumerate(zip(texts, firsts, self._ids(firsts), strict=True)):
+            apart = whole[i] or len(first) < len(text) and first[-1:].isspace()
+            yield self._ids([text])[0] if apart else start + ids[cuts[i]:cuts[i + 1]]
 
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
