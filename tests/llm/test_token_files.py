@@ -63,3 +63,13 @@ def test_files_round_trip(spark, sf001, scratch):
 
 def test_empty_table(spark):
     assert token_files.tokenized(spark.createDataFrame([], "doc_id long, text string"), FILE).count() == 0
+
+
+@pytest.mark.parametrize("first", [50_257, 200_000])
+def test_compression_is_exact_for_narrow_and_wide_ids(first):
+    rng = np.random.default_rng(1)
+    for ids in ([], [5], [0] * 50, [7] * 501, rng.integers(0, 9, 9999), np.tile([first - 1, first - 2, 3], 99)):
+        ids = np.asarray(ids, "<u4")
+        symbols, grammar = repair.compress(ids, first, 0)
+        assert np.array_equal(repair.expand(symbols, grammar), ids)
+        assert (symbols == 0).sum() == (ids == 0).sum()
