@@ -161,11 +161,11 @@ def delta_upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str], ts:
     delta run's window usually does), their keys, times and sequence numbers are
     broadcast: the target is streamed once without a shuffle to drop the rows that
     are replaced, and a second, narrow scan of it finds the stale changes.  Otherwise both sides are shuffled by key
-    into one full outer join; each side has one row per key, so no key is hot.
+    into one full outer join; each side has one row per key, so no key is hot.  With a bound of 0 changes are not counted.
     """
     order = [ts] + ([seq] if seq else [])
     winners = changes if changes_are_latest else latest_per_key(changes, keys, order)
-    small = row_count_at_most(changes, max_broadcast_rows)
+    small = max_broadcast_rows > 0 and row_count_at_most(changes, max_broadcast_rows)
     return _upsert(target, winners, keys, ts, seq, delete_flags, flag_col, stamp, small)
 
 

@@ -55,14 +55,17 @@ def upsert_stream(changes: DataFrame, zone: LandingZone, table: str, keys: Seque
     NULL ``seq`` column added if missing) before the stream starts; the
     checkpoint is tied to the table, so an existing table resumes its stream.
 
-    With ``buckets`` a new table is partitioned by a hash of its keys (column ``key_bucket``), and a batch reads and
+    With ``buckets`` the table is partitioned by a hash of its keys (column ``key_bucket``), and a batch reads and
     rewrites only the partitions of the keys it changes; choose as many as keep a partition at a few hundred MB.
-    Without it every batch goes through a staged swap of the table.
+    Each partition is one Spark bucket of the keys, so a merge shuffles the changes but never the table.  A table with
+    another layout is laid out anew before the stream starts.  Without ``buckets`` every batch goes through a staged swap of the table.
 
     ``max_batches`` stops the stream after so many finished batches; the next start goes on with the rest.
     """
     checkpoint = checkpoint or zone.checkpoint_location(table)
-    bucketed = lambda df: df.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")) if buckets else df
+    # The hash is the one that Spark deals rows to buckets by.
+    bucketed = lambda df: df.withColumn(BUCKET, F.pmod(F.hash(*keys), F.lit(buckets))).repartition(buckets, *keys) if buckets else df
+    layout = {"partition_by": [BUCKET], "bucket_by": (buckets, list(keys))} if buckets else {}
     if not zone.exists(table):
         zone.recover(table)
     if not zone.exists(table):
@@ -71,7 +74,10 @@ def upsert_stream(changes: DataFrame, zone: LandingZone, table: str, keys: Seque
         start = initial()
         if seq not in start.columns:
             start = start.withColumn(seq, F.lit(None).cast("bigint"))
-        zone.swap_in(bucketed(start), table, partition_by=[BUCKET] if buckets else None)
+        zone.swap_in(bucketed(start), table, **layout)
+    elif buckets and zone.bucket_count(table) != buckets:
+        zone.recover(table)
+        zone.swap_in(bucketed(zone.table(table).drop(BUCKET)), table, **layout)
     finished: list[int] = []
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -79,10 +85,14 @@ def upsert_stream(changes: DataFrame, zone: LandingZone, table: str, keys: Seque
             raise InterruptedError(f"stopped after {max_batches} batches as asked")
         zone.recover(table)
         if buckets:
-            batch = bucketed(batch)
-            touched = [r[BUCKET] for r in batch.select(BUCKET).distinct().collect()]
-            if touched:
-                zone.replace_partitions(cdc.delta_upsert(zone.table(table).where(F.col(BUCKET).isin(touched)), batch, keys, ts, seq), table)
+            touched = [r[0] for r in batch.select(F.pmod(F.hash(*keys), F.lit(buckets))).distinct().collect()]
+            # Older changes of a key go before the rest is dealt to the buckets, so a hot key stays small.
+            newest = bucketed(cdc.latest_per_key(batch, keys, [ts, seq]))
+            merged = lambda stored: cdc.delta_upsert(stored, newest, keys, ts, seq, changes_are_latest=True, max_broadcast_rows=0)
+            if len(touched) == buckets:
+                zone.swap_in(merged(zone.table(table)), table, keep_backup=False, **layout)
+            elif touched:
+                zone.replace_partitions(merged(zone.table(table).where(F.col(BUCKET).isin(touched))), table, layout["bucket_by"])
         else:
             zone.swap_in(cdc.delta_upsert(zone.table(table), batch, keys, ts, seq), table)
         finished.append(batch_id)

@@ -86,3 +86,28 @@ def test_a_stopped_stream_goes_on_and_a_batch_rewrites_only_its_partitions(spark
     run()
     changed = before - set(zone.table("heads").inputFiles())
     assert len({f.rsplit("/", 2)[1] for f in changed}) == 1
+
+
+def test_a_merge_moves_the_changes_but_not_the_landed_table(spark, odd, capsys, monkeypatch):
+    _, out, pieces = _split_source(spark, odd, 2)
+    zone, keys, plans = LandingZone.for_session(spark, "stream_tests_layout"), ["client", "doc_no"], []
+    head = SourceFolder(spark, odd).doc_head.withColumn("dml_flag", F.lit(None).cast("string"))
+    run = lambda buckets: upsert_stream(_stream(spark, out), zone, "heads", keys, initial=lambda: head, buckets=buckets)
+    write = zone.write
+
+    def explained(df, *args, **kw):
+        capsys.readouterr()
+        df.explain()
+        plans.append(capsys.readouterr().out)
+        write(df, *args, **kw)
+
+    pieces[0].coalesce(1).write.mode("append").parquet(out)
+    run(4)
+    pieces[1].coalesce(1).write.mode("append").parquet(out)
+    monkeypatch.setattr(zone, "write", explained)
+    run(6)
+    relaid, merged = plans
+    assert "SortMergeJoin" not in relaid and zone.bucket_count("heads") == 6
+    # The changes move twice: to find the newest of each key, and to its bucket.
+    assert "Bucketed: true" in merged and merged.count("Exchange hashpartitioning") == 2
+    assert_same(zone.table("heads").drop("change_seq", "key_bucket"), duckdb_over(odd), streams.DELTA_STREAM_HEAD_SQL)
