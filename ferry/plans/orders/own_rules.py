@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from dataclasses import replace
 from functools import partial
@@ -13,7 +14,8 @@ from ferry.plans.orders import governance, specs
 from ferry.sinks import LandingZone
 from ferry.spec import PurgeRules
 
-# This purge keeps its tables apart from those that the load and delta jobs maintain.
+# This purge keeps its tables apart from those that the load and delta jobs maintain, and those of each source folder
+# apart too: the parents purged from one say nothing about the children of another.
 DATABASE = "pr1_retention"
 
 # Headers have no general delete side and items no load side for their time rule, so both rules are skipped.
@@ -26,7 +28,8 @@ TABLES = (HEAD, ITEM, specs.PERSON_DEPT)
 def purge_by_own_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every row that the configured rules delete from the landed headers, items and person departments."""
     src = specs.source(spark, source_dir)
-    zone = LandingZone.for_session(spark, DATABASE)
+    digest = hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:10]
+    zone = LandingZone.for_session(spark, f"{DATABASE}_{digest}")
     for spec in TABLES:
         zone.swap_in(specs.with_load_columns(src.table(spec.name), flag=spec.delta_enabled), spec.landed_name)
     head, item = HEAD.landed_name, ITEM.landed_name
