@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 import uuid
 import zlib
 from array import array
@@ -47,6 +48,8 @@ TOGETHER = 1000
 BLOCK = 1 << 21
 # How a byte-level vocabulary writes a space.
 SPACE = "\u0120"
+# Words of letters below this code point are encoded by themselves.
+LETTERS_BELOW = 0x2070
 SHARDS = ("part int, shard int, doc_ids array<long>, symbol_ends array<long>, tokens long, first_rule long, "
           "rules binary, lengths binary, width int, symbols binary")
 
@@ -56,6 +59,9 @@ class Encoder:
 
     A byte-level tokenizer starts a new word at a single space between two other characters, so the ids of a
     text are those of its pieces.  Texts with other white space next to a space are encoded whole.
+
+    It also ends a word where its letters end.  So a word with punctuation or a line break after it has the ids of both
+    parts, and those of words, which many pieces share, come from the vocabulary's merges directly.
     """
 
     def __init__(self, definition: str):
@@ -64,12 +70,46 @@ class Encoder:
         self.size = self.tokenizer.get_vocab_size()
         self.starts_word = np.zeros(self.size, bool)
         self.starts_word[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith(SPACE)]] = True
+        self.merges = self.tokenizer.model
+        self.written, self.word = self._letters()
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
+    def _letters(self) -> tuple[dict[int, str], re.Pattern]:
+        """How the vocabulary writes each letter, and a pattern for the letters that a piece begins with,
+        if only punctuation follows them up to its end or a line break.
+
+        Letters are what the tokenizer itself keeps in one word with an "a".  The pattern matches nothing if texts are
+        normalized or a special token begins with a letter, as words are then not encoded by themselves.
+        """
+        split = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        joined = {c: split("a" + chr(c)) for c in range(LETTERS_BELOW)}
+        written = {c: words[0][0][1:] for c, words in joined.items() if len(words) == 1}
+        special = any(ord(t.content[0]) in written for t in self.tokenizer.get_added_tokens_decoder().values())
+        if self.tokenizer.normalizer or special:
+            return {}, re.compile("(?!)")
+        letters = re.escape("".join(map(chr, written)))
+        return written, re.compile(rf"[{letters}]+(?=[^{letters}\w\s{chr(LETTERS_BELOW)}-\U0010ffff]*(?:\n|\Z))")
+
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _word_ids(self, word: str, before: str = SPACE) -> bytes:
+        """The ids of a word of letters, after a space unless ``before`` is empty."""
+        written = word if word.isascii() else word.translate(self.written)
+        return array("I", [t.id for t in self.merges.tokenize(before + written)]).tobytes()
+
+    def _rest_ids(self, rests: set[str]) -> dict[str, bytes]:
+        """The ids of what follows the first word of pieces; a word after the first line break is encoded by itself."""
+        parts = {}
+        for rest in rests:
+            line = rest.find("\n") + 1
+            word = self.word.match(rest, line) if line else None
+            parts[rest] = (rest[:line], word[0], rest[word.end():]) if word else (rest, "", "")
+        around = list({part for before, _, after in parts.values() for part in (before, after)})
+        ids = dict(zip(around, self._ids(around), strict=True))
+        return {rest: ids[before] + self._word_ids(word, "") + ids[after] for rest, (before, word, after) in parts.items()}
+
     def _piece_ids(self, pieces: list[str]) -> list[bytes]:
         """The ids of each piece after a space, from encoding all of them as one text."""
         ids = self._ids([" " + " ".join(pieces)])[0]
@@ -85,8 +125,14 @@ class Encoder:
         known, older = self.known, self.older
         known.update((p, older[p]) for p in missing if p in older)
         new = [p for p in missing if p not in older and p and not (p[0].isspace() or p[-1].isspace())]
-        for at in range(0, len(new), TOGETHER):
-            some = new[at:at + TOGETHER]
+        begun = [(p, m.end()) for p, m in zip(new, map(self.word.match, new), strict=True) if m]
+        for word in {p[:end] for p, end in begun}.difference(known):
+            known[word] = older.get(word) or self._word_ids(word)
+        rest_ids = self._rest_ids({p[end:] for p, end in begun})
+        known.update((p, known[p[:end]] + rest_ids[p[end:]]) for p, end in begun if end < len(p))
+        others = [p for p in new if p not in known]
+        for at in range(0, len(others), TOGETHER):
+            some = others[at:at + TOGETHER]
             known.update(zip(some, self._piece_ids(some), strict=True))
 
     def _encode(self, texts: list[str]) -> Iterator[bytes]:
@@ -102,13 +148,15 @@ class Encoder:
         used = np.zeros(len(pieces), bool)
         used[which[later]] = True
         found = [*map(self.known.get, pieces)]
-        missing = [i for i, (f, u) in enumerate(zip(found, used.tolist(), strict=True)) if f is None and u]
-        self._learn([pieces[i] for i in missing])
+        missing = [i for i, f in enumerate(found) if f is None]
+        self._learn([pieces[i] for i in missing if used[i]])
+        alone = np.ones(len(pieces), bool)
         for i in missing:
-            found[i] = self.known.get(pieces[i])
-        alone = np.array([f is not None for f in found])
-        pool = np.frombuffer(b"".join(f or b"" for f in found), "<u4")
-        sizes = np.array([len(f or b"") // 4 for f in found])
+            found[i] = self.known.get(pieces[i], b"")
+            if not found[i]:
+                alone[i] = False
+        pool = np.frombuffer(b"".join(found), "<u4")
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
         size = sizes[which] * later
         ends = np.cumsum(size)
         ids = pool[np.repeat((np.cumsum(sizes) - sizes)[which] - ends + size, size) + np.arange(ends[-1])].tobytes()

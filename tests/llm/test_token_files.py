@@ -42,6 +42,24 @@ def test_pieces_give_the_ids_of_the_whole_text(text):
         assert np.frombuffer(next(token_files.encoder(f.read()).encode([text])), "<u4").tolist() == whole
 
 
+def test_pieces_with_any_character_next_to_letters_give_the_ids_of_the_whole_text():
+    texts = [f"x a{c} b{c}c d.{c} e\n{c}f g\nh{c}" for c in map(chr, [*range(0xD800), *range(0xE000, 0x10FFFF, 37)])]
+    whole = Tokenizer.from_file(FILE).encode_batch_fast(texts, add_special_tokens=False)
+    with open(FILE, encoding="utf-8") as f:
+        for ids, encoding in zip(token_files.Encoder(f.read()).encode(texts), whole, strict=True):
+            assert np.frombuffer(ids, "<u4").tolist() == encoding.ids
+
+
+def test_pieces_share_the_ids_of_their_word(monkeypatch):
+    with open(FILE, encoding="utf-8") as f:
+        encoder = token_files.Encoder(f.read())
+    encoded = []
+    word_ids = encoder._word_ids
+    monkeypatch.setattr(encoder, "_word_ids", lambda word, *before: encoded.append(word) or word_ids(word, *before))
+    list(encoder.encode(["the riverbank, riverbank. riverbank!", "a riverbank; riverbank"]))
+    assert encoded.count("riverbank") == 1
+
+
 def test_files_round_trip(spark, sf001, scratch):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
     more = spark.createDataFrame([(None, "no id"), (10**6, None), (10**6 + 1, ""), (10**6 + 2, "same ! id"), (10**6 + 2, "same ! id"),
