@@ -25,11 +25,15 @@ ITEM = replace(specs.ITEM, other_filter="reject_reason IS NULL OR reject_reason
 TABLES = (HEAD, ITEM, specs.PERSON_DEPT)
 
 
+def landing_zone(spark: SparkSession, source_dir: str) -> LandingZone:
+    """Where the tables purged from this source folder are landed."""
+    digest = hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:10]
+    return LandingZone.for_session(spark, f"{DATABASE}_{digest}")
+
+
 def purge_by_own_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every row that the configured rules delete from the landed headers, items and person departments."""
-    src = specs.source(spark, source_dir)
-    digest = hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:10]
-    zone = LandingZone.for_session(spark, f"{DATABASE}_{digest}")
+    src, zone = specs.source(spark, source_dir), landing_zone(spark, source_dir)
     for spec in TABLES:
         zone.swap_in(specs.with_load_columns(src.table(spec.name), flag=spec.delta_enabled), spec.landed_name)
     head, item = HEAD.landed_name, ITEM.landed_name

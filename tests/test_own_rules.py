@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from ferry.plans import own_rules
 from ferry.plans.orders import own_rules as orders
-from ferry.sinks import BACKUP_SUFFIX, LandingZone
+from ferry.sinks import BACKUP_SUFFIX
 
 
 def test_half_configured_rules_are_skipped():
@@ -15,7 +15,7 @@ def test_half_configured_rules_are_skipped():
 def test_no_purged_row_stays_visible_and_a_rerun_lists_the_same_rows(spark, sf001):
     record = orders.purge_by_own_rules(spark, sf001)
     deleted = {r.row_key for r in record.where("table_name = 'doc_head'").collect()}
-    zone = LandingZone.for_session(spark, orders.DATABASE)
+    zone = orders.landing_zone(spark, sf001)
     for table in ("doc_head_pr1", "doc_head_pr1_perf", "doc_head_pr1_anon"):
         left = {f"{r.client}/{r.doc_no}" for r in zone.table(table).select("client", "doc_no").collect()}
         assert left and deleted and not left & deleted

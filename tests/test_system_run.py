@@ -16,11 +16,11 @@ def test_consumers_read_whole_results_while_a_run_stops_and_resumes(spark, sf001
     before = rows_of(system.full_system_run(spark, sf001))
     writes, write = [], LandingZone.write
 
-    def stopping(self, df, table, partition_by=None):
+    def stopping(self, df, table, *layout):
         writes.append(table)
         if len(writes) == stop_at:
             raise InterruptedError(table)
-        write(self, df, table, partition_by)
+        write(self, df, table, *layout)
 
     with monkeypatch.context() as m:
         m.setattr(LandingZone, "write", stopping)
@@ -36,7 +36,7 @@ def test_consumers_read_whole_results_while_a_run_stops_and_resumes(spark, sf001
 
 def test_items_reloaded_after_a_stopped_purge_go_with_their_expired_headers(spark, sf001, monkeypatch):
     orders.purge_by_own_rules(spark, sf001)
-    zone = LandingZone.for_session(spark, orders.DATABASE)
+    zone = orders.landing_zone(spark, sf001)
     items = spark.read.parquet(f"{sf001}/doc_item.parquet").selectExpr("*", "current_timestamp() load_ts", "'' dml_flag")
     heads = spark.read.parquet(f"{sf001}/doc_head.parquet").selectExpr("*", "current_timestamp() load_ts", "'' dml_flag")
     zone.swap_in(heads, "doc_head_pr1")
